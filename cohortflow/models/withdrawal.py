@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from cohortflow.storage import materialize
 _OBSERVED_DAYS = 28
 
 _TOTALS = {
-    "attempts": "count_if(is_quiz)",
-    "ticks": "count_if(NOT is_quiz)",
-    "second_half": f"count_if(day >= {_OBSERVED_DAYS // 2})",
+    "attempts": "sum(attempts)",
+    "ticks": "sum(ticks)",
+    "second_half": f"sum(IF(day >= {_OBSERVED_DAYS // 2}, attempts + ticks, 0))",
     "last_day": "greatest(max(day), 0)",
-    "graded": "count(share)",
-    "marks": "sum(share)",
+    "graded": "sum(graded)",
+    "marks": "sum(marks)",
 }
 _FEATURES = (
     "log1p(attempts)",
@@ -40,10 +40,19 @@ def forecast_withdrawals(
     log = attempts.selectExpr(
         "user_id", "submitted_at AS time", "true AS is_quiz", f"{SHARE} AS share"
     ).union(ticks.selectExpr("user_id", "timestamp_completed", "false", "NULL"))
+    # Totalled per day first, a user has few rows in the join however busy they were.
     first_weeks = (
-        log.join(starters.select("user_id", "start_date_iso"), "user_id")
-        .where(f"time < start_date_iso + INTERVAL {_OBSERVED_DAYS} DAYS")
-        .withColumn("day", F.expr("datediff(to_date(time), to_date(start_date_iso))"))
+        log.where(F.col("time") < midnight(starts_until + timedelta(days=_OBSERVED_DAYS)))
+        .groupBy("user_id", F.to_date("time").alias("date"))
+        .agg(
+            F.count_if("is_quiz").alias("attempts"),
+            F.expr("count_if(NOT is_quiz) AS ticks"),
+            F.count("share").alias("graded"),
+            F.sum("share").alias("marks"),
+        )
+        .join(starters.select("user_id", "start_date_iso"), "user_id")
+        .withColumn("day", F.expr("datediff(date, to_date(start_date_iso))"))
+        .where(F.col("day") < _OBSERVED_DAYS)
         .groupBy("user_id")
         .agg(*(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()))
     )

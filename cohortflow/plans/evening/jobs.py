@@ -63,12 +63,11 @@ def daily_session_run(
 
 
 def _publish_progress(report: DataFrame, path: str) -> DataFrame:
-    """Write the page and return its rows. It shows no ids, so it is checked by its length."""
+    """The page shows no ids, so it is read back as the report rows whose text it holds."""
     replace_page(report, path, PROGRESS_HEADINGS, "row_no")
     page = read_csv(report.sparkSession, path, dict.fromkeys(PROGRESS_HEADINGS.values(), "string"))
-    if page.count() != report.count():
-        raise RuntimeError(f"{path} does not hold the rows that were written to it")
-    return report
+    shown = materialize(page.toDF(*PROGRESS_HEADINGS).distinct(), "progress-page")
+    return report.join(shown, list(PROGRESS_HEADINGS), "left_semi")
 
 
 def _publish_rooms(seats: DataFrame, path: str, settings: Settings) -> DataFrame:

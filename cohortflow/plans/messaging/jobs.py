@@ -19,8 +19,8 @@ from cohortflow.plans.messaging.groups import (
 from cohortflow.plans.messaging.notices import plan_week
 from cohortflow.plans.messaging.recipients import with_delivery_status
 from cohortflow.plans.messaging.students import MESSAGE_INPUTS, compose_messages, queue_messages
-from cohortflow.plans.rooms.seating import assign_rooms
-from cohortflow.plans.roster.build import MEMBER_TABLES, build_roster
+from cohortflow.plans.rooms.seating import seat_students
+from cohortflow.plans.roster.build import MEMBER_TABLES
 from cohortflow.settings import DEFAULTS, Settings
 from cohortflow.sinks.outbox import Outbox
 from cohortflow.sinks.texts import replace_group_texts
@@ -42,7 +42,7 @@ def student_messages(
 ) -> DataFrame:
     """Queue each student's message, with room, roommates, agenda and the weekday's notice."""
     course = open_course(spark, source)
-    seats = assign_rooms(build_roster(course, settings), settings, carry=MESSAGE_INPUTS)
+    seats = seat_students(course, settings, carry=MESSAGE_INPUTS)
     agenda = agenda_text(course.table("agenda_rows"), settings)
     messages = compose_messages(seats, course.table("users"), agenda, settings)
     queue_messages(_outbox(spark, output_dir), messages, settings)
@@ -117,7 +117,7 @@ def group_announcements(
 ) -> DataFrame:
     """Write each cohort's greeting, agenda and rooms to ``announcements``; return the room lines."""
     course, settings = open_course(spark, source), replace(settings, grouping="cohort")
-    seats = assign_rooms(build_roster(course, settings), settings, carry=ANNOUNCEMENT_INPUTS)
+    seats = seat_students(course, settings, carry=ANNOUNCEMENT_INPUTS)
     lines = materialize(announcement_lines(seats), "announcement-lines")
     texts = with_opening(lines, agenda_text(course.table("agenda_rows"), settings), settings)
     replace_group_texts(texts, output_path(spark, output_dir, "announcements"), settings.as_of)
@@ -132,7 +132,7 @@ def staff_briefings(
 ) -> DataFrame:
     """Write each cohort's rooms, with everybody's last lesson, to ``briefings``; return the rooms."""
     course, settings = open_course(spark, source), replace(settings, grouping="cohort")
-    seats = assign_rooms(build_roster(course, settings), settings, carry=BRIEFING_INPUTS)
+    seats = seat_students(course, settings, carry=BRIEFING_INPUTS)
     blocks = materialize(briefing_blocks(seats), "briefing-blocks")
     lines = blocks.selectExpr("group_name", "room AS line_no", "block AS line")
     texts = with_opening(lines, agenda_text(course.table("agenda_rows"), settings), settings)

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.text import looked_up
 from cohortflow.functions.times import date_array, day_label, epoch_seconds
-from cohortflow.operators.ordering import chunk_count
-from cohortflow.plans.rooms.seating import cohort_group, project_group
+from cohortflow.plans.rooms.seating import group_sizes
 from cohortflow.plans.roster.members import has_started, select_members
 from cohortflow.settings import Settings
 
@@ -26,30 +25,18 @@ def code_room(students: Column, settings: Settings) -> Column:
 def plan_week(
     users: DataFrame, students: DataFrame, active_enrolments: DataFrame, settings: Settings
 ) -> DataFrame:
-    """For each day of the week: its head count, spare rooms, notice and the day before.
-
-    Room counts follow from group sizes, so nobody has to be seated.
-    """
+    """For each day of the week: its head count, spare rooms, notice and the day before."""
     week = date_array(settings.week)
     members = select_members(
         users, students, active_enrolments, replace(settings, as_of=settings.week[-1])
     )
-    by_cohort = settings.grouping == "cohort"
-    group_name = cohort_group(settings) if by_cohort else project_group("people", settings)
-    groups = (
-        members.withColumn("as_of", F.explode(week))
-        .where(has_started(settings))
-        .groupBy("as_of", "start_date" if by_cohort else "project_name")
-        .agg(F.count("*").alias("people"))
-        .groupBy(F.col("as_of").alias("day"), group_name.alias("group_name"))
-        .agg(F.sum("people").alias("people"))
-        .withColumn("rooms", chunk_count("people", settings.seats))
-    )
+    per_day = members.withColumn("as_of", F.explode(week)).where(has_started(settings))
     days = (
-        groups.unionByName(users.sparkSession.tvf.explode(week).toDF("day"), allowMissingColumns=True)
-        .groupBy("day")
+        group_sizes(per_day, settings, scope=["as_of"])
+        .unionByName(users.sparkSession.tvf.explode(week).toDF("as_of"), allowMissingColumns=True)
+        .groupBy(F.col("as_of").alias("day"))
         .agg(
-            F.expr("coalesce(sum(people), 0) AS students"),
+            F.expr("coalesce(sum(students), 0) AS students"),
             F.expr("coalesce(sum(rooms), 0) AS rooms"),
         )
     )

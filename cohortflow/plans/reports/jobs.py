@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.plans.messaging.recipients import with_delivery_status
 from cohortflow.plans.reports.checklist import CHECKLIST_INPUTS, blank_checklist, room_spans
-from cohortflow.plans.reports.progress import PROGRESS_HEADINGS, progress_report, progress_totals
-from cohortflow.plans.rooms.seating import assign_rooms
+from cohortflow.plans.reports.progress import (
+    PROGRESS_HEADINGS,
+    PROGRESS_INPUTS,
+    progress_report,
+    progress_totals,
+)
+from cohortflow.plans.rooms.seating import seat_students
 from cohortflow.plans.roster.build import build_roster
 from cohortflow.settings import DEFAULTS, Settings
 from cohortflow.sinks.checklists import LiveChecklist
@@ -23,7 +28,8 @@ def progress_report_export(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the CSV page ``progress``, which shows how far each active student has got."""
-    report = progress_report(build_roster(open_course(spark, source), settings, lessons=False))
+    roster = build_roster(open_course(spark, source), settings, lessons=False)
+    report = progress_report(materialize(roster.select(*PROGRESS_INPUTS), "roster"))
     replace_page(report, output_path(spark, output_dir, "progress"), PROGRESS_HEADINGS, "row_no")
     return report
 
@@ -44,8 +50,7 @@ def daily_checklist(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replace the CSV page ``checklist`` with the evening's blank attendance sheet."""
-    roster = build_roster(open_course(spark, source), settings)
-    seats = assign_rooms(roster, settings, carry=CHECKLIST_INPUTS)
+    seats = seat_students(open_course(spark, source), settings, carry=CHECKLIST_INPUTS)
     lines = materialize(blank_checklist(seats), "checklist")
     checklist = LiveChecklist(spark, output_path(spark, output_dir, "checklist"))
     checklist.fill(lines.withColumnRenamed("row_no", "sheet_row"))
@@ -56,4 +61,4 @@ def checklist_spans(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Work out which checklist rows each room and group label spans, for merging their cells."""
-    return room_spans(assign_rooms(build_roster(open_course(spark, source), settings), settings))
+    return room_spans(seat_students(open_course(spark, source), settings))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.text import or_placeholder
 from cohortflow.operators.ordering import number_rows
-from cohortflow.storage import materialize
 
 PROGRESS_HEADINGS = {
     "name": "Name",
@@ -18,16 +17,13 @@ PROGRESS_HEADINGS = {
 }
 
 _ORDER = ("project_name", "project_idx", "milestone_idx", "task_idx")
+PROGRESS_INPUTS = ("user_id", "first_name", "last_name", "milestone", "task", *_ORDER)
 
 
 def progress_report(roster: DataFrame) -> DataFrame:
-    """The roster as numbered report rows. Students without progress lead their project."""
-    rows = roster.selectExpr(
-        "user_id", "first_name AS name", "last_name", "milestone", "task", *_ORDER
-    )
-    numbered = number_rows(
-        materialize(rows, "roster"), [*(F.desc_nulls_first(name) for name in _ORDER), "user_id"]
-    )
+    """A stored roster as numbered report rows. Students without progress lead their project."""
+    rows = roster.select(*PROGRESS_INPUTS).withColumnRenamed("first_name", "name")
+    numbered = number_rows(rows, [*(F.desc_nulls_first(name) for name in _ORDER), "user_id"])
     return numbered.select(
         "row_no", "user_id", *(or_placeholder(name).alias(name) for name in PROGRESS_HEADINGS)
     )

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.operators.ordering import number_rows
 from cohortflow.plans.attendance.meetings import SeatingHistory
 from cohortflow.plans.rooms.members import (
     MEMBER_COLUMNS,
@@ -16,21 +17,49 @@ from cohortflow.plans.rooms.members import (
     with_roommates,
 )
 from cohortflow.plans.rooms.remix import remix_rooms
-from cohortflow.plans.rooms.seating import ASSIGNMENT_COLUMNS, assign_rooms
-from cohortflow.plans.roster.build import build_roster
+from cohortflow.plans.rooms.seating import (
+    ASSIGNMENT_COLUMNS,
+    SEATING_INPUTS,
+    assign_rooms,
+    group_sizes,
+    label_groups,
+    progress_order,
+    seat_students,
+)
+from cohortflow.plans.roster.build import MEMBER_TABLES, ROSTER_COLUMNS, build_roster
 from cohortflow.plans.roster.history import rosters_on
+from cohortflow.plans.roster.members import select_members
 from cohortflow.settings import DEFAULTS, Settings
 from cohortflow.sinks.days import replace_days
 from cohortflow.sources.course import Source, open_course
-from cohortflow.storage import output_path
+from cohortflow.storage import materialize, output_path
+
+
+def roster_by_group(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, group: str | None = None
+) -> DataFrame:
+    """List the roster, or one ``group`` of it, with group names, the most advanced first."""
+    roster = materialize(build_roster(open_course(spark, source), settings), "roster")
+    labelled = label_groups(roster, settings).select("group_name", *ROSTER_COLUMNS)
+    if group is not None:
+        labelled = labelled.where(F.col("group_name") == group)
+    return number_rows(labelled, progress_order())
+
+
+def distinct_groups(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List the evening's groups with their numbers of students and rooms, without reading a log."""
+    members = select_members(*open_course(spark, source).tables(*MEMBER_TABLES), settings)
+    return group_sizes(members, settings)
 
 
 def room_assignments(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give every active student a room and a seat beside people of similar progress."""
-    roster = build_roster(open_course(spark, source), settings)
-    return assign_rooms(roster, settings).select(*ASSIGNMENT_COLUMNS)
+    course = open_course(spark, source)
+    return seat_students(course, settings).select(*ASSIGNMENT_COLUMNS)
 
 
 def room_assignments_by_cohort(
@@ -50,8 +79,8 @@ def room_members(
 
     Returns a flat summary of what was written, with lists joined by ``|``.
     """
-    roster = build_roster(open_course(spark, source), settings)
-    rooms = nest_members(assign_rooms(roster, settings, carry=MEMBER_COLUMNS))
+    course = open_course(spark, source)
+    rooms = nest_members(seat_students(course, settings, carry=MEMBER_COLUMNS))
     path = output_path(spark, output_dir, "room_members")
     rooms.write.json(path, mode="overwrite", ignoreNullFields=False)
     return spark.read.json(path, rooms.schema).selectExpr(
@@ -68,8 +97,8 @@ def roommate_phrases(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Give each student a display name and a phrase that names the others in their room."""
-    roster = build_roster(open_course(spark, source), settings)
-    return with_roommates(assign_rooms(roster, settings, carry=NAME_COLUMNS)).select(
+    course = open_course(spark, source)
+    return with_roommates(seat_students(course, settings, carry=NAME_COLUMNS)).select(
         "user_id", "room", "display_name", "roommate_count", "roommates"
     )
 
@@ -93,6 +122,7 @@ def room_backfill(
     days = [first_day + timedelta(days=n) for n in range((last_day - first_day).days + 1)]
 
     rosters = rosters_on(open_course(spark, source), days, settings)
+    rosters = materialize(rosters.select("as_of", *SEATING_INPUTS), "rosters")
     seats = assign_rooms(rosters, settings, scope=["as_of"]).select("as_of", *ASSIGNMENT_COLUMNS)
     stored = replace_days(seats, output_path(spark, output_dir, "rooms"), days)
     return stored.select("as_of", "user_id", "group_name", "room", "seat")
@@ -103,6 +133,6 @@ def fresh_room_mix(
 ) -> DataFrame:
     """Reseat students among rooms of similar progress so that few earlier pairings repeat."""
     course = open_course(spark, source)
-    seats = assign_rooms(build_roster(course, settings), settings, carry=["email"])
+    seats = seat_students(course, settings, carry=["email"])
     earlier = course.table("filled_checklists").where(F.col("session_date") < settings.as_of)
     return remix_rooms(seats, SeatingHistory(earlier), band_rooms)

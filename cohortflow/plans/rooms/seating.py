@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import looked_up, or_placeholder
-from cohortflow.operators.ordering import cut_into_chunks
+from cohortflow.operators.ordering import chunk_count, cut_into_chunks
+from cohortflow.plans.roster.build import build_roster
 from cohortflow.settings import Settings
+from cohortflow.sources.course import Course
 from cohortflow.storage import materialize
 
 ASSIGNMENT_COLUMNS = ("user_id", "project_name", "group_name", "room", "seat")
 PROGRESS_COLUMNS = ("project_idx", "milestone_idx", "task_idx", "lesson_idx")
+SEATING_INPUTS = ("user_id", "project_name", "start_date", *PROGRESS_COLUMNS)
 
 
 def progress_order() -> list[Column]:
@@ -60,20 +63,21 @@ def assign_rooms(
     The result also has ``user_id``, ``project_name``, the roster's ``carry`` columns, and the
     student's place in the seating order: ``position`` overall, ``rank_in_group``,
     ``room_in_group`` and ``group_size``. Rooms are numbered afresh for each value of ``scope``.
+
+    Folding and sorting each read the roster, so it should be a stored one.
     """
-    kept = [*scope, "user_id", "project_name", *carry]
-    needed = dict.fromkeys([*kept, "start_date", *PROGRESS_COLUMNS])
-    # Folding and sorting each read the roster; stored, it spares them another pass over the logs.
-    students = materialize(roster.selectExpr(*needed), "roster")
     seated = cut_into_chunks(
-        label_groups(students, settings, scope),
+        label_groups(roster.selectExpr(*scope, *SEATING_INPUTS, *carry), settings, scope),
         groups=["group_name"],
         order=progress_order(),
         size=settings.seats,
         scope=scope,
     )
     return seated.selectExpr(
-        *kept,
+        *scope,
+        "user_id",
+        "project_name",
+        *carry,
         "group_name",
         f"chunk - 1 + {settings.first_room} AS room",
         "place AS seat",
@@ -82,3 +86,22 @@ def assign_rooms(
         "chunk_in_group AS room_in_group",
         "group_size",
     )
+
+
+def seat_students(course: Course, settings: Settings, carry: Sequence[str] = ()) -> DataFrame:
+    """Build the roster, in one pass over the logs, and :func:`assign_rooms` to it."""
+    roster = build_roster(course, settings).selectExpr(*SEATING_INPUTS, *carry)
+    return assign_rooms(materialize(roster, "roster"), settings, carry)
+
+
+def group_sizes(members: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:
+    """The ``students`` and ``rooms`` of each ``group_name``, found without seating anybody."""
+    by_cohort = settings.grouping == "cohort"
+    group_name = cohort_group(settings) if by_cohort else project_group("students", settings)
+    return (
+        members.groupBy(*scope, "start_date" if by_cohort else "project_name")
+        .agg(F.count("*").alias("students"))
+        .groupBy(*scope, group_name.alias("group_name"))
+        .agg(F.sum("students").alias("students"))
+        .withColumn("rooms", chunk_count("students", settings.seats))
+    )

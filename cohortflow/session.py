@@ -15,6 +15,9 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting a hot join key is worth the extra shuffle that it can cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterations, micro-batches and sibling jobs generate the same code; compile it only once.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression slows planning down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -8,16 +8,28 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from cohortflow.sources.course import Course
 from cohortflow.sources.schemas import SCHEMAS, ddl
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+    SCHEMAS["chat_messages"]["reactions"]: pa.list_(
+        pa.struct({"name": pa.string(), "count": pa.int32()})
+    ),
+}
+
 
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     """Rows are tuples in the schema's order, or dicts in which missing columns are null."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    columns = (column.replace("`", "").split() for column in schema.split(", "))
+    fields = pa.schema({name: _ARROW_TYPES[data_type] for name, data_type in columns})
     records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(records, fields)
 
