@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import time_slot
+from cohortflow.storage import materialize
+
+
+def find_busy_keys(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> DataFrame:
+    """The keys that have more rows than one task should get."""
+    busy = rows.groupBy(key).count().where(F.col("count") > rows_per_task).select(key)
+    return materialize(busy, "busy-keys")
 
 
 def as_of_join(
@@ -14,54 +23,57 @@ def as_of_join(
     key: str,
     left_time: str,
     right_time: str,
-    slot_minutes: int = 360,
+    busy_keys: DataFrame,
+    slot_minutes: int = 10,
 ) -> DataFrame:
     """Add to each left row the columns of its key's latest right row that is not after it.
 
     Right rows of the same instant are told apart by their other columns, and the greatest wins.
     A left row without a match, a key or a time gets nulls.
 
-    No task sees a key's whole history. Rows are merged within time slots, and each slot is seeded
-    with the last right row before it, which is found among one summary row per key and slot.
+    Both sides are merged in one shuffle and read in order of time. The rows of ``busy_keys`` are
+    further split into time slots, which changes where the work is done but not the result.
     """
-    payload = [right_time, *(name for name in right.columns if name not in (key, right_time))]
-    asks = left.select(
-        key,
-        time_slot(left_time, slot_minutes).alias("_slot"),
-        F.col(left_time).alias("_time"),
-        F.struct(*left.columns).alias("_ask"),
-    )
+    payload = [name for name in right.columns if name not in (key, right_time)]
+    asks = left.withColumnRenamed(left_time, "_time")
     answers = right.dropna(subset=[key, right_time]).select(
-        key,
-        time_slot(right_time, slot_minutes).alias("_slot"),
-        F.col(right_time).alias("_time"),
-        F.struct(*payload).alias("_answer"),
+        key, F.col(right_time).alias("_time"), F.struct(right_time, *payload).alias("_answer")
     )
-
-    earlier_slots = Window.partitionBy(key).orderBy("_slot")
-    seeds = (
-        asks.unionByName(answers, allowMissingColumns=True)
-        .groupBy(key, "_slot")
-        .agg(F.max("_answer").alias("_answer"), F.bool_or(F.isnull("_answer")).alias("_is_asked"))
-        .withColumn(
-            "_answer",
-            F.max("_answer").over(earlier_slots.rowsBetween(Window.unboundedPreceding, -1)),
+    if busy_keys.isEmpty():
+        matched = _match(_stack(asks, answers), [key])
+    else:
+        calm = _stack(*(side.join(busy_keys, key, "left_anti") for side in (asks, answers)))
+        busy_asks, busy_answers = (
+            side.join(busy_keys, key, "left_semi").withColumn("_slot", time_slot("_time", slot_minutes))
+            for side in (asks, answers)
         )
-        .where("_is_asked AND _answer IS NOT NULL")
-        .drop("_is_asked")
-    )
+        busy = _stack(busy_asks, busy_answers.distinct())
+        seeded = _stack(busy, _last_answers_before_slots(busy, key))
+        matched = _match(calm, [key]).unionByName(_match(seeded, [key, "_slot"]).drop("_slot"))
+    return matched.withColumnRenamed("_time", left_time).select(*left.columns, "_match.*")
 
-    # A seed has no time and sorts first; at equal times an answer sorts before an ask.
+
+def _stack(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)
+
+
+def _match(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The asks, each with the last answer so far. At equal times answers come first."""
     so_far = (
-        Window.partitionBy(key, "_slot")
-        .orderBy("_time", F.isnull("_answer"))
+        Window.partitionBy(*within)
+        .orderBy("_time", F.asc_nulls_last("_answer"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    one_per_instant = answers.groupBy(key, "_slot", "_time").agg(F.max("_answer").alias("_answer"))
+    last_answer = F.last("_answer", ignorenulls=True).over(so_far)
+    return rows.withColumn("_match", last_answer).where("_answer IS NULL")
+
+
+def _last_answers_before_slots(rows: DataFrame, key: str) -> DataFrame:
+    """For each slot, the answer that holds when it opens. Having no time, it sorts first there."""
+    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        asks.unionByName(one_per_instant, allowMissingColumns=True)
-        .unionByName(seeds, allowMissingColumns=True)
-        .withColumn("_match", F.last("_answer", ignorenulls=True).over(so_far))
-        .where("_ask IS NOT NULL")
-        .select("_ask.*", "_match.*")
+        rows.groupBy(key, "_slot")
+        .agg(F.max("_answer").alias("_answer"))
+        .withColumn("_answer", F.max("_answer").over(earlier_slots))
+        .where("_answer IS NOT NULL")
     )

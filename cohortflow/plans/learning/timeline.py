@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import midnight, seconds_between
-from cohortflow.operators.as_of import as_of_join
+from cohortflow.operators.as_of import as_of_join, find_busy_keys
 from cohortflow.operators.ordering import rank_within, ranked_quantile
 from cohortflow.storage import materialize
 
@@ -123,9 +123,10 @@ def lessons_at_completion(ticks: DataFrame, attempts: DataFrame, lessons: DataFr
     """Match each first completion with the quiz that its user had last handed in by then."""
     completions = first_completions(ticks.where("timestamp_completed IS NOT NULL")).drop("ticks")
     hand_ins = attempts.select("user_id", "submitted_at", "quiz_id")
+    busy_users = find_busy_keys(ticks.select("user_id").union(attempts.select("user_id")), "user_id")
     first_lessons = lessons.groupBy("quiz_id").agg(F.min("idx").alias("lesson_idx"))
     return (
-        as_of_join(completions, hand_ins, "user_id", "completed_at", "submitted_at")
+        as_of_join(completions, hand_ins, "user_id", "completed_at", "submitted_at", busy_users)
         .join(first_lessons, "quiz_id", "left")
         .select("user_id", "task_id", "completed_at", "quiz_id", "submitted_at", "lesson_idx")
     )

@@ -2,69 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.plans.roster.members import IS_ENROLLED
+from cohortflow.session import side_by_side
 from cohortflow.sources.course import Course
 from cohortflow.sources.schemas import SCHEMAS
 from cohortflow.storage import materialize
 
-# For each table, its checks and how many rows fail each of them for one annotated row. Ticks are
-# annotated once per set of identical rows, whose number is ``copies``.
-CHECKS: Mapping[str, Mapping[str, str]] = {
+_TICKS = "project_tasks_complete"
+
+# For each table, the checks on single rows and the condition under which a row fails.
+ROW_CHECKS = {
     "students": {
-        "student_without_user": "int(known_user IS NULL)",
-        "enrolled_without_start": f"int({IS_ENROLLED} AND start_date_iso IS NULL)",
+        "student_without_user": "is_user IS NULL",
+        "enrolled_without_start": f"{IS_ENROLLED} AND start_date_iso IS NULL",
     },
     "user_projects": {
-        "unknown_project": "int(known_project IS NULL)",
-        "several_active": "int(active AND on_several)",
-    },
-    "project_tasks_complete": {
-        "unknown_task": "copies * int(known_task IS NULL)",
-        "repeated_tick": "copies - int(kept = struct(timestamp_completed, verified))",
+        "unknown_project": "is_project IS NULL",
+        "several_active": "active AND is_on_several",
     },
+    _TICKS: {"unknown_task": "is_task IS NULL"},
     "quiz_scores": {
-        "unknown_user": "int(user_id IS NULL OR stranger)",
-        "quiz_without_lesson": "int(known_quiz IS NULL)",
-        "time_reversed": "int(submitted_at < landed_at)",
+        "unknown_user": "user_id IS NULL OR is_stranger",
+        "quiz_without_lesson": "has_lesson IS NULL",
+        "time_reversed": "submitted_at < landed_at",
     },
 }
+REPEAT_CHECK = "repeated_tick"
 
 _RECORD_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreNullFields": "false"}
 
 
 def failing_rows(course: Course) -> DataFrame:
     """One row per check and failing ``record``, as JSON, with the number of rows it stands for."""
-    annotated = _annotate(course)
-    failures = []
-    for table, checks in CHECKS.items():
-        outcomes = ", ".join(f"'{name}', bigint({failed})" for name, failed in checks.items())
-        failures.append(
-            annotated[table]
-            .selectExpr("*", f"stack({len(checks)}, {outcomes}) AS (check_name, rows_failed)")
-            .where("rows_failed > 0")
-            .select(
-                "check_name",
-                F.lit(table).alias("table_name"),
-                F.to_json(F.struct(*SCHEMAS[table]), _RECORD_FORMAT).alias("record"),
-                "rows_failed",
-            )
-        )
+    annotated, surplus = side_by_side(
+        course.spark, lambda: _annotate(course), lambda: _surplus_ticks(course.table(_TICKS))
+    )
+    failures = [_records(surplus, _TICKS, F.lit(REPEAT_CHECK), F.col("copies"))]
+    for table, checks in ROW_CHECKS.items():
+        fails_any = " OR ".join(f"({fails})" for fails in checks.values())
+        names = ", ".join(f"IF({fails}, '{name}', NULL)" for name, fails in checks.items())
+        failed_check = F.expr(f"explode(array_compact(array({names})))")
+        failures.append(_records(annotated[table].where(fails_any), table, failed_check, F.lit(1)))
     return reduce(DataFrame.union, failures)
 
 
 def summarize_audit(course: Course, failures: DataFrame) -> DataFrame:
     """One row per check, also for those that nothing failed."""
+    checks = {table: list(names) for table, names in ROW_CHECKS.items()}
+    checks[_TICKS].append(REPEAT_CHECK)
     sizes = [
         course.table(table)
         .agg(F.count("*").alias("rows_checked"))
-        .select(F.explode(F.lit(list(checks))).alias("check_name"), "rows_checked")
-        for table, checks in CHECKS.items()
+        .select(F.explode(F.lit(names)).alias("check_name"), "rows_checked")
+        for table, names in checks.items()
     ]
     return (
         reduce(DataFrame.union, sizes)
@@ -77,51 +72,68 @@ def summarize_audit(course: Course, failures: DataFrame) -> DataFrame:
     )
 
 
+def _records(rows: DataFrame, table: str, check: Column, rows_failed: Column) -> DataFrame:
+    return rows.select(
+        check.alias("check_name"),
+        F.lit(table).alias("table_name"),
+        F.to_json(F.struct(*SCHEMAS[table]), _RECORD_FORMAT).alias("record"),
+        rows_failed.alias("rows_failed"),
+    )
+
+
 def _annotate(course: Course) -> dict[str, DataFrame]:
     """The checked tables, with the facts from other rows that their checks depend on.
 
-    Facts about users are reduced to the few ids at fault before they are joined back, so the logs
-    need no shuffle by user, in which a shared login would stand out.
+    Facts about users are reduced to the ids at fault before they are joined back, so the quiz log
+    usually needs no shuffle by user, in which a shared login would stand out.
     """
     students, enrolments, ticks, attempts, users, projects, curriculum, lessons = course.tables(
-        *CHECKS, "users", "projects", "curriculum", "lessons"
+        *ROW_CHECKS, "users", "projects", "curriculum", "lessons"
     )
+    users = users.selectExpr("user_id", "true AS is_user")
+    projects = projects.selectExpr("id AS project_id", "true AS is_project")
+    quizzes = lessons.selectExpr("quiz_id", "true AS has_lesson").distinct()
+    tasks = curriculum.selectExpr("task_id", "true AS is_task")
     on_several = (
         enrolments.where("active")
         .groupBy("user_id")
-        .agg(F.expr("min(project_id) < max(project_id) AS on_several"))
-        .where("on_several")
-    )
-    earliest = "struct(timestamp_completed IS NULL, timestamp_completed, verified)"
-    repeated = (
-        ticks.groupBy("user_id", "task_id")
-        .agg(
-            F.expr(f"min_by(struct(timestamp_completed, verified), {earliest}) AS kept"),
-            F.count("*").alias("ticks"),
-        )
-        .where("ticks > 1")
+        .agg(F.expr("min(project_id) < max(project_id) AS is_on_several"))
+        .where("is_on_several")
     )
     strangers = (
         attempts.select("user_id")
         .distinct()
-        .join(users.selectExpr("user_id", "true AS known_user"), "user_id", "left")
-        .where("known_user IS NULL")
-        .selectExpr("user_id", "true AS stranger")
+        .join(users, "user_id", "left")
+        .where("is_user IS NULL")
+        .selectExpr("user_id", "true AS is_stranger")
+    )
+    tasks, on_several, strangers = side_by_side(
+        course.spark, *(partial(materialize, ids, "ids") for ids in (tasks, on_several, strangers))
     )
-    tasks = curriculum.selectExpr("task_id", "true AS known_task")
-    quizzes = lessons.selectExpr("quiz_id", "true AS known_quiz").distinct()
     return {
-        "students": students.join(
-            users.selectExpr("user_id", "true AS known_user"), "user_id", "left"
-        ),
-        "user_projects": enrolments.join(
-            projects.selectExpr("id AS project_id", "true AS known_project"), "project_id", "left"
-        ).join(materialize(on_several, "several-active"), "user_id", "left"),
-        "project_tasks_complete": ticks.groupBy(*ticks.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(materialize(tasks, "known-tasks"), "task_id", "left")
-        .join(materialize(repeated, "repeated-ticks"), ["user_id", "task_id"], "left"),
-        "quiz_scores": attempts.join(materialize(strangers, "strangers"), "user_id", "left").join(
-            quizzes, "quiz_id", "left"
+        "students": students.join(users, "user_id", "left"),
+        "user_projects": (
+            enrolments.join(projects, "project_id", "left").join(on_several, "user_id", "left")
         ),
+        _TICKS: ticks.join(tasks, "task_id", "left"),
+        "quiz_scores": attempts.join(strangers, "user_id", "left").join(quizzes, "quiz_id", "left"),
     }
+
+
+def _surplus_ticks(ticks: DataFrame) -> DataFrame:
+    """All but the earliest tick of each user and task, with identical ones counted as ``copies``."""
+    key = ["user_id", "task_id"]
+    repeated = materialize(ticks.groupBy(*key).count().where("count > 1"), "repeated-ticks")
+    repeats = ticks.join(repeated, key, "left_semi").groupBy(*ticks.columns).count()
+    earliest = "min(struct(timestamp_completed IS NULL, timestamp_completed, verified)) AS kept"
+    minus_earliest = (
+        repeats.groupBy(*key)
+        .agg(F.expr(earliest))
+        .selectExpr(*key, "kept.timestamp_completed", "kept.verified", "-1L AS count")
+    )
+    return (
+        repeats.unionByName(minus_earliest)
+        .groupBy(*ticks.columns)
+        .agg(F.sum("count").alias("copies"))
+        .where("copies > 0")
+    )
