@@ -8,7 +8,7 @@ import os
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime
-from typing import get_args, get_type_hints
+from typing import NoReturn, get_args, get_type_hints
 
 from pyspark.sql import SparkSession
 
@@ -25,8 +25,9 @@ from cohortflow.plans.rooms import jobs as rooms
 from cohortflow.plans.roster import jobs as roster
 from cohortflow.plans.support import jobs as support
 from cohortflow.session import build_session
-from cohortflow.settings import DEFAULT_ROOM_SIZES, DEFAULTS, Settings
+from cohortflow.settings import DEFAULT_ROOM_SIZES, Settings
 from cohortflow.sinks.chat import ChatHistory
+from cohortflow.sinks.checklists import ChecklistArchive
 from cohortflow.sources.course import Course, open_course
 from cohortflow.sources.database import Database, database_course
 from cohortflow.sources.recurring import as_agenda_rows, read_recurring_agendas
@@ -75,9 +76,12 @@ def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=purpose.splitlines()[0], description=purpose), job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        _add_options(command, job)
 
     arguments = parser.parse_args(argv)
+    if vars(arguments).get("recurring") and not arguments.workbook:
+        parser.error("--recurring needs --workbook")
     if "as_of" in arguments:
         try:
             arguments.settings = _settings(arguments)
@@ -128,7 +132,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
 
 def _add_source_options(command: argparse.ArgumentParser) -> None:
     options = command.add_argument_group("where the tables are")
-    primary = options.add_mutually_exclusive_group(required=True)
+    primary = options.add_mutually_exclusive_group()
     primary.add_argument("--data", metavar="FOLDER", help="holds one <table>.parquet per table")
     primary.add_argument(
         "--jdbc-url", help="signed in to with COHORTFLOW_DB_USER and COHORTFLOW_DB_PASSWORD"
@@ -137,8 +141,9 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
         "--fallback", metavar="FOLDER", help="snapshots to use if the tables cannot be opened"
     )
     options.add_argument("--workbook", metavar="FOLDER", help="event tabs, exported as CSV")
-    options.add_argument("--recurring", metavar="PATH", help="the workbook's recurring agenda, in YAML")
+    options.add_argument("--recurring", metavar="PATH", help="the recurring agenda, in YAML")
     options.add_argument("--chat-history", metavar="FOLDER", help="as kept by ingest_chat")
+    options.add_argument("--archive", metavar="FOLDER", help="as kept by roll_over_checklist")
 
 
 def _add_settings_options(command: argparse.ArgumentParser) -> None:
@@ -149,7 +154,6 @@ def _add_settings_options(command: argparse.ArgumentParser) -> None:
         dest="as_of",
         metavar="YYYY-MM-DD",
         type=date.fromisoformat,
-        default=datetime.now(UTC).date(),
         help="the evening to prepare; by default today",
     )
     options.add_argument("--grouping", choices=DEFAULT_ROOM_SIZES)
@@ -158,8 +162,11 @@ def _add_settings_options(command: argparse.ArgumentParser) -> None:
 
 
 def _settings(arguments: argparse.Namespace) -> Settings:
-    base = Settings.from_toml(arguments.settings_file) if arguments.settings_file else DEFAULTS
-    given = {name: vars(arguments)[name] for name in ("as_of", "grouping", "room_size", "first_room")}
+    base = Settings(as_of=datetime.now(UTC).date())
+    if arguments.settings_file:
+        base = base.updated_from(arguments.settings_file)
+    options = ("as_of", "grouping", "room_size", "first_room")
+    given = {name: getattr(arguments, name) for name in options}
     return replace(base, **{name: value for name, value in given.items() if value is not None})
 
 
@@ -168,8 +175,10 @@ def _open_source(spark: SparkSession, arguments: argparse.Namespace) -> Course:
         variables = {"user": "COHORTFLOW_DB_USER", "password": "COHORTFLOW_DB_PASSWORD"}
         sign_in = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
         course = database_course(spark, Database(arguments.jdbc_url, sign_in))
-    else:
+    elif arguments.data:
         course = open_course(spark, arguments.data)
+    else:
+        course = Course(spark, _no_source)
     if arguments.fallback:
         course, _ = open_with_fallback(course, arguments.fallback, allow_fallback=True)
 
@@ -181,4 +190,11 @@ def _open_source(spark: SparkSession, arguments: argparse.Namespace) -> Course:
         course = course.replacing(agenda_rows=agenda_rows)
     if arguments.chat_history:
         course = course.replacing(chat_messages=ChatHistory(spark, arguments.chat_history).read())
+    if arguments.archive:
+        archive = ChecklistArchive(spark, arguments.archive)
+        course = course.replacing(filled_checklists=archive.read())
     return course
+
+
+def _no_source(table: str) -> NoReturn:
+    raise LookupError(f"the job reads {table}: say where it is with --data or --jdbc-url")

@@ -25,7 +25,8 @@ def sql_definitions(*more_folders: Path) -> dict[str, str]:
         return [*(earlier for other in used for earlier in needed_by(other)), name]
 
     def statement(name: str) -> str:
-        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in dict.fromkeys(needed_by(name)))
+        needed = dict.fromkeys(needed_by(name))
+        steps = ",\n".join(f"{step} AS (\n{texts[step]})" for step in needed)
         return f"WITH {steps}\nSELECT * FROM {name}"
 
     return {name: statement(name) for name in texts}

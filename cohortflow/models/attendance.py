@@ -1,4 +1,4 @@
-"""Who will turn up, judged by their own earlier evenings."""
+"""Who will turn up, going by their own earlier evenings."""
 
 from __future__ import annotations
 
@@ -11,17 +11,15 @@ from cohortflow.models.logistic import learn_probability
 from cohortflow.plans.attendance.presence import evenings_listed
 from cohortflow.storage import materialize
 
-_BEFORE = "ORDER BY session_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_EARLIER = f"OVER (PARTITION BY email {_BEFORE})"
-_SAME_WEEKDAY = f"OVER (PARTITION BY email, weekday(session_date) {_BEFORE})"
-_RECENT = "OVER (PARTITION BY email ORDER BY session_date ROWS BETWEEN {} PRECEDING AND 1 PRECEDING)"
+_WINDOW = "OVER (PARTITION BY {} ORDER BY session_date ROWS BETWEEN {} PRECEDING AND 1 PRECEDING)"
+_EARLIER = _WINDOW.format("email", "UNBOUNDED")
 
 # The evenings over which each feature takes the smoothed log odds of having come.
 _HABITS = {
     "overall": _EARLIER,
-    "same_weekday": _SAME_WEEKDAY,
-    "last_four": _RECENT.format(4),
-    "last_one": _RECENT.format(1),
+    "same_weekday": _WINDOW.format("email, weekday(session_date)", "UNBOUNDED"),
+    "last_four": _WINDOW.format("email", 4),
+    "last_one": _WINDOW.format("email", 1),
 }
 
 
@@ -36,7 +34,8 @@ def forecast_attendance(checklists: DataFrame, evening: date) -> DataFrame:
         ),
     )
     history = materialize(history, "attendance-features")
-    chance = learn_probability(history.where(F.col("session_date") < evening), "came", list(_HABITS))
+    training = history.where(F.col("session_date") < evening)
+    chance = learn_probability(training, "came", list(_HABITS))
     return history.where(F.col("session_date") == evening).select(
         "email", "earlier_evenings", "came", chance.alias("probability")
     )

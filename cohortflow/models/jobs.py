@@ -1,4 +1,4 @@
-"""Jobs that fit a model and apply it. Forecasts come with the outcome, so they can be judged."""
+"""Jobs that fit a model and apply it. Forecasts come with the outcome, so they can be scored."""
 
 from __future__ import annotations
 
@@ -55,6 +55,6 @@ def unanswered_request_risk(
 def learner_segments(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, segments: int = 5
 ) -> DataFrame:
-    """Sort students into segments by how much they have done, overall and in the last four weeks."""
+    """Sort students into segments by how much they have done, overall and in four recent weeks."""
     tables = open_course(spark, source).tables(*_WORK_TABLES)
     return assign_segments(work_done(*tables, settings.as_of - timedelta(weeks=4)), segments)

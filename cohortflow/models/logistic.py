@@ -35,7 +35,7 @@ def learn_probability(
 ) -> Column:
     """Fit ``label`` on numeric SQL expressions, and return the probability for any such rows."""
     values = F.expr("array({})".format(", ".join(f"double({feature})" for feature in features)))
-    examples = training.select(F.expr(label).alias("label"), array_to_vector(values).alias("features"))
+    examples = training.select(F.expr(label), array_to_vector(values)).toDF("label", "features")
     intercept, weights = fit_logistic(examples, len(features), penalty)
     terms = [f"{weight!r}D * double({feature})" for weight, feature in zip(weights, features)]
     return probability(F.expr(" + ".join(terms)) + intercept)

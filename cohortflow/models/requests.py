@@ -1,4 +1,4 @@
-"""Which support requests will stay unanswered, judged by their words, time and channel."""
+"""Which support requests will stay unanswered, going by their words, time and channel."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def forecast_unanswered(messages: DataFrame, bot_id: str, since: date) -> DataFr
     )
 
     token_weights = messages.sparkSession.createDataFrame(
-        pa.table({"token": pa.array(vocabulary, pa.string()), "weight": pa.array(weights, pa.float64())})
+        pa.table([pa.array(vocabulary, "string"), pa.array(weights, "double")], ["token", "weight"])
     )
     return (
         requests.where(~is_earlier)

@@ -58,7 +58,8 @@ def assign_segments(work: DataFrame, segments: int) -> DataFrame:
 
     points = materialize(work.groupBy(*_MEASURES).count().orderBy(*_MEASURES), "points")
     points = points.withColumn("features", array_to_vector(F.expr(f"array({', '.join(axes)})")))
-    starts = (KMeans(k=segments, seed=seed, weightCol="count", tol=0.01, maxIter=50) for seed in _SEEDS)
+    kmeans = partial(KMeans, k=segments, weightCol="count", tol=0.01, maxIter=50)
+    starts = [kmeans(seed=seed) for seed in _SEEDS]
     models = side_by_side(work.sparkSession, *(partial(start.fit, points) for start in starts))
     centres = sorted(min(models, key=lambda m: m.summary.trainingCost).clusterCenters(), key=sum)
 

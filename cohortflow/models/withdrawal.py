@@ -1,4 +1,4 @@
-"""Who will withdraw, judged by their first four weeks."""
+"""Who will withdraw, going by their first four weeks."""
 
 from __future__ import annotations
 
@@ -33,9 +33,13 @@ _FEATURES = (
 
 
 def forecast_withdrawals(
-    students: DataFrame, attempts: DataFrame, ticks: DataFrame, starts_from: date, starts_until: date
+    students: DataFrame,
+    attempts: DataFrame,
+    ticks: DataFrame,
+    starts_from: date,
+    starts_until: date,
 ) -> DataFrame:
-    """The ``risk`` of the students who started in a period, learned from those who started before."""
+    """The ``risk`` of the students who started in a period, learned from earlier starters."""
     starters = students.where(F.col("start_date_iso") < midnight(starts_until))
     log = attempts.selectExpr(
         "user_id", "submitted_at AS time", "true AS is_quiz", f"{SHARE} AS share"

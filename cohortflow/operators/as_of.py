@@ -43,8 +43,9 @@ def as_of_join(
         matched = _match(_stack(asks, answers), [key])
     else:
         calm = _stack(*(side.join(busy_keys, key, "left_anti") for side in (asks, answers)))
+        slot = time_slot("_time", slot_minutes)
         busy_asks, busy_answers = (
-            side.join(busy_keys, key, "left_semi").withColumn("_slot", time_slot("_time", slot_minutes))
+            side.join(busy_keys, key, "left_semi").withColumn("_slot", slot)
             for side in (asks, answers)
         )
         busy = _stack(busy_asks, busy_answers.distinct())
@@ -70,7 +71,9 @@ def _match(rows: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def _last_answers_before_slots(rows: DataFrame, key: str) -> DataFrame:
     """For each slot, the answer that holds when it opens. Having no time, it sorts first there."""
-    earlier_slots = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slots = (
+        Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    )
     return (
         rows.groupBy(key, "_slot")
         .agg(F.max("_answer").alias("_answer"))

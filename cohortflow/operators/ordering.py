@@ -137,9 +137,10 @@ def cut_into_chunks(
             .drop("_start")
         )
 
+    unmerged_chunk = F.expr(f"(rank_in_group - 1) DIV {size} + 1")
     return (
         slices.with_groups(sized, keys)
-        .withColumn("chunk_in_group", F.least(F.expr(f"(rank_in_group - 1) DIV {size} + 1"), chunks))
+        .withColumn("chunk_in_group", F.least(unmerged_chunk, chunks))
         .selectExpr(
             "* EXCEPT (_before)",
             "_before + chunk_in_group AS chunk",

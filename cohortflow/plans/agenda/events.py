@@ -65,10 +65,11 @@ def event_label(demo_room: int) -> Column:
     """The agenda sentence of a tagged event. Any other ``event_type`` fails the query."""
     cells = ("name", "host", "description", "difficulty", "project")
     fields = {"room": F.lit(demo_room), **{cell: F.expr(cell) for cell in cells}}
+    is_open_q_and_a = F.expr("event_type = 'Q&A' AND project = 'Any'")
     return (
         F.when(F.expr("event_type = 'Demo'"), fill_template(DEMO, **fields))
         .when(F.expr("event_type = 'Presentation'"), fill_template(PRESENTATION, **fields))
-        .when(F.expr("event_type = 'Q&A' AND project = 'Any'"), fill_template(OPEN_Q_AND_A, **fields))
+        .when(is_open_q_and_a, fill_template(OPEN_Q_AND_A, **fields))
         .when(F.expr("event_type = 'Q&A'"), fill_template(PROJECT_Q_AND_A, **fields))
         .otherwise(F.raise_error(F.format_string("unknown event type: %s", "event_type")))
     )

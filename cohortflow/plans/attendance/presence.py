@@ -44,8 +44,9 @@ def attendance_per_person(checklists: DataFrame) -> DataFrame:
 
 def coverage_per_evening(checklists: DataFrame) -> DataFrame:
     """Per evening: the people present, and the rooms that were occupied, lonely or unvisited."""
+    boxes = ("is_here", "seen_instructor")
     rooms = (
-        checklists.select("session_date", "sheet_row", "breakout_room", "is_here", "seen_instructor")
+        checklists.select("session_date", "sheet_row", "breakout_room", *boxes)
         .distinct()
         .groupBy("session_date", "breakout_room")
         .agg(

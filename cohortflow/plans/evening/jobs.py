@@ -52,12 +52,13 @@ def daily_session_run(
         lambda: progress_report(roster),
         lambda: materialize(assign_rooms(roster, settings, list(carry)), "seats"),
     )
+    users = course.table("users")
     written = side_by_side(
         spark,
         lambda: _publish_progress(report, f"{folder}/progress"),
         lambda: _publish_rooms(seats, f"{folder}/rooms", settings),
         lambda: _publish_checklist(seats, f"{folder}/checklist"),
-        lambda: _publish_messages(seats, course.table("users"), agenda, f"{folder}/outbox", settings),
+        lambda: _publish_messages(seats, users, agenda, f"{folder}/outbox", settings),
     )
     return tally_outputs(*written)
 

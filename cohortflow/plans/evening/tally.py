@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def tally_outputs(
     progress: DataFrame, rooms: DataFrame, checklist: DataFrame, messages: DataFrame
 ) -> DataFrame:
-    """Per ``group_name``: the rows of each output, its range of rooms and its messages by status."""
+    """Per ``group_name``: the rows of each output, its range of rooms and messages by status."""
     statuses = messages.selectExpr("bigint(recipient_key) AS user_id", "delivery_status")
     lines = checklist.groupBy(F.expr("breakout_room AS room")).agg(F.count("*").alias("lines"))
     return (

@@ -12,7 +12,9 @@ done AS (
 ),
 tasks AS (
     SELECT *, max(step_no) FILTER (is_done) OVER (PARTITION BY user_id, project_id) AS last_step
-    FROM enrolments LEFT JOIN course_tasks USING (project_id) LEFT JOIN done USING (user_id, task_id)
+    FROM enrolments
+    LEFT JOIN course_tasks USING (project_id)
+    LEFT JOIN done USING (user_id, task_id)
 )
 SELECT user_id, project_id, is_active, count(task_id) AS tasks_total, count(is_done) AS tasks_done,
     count(*) FILTER (verified) AS tasks_verified,

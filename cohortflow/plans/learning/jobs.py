@@ -60,7 +60,8 @@ def progress_history(
 def milestone_durations(spark: SparkSession, source: Source) -> DataFrame:
     """Compare how long people really take over each milestone with its planned duration."""
     course = open_course(spark, source)
-    return timeline.time_per_milestone(*course.tables(_TICKS, "project_milestones", "project_tasks"))
+    ticks, milestones, tasks = course.tables(_TICKS, "project_milestones", "project_tasks")
+    return timeline.time_per_milestone(ticks, milestones, tasks)
 
 
 def lesson_at_completion(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,9 @@ spans AS (
     SELECT milestone_id, (max(micros) - min(micros)) / 86400e6 AS days
     FROM firsts JOIN project_tasks t ON t.id = task_id
     GROUP BY user_id, milestone_id
-    HAVING count(micros) = (SELECT count(*) FROM project_tasks o WHERE o.milestone_id = t.milestone_id)
+    HAVING count(micros) = (
+        SELECT count(*) FROM project_tasks o WHERE o.milestone_id = t.milestone_id
+    )
 )
 SELECT m.id AS milestone_id, duration AS planned_days, count(days) AS finishers,
     quantile_cont(days, 0.5) AS median_days, quantile_cont(days, 0.9) AS p90_days,

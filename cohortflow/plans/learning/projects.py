@@ -11,7 +11,7 @@ _ENROLMENT = ["user_id", "project_id"]
 
 
 def assigned_ticks(ticks: DataFrame, user_projects: DataFrame, curriculum: DataFrame) -> DataFrame:
-    """The ticks of tasks in projects that their user was ever enrolled in, with the tasks' names."""
+    """The ticks of tasks in projects that their user was ever enrolled in, with their names."""
     enrolments = materialize(user_projects.select(*_ENROLMENT).distinct(), "enrolments")
     return (
         ticks.join(materialize(curriculum, "curriculum"), "task_id")
@@ -105,7 +105,10 @@ def funnel(ticks: DataFrame, steps: DataFrame) -> DataFrame:
         .agg(F.collect_set("step_no").alias("done"), F.max("step_no").alias("last_step"))
         .selectExpr("project_id", "explode(done) AS step_no", "last_step")
         .groupBy("project_id", "step_no")
-        .agg(F.count("*").alias("completed"), F.expr("count_if(step_no = last_step) AS stopped_here"))
+        .agg(
+            F.count("*").alias("completed"),
+            F.expr("count_if(step_no = last_step) AS stopped_here"),
+        )
     )
     return (
         steps.join(counts, ["project_id", "step_no"], "left")

@@ -12,6 +12,7 @@ WITH last_seen AS (
     FROM eligible_students e
 )
 SELECT user_id, email, last_task_at, last_quiz_at,
-    (DATE '2024-01-16' - greatest(last_task_at, last_quiz_at, start_date_iso)::DATE)::INT AS idle_days
+    (DATE '2024-01-16' - greatest(last_task_at, last_quiz_at, start_date_iso)::DATE)::INT
+        AS idle_days
 FROM last_seen
 WHERE idle_days >= 14

@@ -84,7 +84,7 @@ def monthly_progress(ticks: DataFrame, tasks: DataFrame, as_of: date, months: in
 
 
 def time_per_milestone(ticks: DataFrame, milestones: DataFrame, tasks: DataFrame) -> DataFrame:
-    """For each milestone: who finished all its tasks, and the days from their first to their last."""
+    """For each milestone: who finished all its tasks, and the days from first task to last."""
     sized_tasks = tasks.selectExpr(
         "id AS task_id", "milestone_id", "count(*) OVER (PARTITION BY milestone_id) AS tasks"
     )
@@ -123,7 +123,8 @@ def lessons_at_completion(ticks: DataFrame, attempts: DataFrame, lessons: DataFr
     """Match each first completion with the quiz that its user had last handed in by then."""
     completions = first_completions(ticks.where("timestamp_completed IS NOT NULL")).drop("ticks")
     hand_ins = attempts.select("user_id", "submitted_at", "quiz_id")
-    busy_users = find_busy_keys(ticks.select("user_id").union(attempts.select("user_id")), "user_id")
+    both_logs = ticks.select("user_id").union(attempts.select("user_id"))
+    busy_users = find_busy_keys(both_logs, "user_id")
     first_lessons = lessons.groupBy("quiz_id").agg(F.min("idx").alias("lesson_idx"))
     return (
         as_of_join(completions, hand_ins, "user_id", "completed_at", "submitted_at", busy_users)

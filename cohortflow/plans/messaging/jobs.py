@@ -115,7 +115,7 @@ def group_announcements(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each cohort's greeting, agenda and rooms to ``announcements``; return the room lines."""
+    """Write each cohort's greeting, agenda and rooms to ``announcements``; list the room lines."""
     course, settings = open_course(spark, source), replace(settings, grouping="cohort")
     seats = seat_students(course, settings, carry=ANNOUNCEMENT_INPUTS)
     lines = materialize(announcement_lines(seats), "announcement-lines")
@@ -130,7 +130,7 @@ def staff_briefings(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Write each cohort's rooms, with everybody's last lesson, to ``briefings``; return the rooms."""
+    """Write each cohort's rooms, with everybody's last lesson, to ``briefings``; list the rooms."""
     course, settings = open_course(spark, source), replace(settings, grouping="cohort")
     seats = seat_students(course, settings, carry=BRIEFING_INPUTS)
     blocks = materialize(briefing_blocks(seats), "briefing-blocks")

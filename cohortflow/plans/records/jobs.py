@@ -37,7 +37,7 @@ def best_score_upsert(
     attempts = open_course(spark, source).table("quiz_scores")
     is_earlier = F.col("submitted_at") < midnight(since or _start_of_last_month(settings))
     table = StoredTable(spark, output_path(spark, output_dir, "best_scores"))
-    if not table.batches():
+    if not table.exists():
         table.replace(best_scores(attempts.where(is_earlier)))
     merge_best_scores(table, attempts.where(~is_earlier))
     return table.read()
@@ -58,7 +58,7 @@ def verification_upsert(
     ticks = open_course(spark, source).table("project_tasks_complete")
     is_earlier = F.col("timestamp_completed") < midnight(since or _start_of_last_month(settings))
     table = StoredTable(spark, output_path(spark, output_dir, "task_completions"))
-    if not table.batches():
+    if not table.exists():
         table.replace(task_completions(ticks.where(is_earlier)))
     merge_verifications(table, ticks.where(~is_earlier.eqNullSafe(True)))
     return table.read()
@@ -100,7 +100,7 @@ def checklist_append_extents(
     checklists = open_course(spark, source).table("filled_checklists")
     lines = checklists.select("session_date", "sheet_row", *PRINTED_HEADINGS).distinct()
     page = StoredTable(spark, output_path(spark, output_dir, "checklist_page"))
-    if page.batches() and (appended_until := _latest_evening(page.read())):
+    if page.exists() and (appended_until := _latest_evening(page.read())):
         lines = lines.where(F.col("session_date") > appended_until)
 
     latest = _latest_evening(checklists)

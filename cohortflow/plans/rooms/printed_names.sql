@@ -1,6 +1,6 @@
 WITH names AS (
     SELECT user_id, list_transform(
-        [first_name, last_name, preferred_name, coalesce(nullif(preferred_name, '---'), first_name)],
+        [first_name, last_name, preferred_name, ifnull(nullif(preferred_name, '---'), first_name)],
         lambda name: coalesce(upper(substr(name, 1, 1)) || lower(substr(name, 2)), '---')
     ) AS printed
     FROM users

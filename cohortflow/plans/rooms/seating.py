@@ -34,7 +34,8 @@ def project_group(project_size: str, settings: Settings) -> Column:
 
 def cohort_group(settings: Settings) -> Column:
     """The group of a ``start_date`` label: its alias, the label itself, or ``---`` for none."""
-    return or_placeholder(F.coalesce(looked_up("start_date", settings.cohort_aliases), "start_date"))
+    alias = looked_up("start_date", settings.cohort_aliases)
+    return or_placeholder(F.coalesce(alias, "start_date"))
 
 
 def label_groups(roster: DataFrame, settings: Settings, scope: Sequence[str] = ()) -> DataFrame:

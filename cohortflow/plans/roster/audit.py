@@ -121,7 +121,7 @@ def _annotate(course: Course) -> dict[str, DataFrame]:
 
 
 def _surplus_ticks(ticks: DataFrame) -> DataFrame:
-    """All but the earliest tick of each user and task, with identical ones counted as ``copies``."""
+    """All but the earliest tick of each user and task. Identical ones are counted as ``copies``."""
     key = ["user_id", "task_id"]
     repeated = materialize(ticks.groupBy(*key).count().where("count > 1"), "repeated-ticks")
     repeats = ticks.join(repeated, key, "left_semi").groupBy(*ticks.columns).count()

@@ -44,7 +44,8 @@ def rank_tasks(curriculum: DataFrame, project_order: Sequence[str]) -> DataFrame
         "*",
         f"{base} + row_number() OVER (PARTITION BY project_idx {_IN_TASK_ORDER}) AS reach",
         f"nvl2(project, {base}, NULL)"
-        " + dense_rank() OVER (PARTITION BY project_idx ORDER BY project NULLS LAST) AS project_key",
+        " + dense_rank() OVER (PARTITION BY project_idx ORDER BY project NULLS LAST)"
+        " AS project_key",
         f"lead(task_id) OVER (PARTITION BY project_idx, milestone_id {_IN_TASK_ORDER}) IS NULL"
         " AS closes_milestone",
     )

@@ -27,9 +27,10 @@ def distinct_requests(messages: DataFrame, bot_id: str) -> DataFrame:
     A request reads ``Name (project): problem``. Only the name enters the shuffle.
     """
     requester = strip_white_space(F.substring_index(or_empty("text"), "(", 1))
+    answered = F.expr(IS_ANSWERED)
     return (
         messages.where(F.col("bot_id") == bot_id)
-        .select("channel_id", "ts", requester.alias("requester"), F.expr(f"{IS_ANSWERED} AS answered"))
+        .select("channel_id", "ts", requester.alias("requester"), answered.alias("answered"))
         .distinct()
     )
 
@@ -43,9 +44,7 @@ def digest_per_channel(requests: DataFrame, channels: DataFrame) -> DataFrame:
     pieces = requests.groupBy("channel_id", time_slot("ts", 15).alias("slot")).agg(
         F.count("*").alias("requests"),
         F.count_if("answered").alias("answered"),
-        F.expr(
-            "listagg(IF(answered, NULL, requester), ', ') WITHIN GROUP (ORDER BY ts DESC) AS waiting"
-        ),
+        _newest_first("IF(answered, NULL, requester)", "ts").alias("waiting"),
     )
     totals = (
         pieces.unionByName(channels.select("channel_id").distinct(), allowMissingColumns=True)
@@ -54,7 +53,7 @@ def digest_per_channel(requests: DataFrame, channels: DataFrame) -> DataFrame:
             F.expr("coalesce(sum(requests), 0) AS requests"),
             F.expr("coalesce(sum(answered), 0) AS answered"),
             F.expr("coalesce(sum(requests - answered), 0) AS unanswered"),
-            F.expr("coalesce(listagg(waiting, ', ') WITHIN GROUP (ORDER BY slot DESC), '') AS waiting"),
+            or_empty(_newest_first("waiting", "slot")).alias("waiting"),
         )
     )
     return totals.withColumn(
@@ -75,3 +74,7 @@ def frequent_requesters(requests: DataFrame, one_in: int) -> DataFrame:
     return counts.withColumn("total_requests", total).where(
         f"requester <> '' AND estimated_requests * {one_in} >= total_requests"
     )
+
+
+def _newest_first(names: str, time: str) -> Column:
+    return F.expr(f"listagg({names}, ', ') WITHIN GROUP (ORDER BY {time} DESC)")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -114,11 +114,10 @@ class Settings:
         monday = self.as_of - timedelta(days=self.as_of.weekday())
         return [monday + timedelta(days=offset) for offset in range(7)]
 
-    @classmethod
-    def from_toml(cls, path: str | Path) -> Settings:
-        """Read settings from a file whose keys are the field names, with a ``[wording]`` table."""
+    def updated_from(self, path: str | Path) -> Settings:
+        """Take over the fields that a TOML file names, including those of its ``[wording]``."""
         values = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(wording=Wording(**values.pop("wording", {})), **values)
+        return replace(self, wording=replace(self.wording, **values.pop("wording", {})), **values)
 
 
 DEFAULTS = Settings()

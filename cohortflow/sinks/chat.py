@@ -19,7 +19,7 @@ class ChatHistory:
     def ingest(self, messages: DataFrame) -> None:
         """Add the messages that are not stored yet. Only the days that they span are read."""
         incoming = messages.distinct().withColumn("day", F.to_date("ts"))
-        if not self._table.batches():
+        if not self._table.exists():
             self._table.append(incoming)
             return
         incoming = materialize(incoming, "chat-export")

@@ -38,7 +38,7 @@ def replace_page(rows: DataFrame, path: str, headings: Mapping[str, str], order:
 
 def append_to_page(page: StoredTable, rows: DataFrame, order: Order) -> None:
     """Append rows to a running page, numbered as ``page_row`` from where the page ends."""
-    last_row = page.read().agg(F.max("page_row")).first()[0] if page.batches() else None
+    last_row = page.read().agg(F.max("page_row")).first()[0] if page.exists() else None
     first = FIRST_DATA_ROW if last_row is None else last_row + 1
     page.append(number_rows(rows, order, "page_row", first))
 

@@ -28,5 +28,6 @@ def export_snapshots(course: Course, folder: str) -> None:
         tables["curriculum"], "task_id"
     )
     side_by_side(
-        course.spark, *(partial(write_snapshot, rows, folder, name) for name, rows in tables.items())
+        course.spark,
+        *(partial(write_snapshot, rows, folder, name) for name, rows in tables.items()),
     )

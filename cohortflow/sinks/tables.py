@@ -50,6 +50,9 @@ class StoredTable:
         self._partition_by = partition_by
         self._gather = gather
 
+    def exists(self) -> bool:
+        return bool(self._written())
+
     def batches(self) -> list[Batch]:
         """The batches that make up the table now, oldest first; none if it does not exist."""
         written = self._written()
@@ -95,14 +98,14 @@ class StoredTable:
 
         ``within`` is a condition that all of ``rows`` meet. Only stored rows that meet it are read.
         """
-        if self.batches():
+        if self.exists():
             stored = self.read().where(F.lit(True) if within is None else within)
             rows = rows.join(stored, list(keys), "left_anti")
         self.append(rows)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], condition: str) -> None:
         """Apply :func:`conditional_upsert` and store the outcome, with each row's ``action``."""
-        stored = self.read().drop("action") if self.batches() else updates.limit(0)
+        stored = self.read().drop("action") if self.exists() else updates.limit(0)
         self.replace(conditional_upsert(stored, updates, keys, condition))
 
     def _written(self) -> list[Batch]:

@@ -14,9 +14,9 @@ def new_line_counts(checklists: DataFrame) -> DataFrame:
         "session_date",
         "sheet_row",
         "project",
-        "1 AS listed",
-        "int(is_here IS TRUE) AS present",
-        "int(seen_instructor IS TRUE) AS seen",
-        "int(updated_tasks IS TRUE) AS updated",
+        "1L AS listed",
+        "bigint(is_here IS TRUE) AS present",
+        "bigint(seen_instructor IS TRUE) AS seen",
+        "bigint(updated_tasks IS TRUE) AS updated",
     )
     return first_arrivals(lines).drop("sheet_row")

@@ -18,7 +18,7 @@ from cohortflow.storage import output_path
 from cohortflow.streaming.attendance import new_line_counts
 from cohortflow.streaming.feeds import BatchHandler, consume, follow, replay
 from cohortflow.streaming.progress import announce, finished_milestones, furthest_task_changes
-from cohortflow.streaming.sessions import SESSION_KEY, extend_sessions, new_openings
+from cohortflow.streaming.sessions import SESSION_KEY, SESSION_SCHEMA, extend_sessions, new_openings
 from cohortflow.streaming.support import (
     THREAD_KEY,
     new_request_counts,
@@ -34,8 +34,9 @@ def stream_latest_quiz(
     """Keep each user's latest quiz attempt current as attempts arrive."""
     folder = output_path(spark, output_dir, "latest_quiz")
     attempts = _arrivals(spark, source, "quiz_scores", folder, inbox)
-    table = KeyedTable(spark, f"{folder}/table", ["user_id"])
-    _catch_up(latest_attempts(attempts), folder, table.upsert)
+    changes = latest_attempts(attempts)
+    table = KeyedTable(spark, f"{folder}/table", changes.schema, ["user_id"])
+    _catch_up(changes, folder, table.upsert)
     return table.read()
 
 
@@ -50,8 +51,9 @@ def stream_furthest_task(
     folder = output_path(spark, output_dir, "furthest_task")
     ticks = _arrivals(spark, source, "project_tasks_complete", folder, inbox)
     curriculum = open_course(spark, source).table("curriculum")
-    table = KeyedTable(spark, f"{folder}/table", ["user_id"])
-    _catch_up(furthest_task_changes(ticks, curriculum, settings.project_order), folder, table.upsert)
+    changes = furthest_task_changes(ticks, curriculum, settings.project_order)
+    table = KeyedTable(spark, f"{folder}/table", changes.schema, ["user_id"])
+    _catch_up(changes, folder, table.upsert)
     return table.read()
 
 
@@ -65,7 +67,7 @@ def stream_finished_milestones(
     outbox = StoredTable(spark, f"{folder}/outbox")
     finished = finished_milestones(ticks, milestones, tasks)
     _catch_up(finished, folder, lambda batch, _: announce(outbox, batch))
-    return outbox.read()
+    return outbox.read() if outbox.exists() else spark.createDataFrame([], finished.schema)
 
 
 def stream_study_sessions(
@@ -78,8 +80,9 @@ def stream_study_sessions(
     """Group each user's arriving quiz openings into sessions that no long pause interrupts."""
     folder = output_path(spark, output_dir, "study_sessions")
     attempts = _arrivals(spark, source, "quiz_scores", folder, inbox)
-    table = KeyedTable(spark, f"{folder}/table", SESSION_KEY)
-    _catch_up(new_openings(attempts), folder, partial(extend_sessions, table, gap_minutes=gap_minutes))
+    table = KeyedTable(spark, f"{folder}/table", SESSION_SCHEMA, SESSION_KEY)
+    extend = partial(extend_sessions, table, gap_minutes=gap_minutes)
+    _catch_up(new_openings(attempts), folder, extend)
     return table.read()
 
 
@@ -93,8 +96,9 @@ def stream_support_counts(
     """Keep daily counts of answered and unanswered support requests for each channel."""
     folder = output_path(spark, output_dir, "support_counts")
     messages = _arrivals(spark, source, "chat_messages", folder, inbox)
-    table = TotalsTable(spark, f"{folder}/table", ["channel_id", "day"])
-    _catch_up(new_request_counts(messages, settings.support_bot), folder, table.add)
+    counts = new_request_counts(messages, settings.support_bot)
+    table = TotalsTable(spark, f"{folder}/table", counts.schema, ["channel_id", "day"])
+    _catch_up(counts, folder, table.add)
     return table.read()
 
 
@@ -109,8 +113,8 @@ def stream_overdue_requests(
     """Keep a list of the support requests that got no reply in time."""
     folder = output_path(spark, output_dir, "overdue_requests")
     messages = _arrivals(spark, source, "chat_messages", folder, inbox)
-    table = KeyedTable(spark, f"{folder}/table", THREAD_KEY)
     changes = unmet_request_changes(messages, settings.support_bot, wait_minutes)
+    table = KeyedTable(spark, f"{folder}/table", changes.drop("withdrawn").schema, THREAD_KEY)
     _catch_up(changes, folder, table.upsert)
     return overdue(table.read())
 
@@ -121,8 +125,9 @@ def stream_attendance_totals(
     """Keep each evening's attendance totals by project current as checklists are uploaded."""
     folder = output_path(spark, output_dir, "attendance_totals")
     checklists = _arrivals(spark, source, "filled_checklists", folder, inbox)
-    table = TotalsTable(spark, f"{folder}/table", ["session_date", "project"])
-    _catch_up(new_line_counts(checklists), folder, table.add)
+    counts = new_line_counts(checklists)
+    table = TotalsTable(spark, f"{folder}/table", counts.schema, ["session_date", "project"])
+    _catch_up(counts, folder, table.add)
     return table.read()
 
 

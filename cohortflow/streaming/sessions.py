@@ -12,6 +12,10 @@ from cohortflow.streaming.arrivals import first_arrivals
 from cohortflow.streaming.feeds import computed_once
 from cohortflow.streaming.tables import KeyedTable
 
+SESSION_SCHEMA = (
+    "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, openings bigint"
+)
+
 # With both ends in the key, a search for the sessions around some time skips older files.
 SESSION_KEY = ("user_id", "session_start", "session_end")
 

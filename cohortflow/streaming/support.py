@@ -19,9 +19,9 @@ def new_request_counts(messages: DataFrame, bot_id: str) -> DataFrame:
     return first_arrivals(requests).selectExpr(
         "channel_id",
         "to_date(ts) AS day",
-        "1 AS requests",
-        "int(is_answered) AS answered",
-        "int(NOT is_answered) AS unanswered",
+        "1L AS requests",
+        "bigint(is_answered) AS answered",
+        "bigint(NOT is_answered) AS unanswered",
     )
 
 

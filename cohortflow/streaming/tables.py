@@ -12,32 +12,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortflow.sinks.tables import StoredTable
 from cohortflow.streaming.feeds import drain
 
 
 class _ChangingTable(ABC):
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], merge_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        merge_every: int = 16,
+    ):
         self._stored = StoredTable(spark, path)
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = keys
         self._merge_every = merge_every
 
     def exists(self) -> bool:
-        return bool(self._stored.batches())
+        return self._stored.exists()
 
     def read(self) -> DataFrame:
-        """The table after the last stored batch. Filters on its keys reach the files."""
-        return self._merge(self._stored.read())
+        """The table after the last stored batch, if any. Filters on its keys reach the files."""
+        if not self.exists():
+            return self._stored.spark.createDataFrame([], self._schema)
+        return self._merge(self._stored.read()).select(*self._schema.names)
 
     def _store(self, changes: DataFrame, number: int) -> None:
         batches = self._stored.batches()
         if batches and batches[-1].number == number:
             drain(changes)
-            return
-        if batches and batches[-1].number > number:
+        elif batches and batches[-1].number > number:
             raise ValueError(f"{self._stored.path} is ahead of its stream's checkpoint")
-        if len(batches) < self._merge_every:
+        elif len(batches) < self._merge_every:
             self._stored.append(changes, number)
         else:
             self._stored.replace(self._merge(self._stored.read().unionByName(changes)), number)
@@ -56,9 +66,6 @@ class KeyedTable(_ChangingTable):
             rows = rows.withColumn("withdrawn", F.lit(False))
         self._store(rows.selectExpr("*", f"{number}L AS changed_in"), number)
 
-    def read(self) -> DataFrame:
-        return super().read().drop("withdrawn", "changed_in")
-
     def _merge(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self._keys))
         return (

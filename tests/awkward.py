@@ -85,7 +85,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     chat_ids = [f"U{n}" for n in range(80)] + ["u1", " U1", "", "none"]
     marks = [0.0, 3.0, 7.5, 10.0, 10.0, 11.0, -1.0, math.inf, math.nan]
     times = ["1830", "1900", "930", "0930", "2130", "1830 (moved)", "2460", "18300", " 1830", ""]
-    dates = ["2024-01-16", " 1/16/2024 ", "2024-01-16 18:30:00", "01/18/2024", "2023-03-12 02:30:00"]
+    dates = ["2024-01-16", " 1/16/2024 ", "2024-01-16 18:30:00", "01/18/2024", str(MOMENTS[2])]
     bad_dates = ["2023-02-30", "2024-1-16", "2024-01-16\n", "16/1/2024", "tbc", " ", ""]
     evenings = [date(2023, 12, 31), *(date(2024, 1, day) for day in (2, 8, 9, 15, 17))]
     tabs = ["Demos", "Presentations", "Q&A"] * 5 + ["Recurring", "Workshops", "demos "]
@@ -128,15 +128,21 @@ def awkward_tables(seed: int) -> dict[str, list]:
         ],
         "projects": list(enumerate(PROJECTS)),
         "project_milestones": [
-            (n, maybe(range(10)), maybe(TEXTS), maybe(places), maybe([0, 14, 400])) for n in range(22)
+            (n, maybe(range(10)), maybe(TEXTS), maybe(places), maybe([0, 14, 400]))
+            for n in range(22)
+        ],
+        "project_tasks": [
+            (n, maybe(range(23)), maybe(TEXTS[:8]), maybe(places)) for n in range(45)
         ],
-        "project_tasks": [(n, maybe(range(23)), maybe(TEXTS[:8]), maybe(places)) for n in range(45)],
         "lessons": [(n, maybe(range(8)), maybe(TEXTS), maybe(range(4))) for n in range(14)],
         "user_projects": with_copies(
             [(pick(people), pick([0, 1, 1, 2, *range(10)]), maybe(flags)) for _ in range(260)]
         ),
         "project_tasks_complete": with_copies(
-            [(pick(busy_people), pick(range(47)), maybe([moment()]), maybe(flags)) for _ in range(450)]
+            [
+                (pick(busy_people), pick(range(47)), maybe([moment()]), maybe(flags))
+                for _ in range(450)
+            ]
         ),
         "quiz_scores": with_copies(
             [

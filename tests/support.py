@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import math
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.sources.course import Course
@@ -75,3 +80,48 @@ def _same(one: object, other: object) -> bool:
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, abs_tol=1e-12) or (math.isnan(one) and math.isnan(other))
     return one == other
+
+
+def session_with(spark: SparkSession, options: dict[str, str]) -> SparkSession:
+    """A session of its own on the same Spark, so that its options affect no other test."""
+    session = spark.newSession()
+    for name, value in options.items():
+        session.conf.set(name, value)
+    return session
+
+
+def run_jobs(spark: SparkSession, jobs: dict[str, Callable], folder: str) -> dict[str, Future]:
+    """Run jobs several at a time, since on small tables each leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), job)
+            for name, job in jobs.items()
+        }
+
+
+def selected(request: pytest.FixtureRequest, jobs: dict[str, Callable]) -> dict[str, Callable]:
+    """The jobs that some test of this run has as its ``name``, so that ``-k`` saves time."""
+    calls = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
+    names = {call.params.get("name") for call in calls}
+    return {name: job for name, job in jobs.items() if name in names}
+
+
+def read_page(folder: Path) -> list[list[str]]:
+    """The header and then the rows of a CSV page, in the order of its parts."""
+    parts = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            parts.append(list(csv.reader(file)))
+    return parts[0][:1] + [row for part in parts for row in part[1:]]
+
+
+def students_on(projects: dict[str, int]) -> dict[str, list]:
+    """Tables in which so many students, with ids counting from 1, are active on each project."""
+    project_ids = [n for n, people in enumerate(projects.values()) for _ in range(people)]
+    ids = range(1, len(project_ids) + 1)
+    return {
+        "users": [(n, f"first{n}", f"last{n}", None, f"{n}@x.example", f"U{n}") for n in ids],
+        "students": [(n, "enrolled", None, "June 23", datetime(2023, 6, 5)) for n in ids],
+        "projects": list(enumerate(projects)),
+        "user_projects": [(n, project, True) for n, project in zip(ids, project_ids)],
+    }
