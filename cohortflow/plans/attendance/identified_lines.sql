@@ -1,3 +1,3 @@
-SELECT * REPLACE (lower(trim(email, ' ')) AS email, coalesce(is_here, false) AS is_here)
+SELECT DISTINCT * REPLACE (lower(trim(email, ' ')) AS email, coalesce(is_here, false) AS is_here)
 FROM filled_checklists
 WHERE contains(email, '@')

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -14,24 +16,29 @@ from cohortflow.storage import matching_paths
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_FILES_PER_BATCH = 1000
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = threading.Lock()
 
 
-def follow(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
+def follow(
+    spark: SparkSession, inbox: str, table: str, files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
     """Stream the Parquet files of ``table`` that land in a folder."""
     reader = spark.readStream.schema(ddl(SCHEMAS[table]))
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def replay(rows: DataFrame, inbox: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in about so many batches, by copying it into ``inbox`` once."""
+def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFrame:
+    """Stream a stored table in so many batches or more, from a copy made once under ``folder``."""
     spark = rows.sparkSession
-    if not matching_paths(spark, f"{inbox}/_SUCCESS"):
-        rows_per_batch = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_batch).parquet(inbox, "overwrite")
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return follow(spark, inbox, table, max(1, files // batches))
+    finished = matching_paths(spark, f"{folder}/copy-*/_SUCCESS")
+    copy = finished[0].removesuffix("/_SUCCESS") if finished else f"{folder}/copy-{uuid4().hex}"
+    if not finished:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
+    files = len(spark.read.schema(rows.schema).parquet(copy).inputFiles())
+    return follow(spark, copy, table, min(max(1, files // batches), _FILES_PER_BATCH))
 
 
 def consume(
@@ -40,19 +47,12 @@ def consume(
     """Pass the rows that each batch changed, with the batch's number, to ``handle``.
 
     The query ends when it has caught up, unless it gets an ``interval`` such as ``"1 minute"``.
-    After a restart ``handle`` can get its last batch again. State goes to RocksDB, which is not
-    limited by the heap, unless the session names a state store.
+    After a restart ``handle`` can get its last batch again.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    options = changes.sparkSession.conf
-    if options.get(_STATE_STORE_OPTION, None):
+    with _off_heap_state(changes.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
-    options.set(_STATE_STORE_OPTION, _ROCKSDB)
-    try:
-        return writer.start(checkpointLocation=checkpoint)
-    finally:
-        options.unset(_STATE_STORE_OPTION)
 
 
 def drain(batch: DataFrame) -> None:
@@ -68,3 +68,17 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
+
+
+@contextmanager
+def _off_heap_state(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts in this block RocksDB, unless the session names a state store."""
+    with _starting:
+        is_unset = spark.conf.get(_STATE_STORE_OPTION, None) is None
+        if is_unset:
+            spark.conf.set(_STATE_STORE_OPTION, _ROCKSDB)
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(_STATE_STORE_OPTION)

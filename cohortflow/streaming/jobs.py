@@ -1,7 +1,8 @@
 """Jobs that catch a live table up with its log and return the table.
 
 With an ``inbox``, a job reads the Parquet files that have landed there since its last run with the
-same ``output_dir``. Without one, it replays the source's table in several batches.
+same ``output_dir``. Without one, it replays the source's table in several batches. With an
+``interval`` such as ``"1 minute"`` it keeps looking for files until its query is stopped.
 """
 
 from __future__ import annotations
@@ -29,14 +30,18 @@ from cohortflow.streaming.tables import KeyedTable, TotalsTable
 
 
 def stream_latest_quiz(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's latest quiz attempt current as attempts arrive."""
     folder = output_path(spark, output_dir, "latest_quiz")
     attempts = _arrivals(spark, source, "quiz_scores", folder, inbox)
     changes = latest_attempts(attempts)
     table = KeyedTable(spark, f"{folder}/table", changes.schema, ["user_id"])
-    _catch_up(changes, folder, table.upsert)
+    _run(changes, folder, table.upsert, interval)
     return table.read()
 
 
@@ -46,6 +51,7 @@ def stream_furthest_task(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     inbox: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's furthest task current as ticks arrive."""
     folder = output_path(spark, output_dir, "furthest_task")
@@ -53,12 +59,16 @@ def stream_furthest_task(
     curriculum = open_course(spark, source).table("curriculum")
     changes = furthest_task_changes(ticks, curriculum, settings.project_order)
     table = KeyedTable(spark, f"{folder}/table", changes.schema, ["user_id"])
-    _catch_up(changes, folder, table.upsert)
+    _run(changes, folder, table.upsert, interval)
     return table.read()
 
 
 def stream_finished_milestones(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Announce once, as ticks arrive, that somebody has completed every task of a milestone."""
     folder = output_path(spark, output_dir, "finished_milestones")
@@ -66,7 +76,7 @@ def stream_finished_milestones(
     milestones, tasks = open_course(spark, source).tables("project_milestones", "project_tasks")
     outbox = StoredTable(spark, f"{folder}/outbox")
     finished = finished_milestones(ticks, milestones, tasks)
-    _catch_up(finished, folder, lambda batch, _: announce(outbox, batch))
+    _run(finished, folder, lambda batch, _: announce(outbox, batch), interval)
     return outbox.read() if outbox.exists() else spark.createDataFrame([], finished.schema)
 
 
@@ -75,6 +85,7 @@ def stream_study_sessions(
     source: Source,
     output_dir: str | None = None,
     inbox: str | None = None,
+    interval: str | None = None,
     gap_minutes: int = 30,
 ) -> DataFrame:
     """Group each user's arriving quiz openings into sessions that no long pause interrupts."""
@@ -82,7 +93,7 @@ def stream_study_sessions(
     attempts = _arrivals(spark, source, "quiz_scores", folder, inbox)
     table = KeyedTable(spark, f"{folder}/table", SESSION_SCHEMA, SESSION_KEY)
     extend = partial(extend_sessions, table, gap_minutes=gap_minutes)
-    _catch_up(new_openings(attempts), folder, extend)
+    _run(new_openings(attempts), folder, extend, interval)
     return table.read()
 
 
@@ -92,13 +103,14 @@ def stream_support_counts(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     inbox: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep daily counts of answered and unanswered support requests for each channel."""
     folder = output_path(spark, output_dir, "support_counts")
     messages = _arrivals(spark, source, "chat_messages", folder, inbox)
     counts = new_request_counts(messages, settings.support_bot)
     table = TotalsTable(spark, f"{folder}/table", counts.schema, ["channel_id", "day"])
-    _catch_up(counts, folder, table.add)
+    _run(counts, folder, table.add, interval)
     return table.read()
 
 
@@ -108,6 +120,7 @@ def stream_overdue_requests(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     inbox: str | None = None,
+    interval: str | None = None,
     wait_minutes: int = 120,
 ) -> DataFrame:
     """Keep a list of the support requests that got no reply in time."""
@@ -115,19 +128,23 @@ def stream_overdue_requests(
     messages = _arrivals(spark, source, "chat_messages", folder, inbox)
     changes = unmet_request_changes(messages, settings.support_bot, wait_minutes)
     table = KeyedTable(spark, f"{folder}/table", changes.drop("withdrawn").schema, THREAD_KEY)
-    _catch_up(changes, folder, table.upsert)
+    _run(changes, folder, table.upsert, interval)
     return overdue(table.read())
 
 
 def stream_attendance_totals(
-    spark: SparkSession, source: Source, output_dir: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    inbox: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep each evening's attendance totals by project current as checklists are uploaded."""
     folder = output_path(spark, output_dir, "attendance_totals")
     checklists = _arrivals(spark, source, "filled_checklists", folder, inbox)
     counts = new_line_counts(checklists)
     table = TotalsTable(spark, f"{folder}/table", counts.schema, ["session_date", "project"])
-    _catch_up(counts, folder, table.add)
+    _run(counts, folder, table.add, interval)
     return table.read()
 
 
@@ -139,5 +156,5 @@ def _arrivals(
     return replay(open_course(spark, source).table(table), f"{folder}/replay", table)
 
 
-def _catch_up(changes: DataFrame, folder: str, handle: BatchHandler) -> None:
-    consume(changes, f"{folder}/checkpoint", handle).awaitTermination()
+def _run(changes: DataFrame, folder: str, handle: BatchHandler, interval: str | None) -> None:
+    consume(changes, f"{folder}/checkpoint", handle, interval).awaitTermination()

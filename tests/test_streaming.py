@@ -1,5 +1,7 @@
 """Streams across late rows, repeats and restarts. The chat messages are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from uuid import uuid4
 
@@ -109,6 +111,28 @@ def test_a_milestone_is_announced_once_in_the_batch_that_completes_it(spark, del
     assert announced(1) == announced(1, 2) == [(1, 5, 9, 2)]
 
 
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    inbox = f"{tmp_path}/inbox"
+
+    def land(quiz):
+        frame(spark, "quiz_scores", [(1, quiz)]).write.parquet(inbox, "append")
+
+    land(quiz=1)
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(jobs.stream_latest_quiz, spark, "", str(tmp_path), inbox, "1 second")
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            land(quiz=2)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "quiz_id") == [(2,)]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_replay_arrives_in_several_batches(spark, tmp_path):
     rows = frame(spark, "projects", [(n,) for n in range(30)]).coalesce(1)
     sizes = []
