@@ -23,9 +23,10 @@ from cohortflow.sinks.checklists import LiveChecklist
 from cohortflow.sinks.days import replace_days
 from cohortflow.sinks.outbox import Outbox
 from cohortflow.sinks.pages import replace_page
-from cohortflow.sources.course import Source, open_course
+from cohortflow.sources.course import Course, Source, open_course
 from cohortflow.sources.csv_files import read_csv
 from cohortflow.storage import materialize, scratch_path
+from cohortflow.streaming.roster import live_roster
 
 
 def daily_session_run(
@@ -33,17 +34,19 @@ def daily_session_run(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    live_dir: str | None = None,
 ) -> DataFrame:
     """Write ``progress``, ``rooms``, ``checklist`` and ``outbox``, and count what each group got.
 
-    The logs are read once. The pages and the day's rooms are replaced, and the outbox takes only
-    messages that it lacks, so the run can be repeated, or restarted after a stop at any point.
+    The pages and the day's rooms are replaced, and the outbox takes only messages that it lacks,
+    so the run can be repeated, or restarted after a stop at any point. The logs are read once, or
+    not at all if ``live_dir`` names the output of ``stream_roster``.
     """
     course = open_course(spark, source)
     folder = output_dir or scratch_path(spark, "evening")
     roster, agenda = side_by_side(
         spark,
-        lambda: materialize(build_roster(course, settings), "roster"),
+        lambda: _stored_roster(course, settings, live_dir),
         lambda: agenda_text(course.table("agenda_rows"), settings),
     )
     carry = dict.fromkeys((*CHECKLIST_INPUTS, *MESSAGE_INPUTS))
@@ -63,6 +66,11 @@ def daily_session_run(
     return tally_outputs(*written)
 
 
+def _stored_roster(course: Course, settings: Settings, live_dir: str | None) -> DataFrame:
+    roster = live_roster(course, live_dir, settings) if live_dir else build_roster(course, settings)
+    return materialize(roster, "roster")
+
+
 def _publish_progress(report: DataFrame, path: str) -> DataFrame:
     """The page shows no ids, so it is read back as the report rows whose text it holds."""
     replace_page(report, path, PROGRESS_HEADINGS, "row_no")

@@ -72,12 +72,13 @@ def monthly_progress(ticks: DataFrame, tasks: DataFrame, as_of: date, months: in
             f"coalesce(add_months(lead(counted_from) {so_far}, -1), DATE '{last}') AS counted_to",
         )
         .join(tasks.select("reach", "task_id"), "reach")
-        .selectExpr("*", "explode(sequence(counted_from, counted_to, INTERVAL 1 MONTH)) AS cutoff")
+        .withColumn("idle_months", F.expr("int(round(months_between(counted_to, counted_from)))"))
+        .withColumn("later", F.expr("explode(sequence(0, idle_months))"))
         .selectExpr(
             "user_id",
-            "cutoff",
+            "add_months(counted_from, later) AS cutoff",
             "tasks_done",
-            "IF(cutoff = counted_from, tasks_new, 0) AS tasks_new",
+            "IF(later = 0, tasks_new, 0) AS tasks_new",
             "task_id",
         )
     )

@@ -13,7 +13,7 @@ from cohortflow.sources.course import Source, open_course
 
 
 def refresh_snapshots(spark: SparkSession, source: Source, output_dir: str) -> None:
-    """Replace the CSV ``snapshots`` that the roster falls back on."""
+    """Export fresh CSV ``snapshots`` for the roster to fall back on."""
     export_snapshots(open_course(spark, source), f"{output_dir}/snapshots")
 
 

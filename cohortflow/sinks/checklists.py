@@ -91,8 +91,8 @@ def roll_over(
 ) -> None:
     """Archive the live checklist under the day before ``as_of``, then empty it.
 
-    Without ``keep_lines`` it is only emptied. Lines that the archive already holds are not stored
-    again, so a repeat, or a restart from any point, neither loses nor doubles a line.
+    Without ``keep_lines`` it is only emptied. An archived evening is replaced only by a checklist
+    that has all of its lines, so a repeat, or a restart from any point, loses and doubles none.
 
     Raises:
         FileExistsError: If that evening is archived with other lines. The checklist is then most
@@ -102,7 +102,7 @@ def roll_over(
         evening = as_of - timedelta(days=1)
         lines = live.read().withColumn("session_date", F.lit(evening)).select(*_ARCHIVE_SCHEMA)
         archived = archive.read(evening)
-        if archived.isEmpty():
+        if archived.subtract(lines).isEmpty():
             archive.store(lines)
         elif not lines.subtract(archived).isEmpty():
             raise FileExistsError(f"{evening} is already archived with other lines")

@@ -11,17 +11,21 @@ from cohortflow.session import side_by_side
 from cohortflow.sinks.pages import csv_writer
 from cohortflow.sources.course import Course
 from cohortflow.sources.snapshots import SNAPSHOT_TABLES, snapshot_path
-from cohortflow.storage import materialize
+from cohortflow.storage import matching_paths, materialize
 
 
 def write_snapshot(rows: DataFrame, folder: str, table: str) -> None:
-    """Replace one snapshot. Its first, unnamed column is a rising row index that may have gaps."""
+    """Write one snapshot. Its first, unnamed column is a rising row index that may have gaps."""
     indexed = rows.select(F.monotonically_increasing_id().alias(""), "*")
-    csv_writer(indexed).csv(snapshot_path(folder, table))
+    csv_writer(indexed).mode("errorifexists").csv(snapshot_path(folder, table))
 
 
 def export_snapshots(course: Course, folder: str) -> None:
-    """Replace all seven snapshots. Ticks are stored with the curriculum's names beside them."""
+    """Add an export of all seven snapshots. Ticks have the curriculum's names beside them."""
+    earlier = matching_paths(course.spark, f"{folder}/export-*")
+    number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 1
+    export = f"{folder}/export-{number:06d}"
+
     tables = dict(zip(SNAPSHOT_TABLES, course.tables(*SNAPSHOT_TABLES)))
     tables["curriculum"] = materialize(tables["curriculum"], "curriculum")
     tables["project_tasks_complete"] = tables["project_tasks_complete"].join(
@@ -29,5 +33,5 @@ def export_snapshots(course: Course, folder: str) -> None:
     )
     side_by_side(
         course.spark,
-        *(partial(write_snapshot, rows, folder, name) for name, rows in tables.items()),
+        *(partial(write_snapshot, rows, export, name) for name, rows in tables.items()),
     )

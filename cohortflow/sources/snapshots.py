@@ -1,8 +1,12 @@
-"""CSV snapshots of the roster's inputs, for evenings when the database cannot be reached."""
+"""CSV snapshots of the roster's inputs, for evenings when the database cannot be reached.
+
+Every export has a numbered folder of its own, so one that fails leaves the one before it usable.
+"""
 
 from __future__ import annotations
 
 import logging
+from collections import Counter
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.sources.course import Course
 from cohortflow.sources.csv_files import read_csv
 from cohortflow.sources.schemas import SCHEMAS
+from cohortflow.storage import matching_paths
 
 SNAPSHOT_TABLES = (
     "students",
@@ -35,7 +40,12 @@ def read_snapshot(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def snapshot_course(spark: SparkSession, folder: str) -> Course:
-    return Course(spark, lambda table: read_snapshot(spark, folder, table), has_views=True)
+    """The latest finished export under ``folder``, or else the files that lie directly in it."""
+    markers = matching_paths(spark, f"{folder}/export-*/*.csv/_SUCCESS")
+    tables_in = Counter(marker.rsplit("/", 2)[0] for marker in markers)
+    finished = [export for export, tables in tables_in.items() if tables == len(SNAPSHOT_TABLES)]
+    latest = max(finished, default=folder)
+    return Course(spark, lambda table: read_snapshot(spark, latest, table), has_views=True)
 
 
 def open_with_fallback(

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 # The working folder that this process made within each shared folder.
 _own_folders: dict[str, str] = {}
 
@@ -45,7 +49,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
+    started = time.monotonic()
     rows.write.parquet(path)
+    logger.info("computed %s in %.1f s", label, time.monotonic() - started)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,14 +11,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortflow.plans.roster.build import ROSTER_COLUMNS
 from cohortflow.plans.roster.progress import latest_attempts
+from cohortflow.session import side_by_side
 from cohortflow.settings import DEFAULTS, Settings
 from cohortflow.sinks.tables import StoredTable
 from cohortflow.sources.course import Source, open_course
-from cohortflow.storage import output_path
+from cohortflow.storage import output_path, scratch_path
 from cohortflow.streaming.attendance import new_line_counts
 from cohortflow.streaming.feeds import BatchHandler, consume, follow, replay
 from cohortflow.streaming.progress import announce, finished_milestones, furthest_task_changes
+from cohortflow.streaming.roster import FURTHEST_TASK, LATEST_QUIZ, live_roster
 from cohortflow.streaming.sessions import SESSION_KEY, SESSION_SCHEMA, extend_sessions, new_openings
 from cohortflow.streaming.support import (
     THREAD_KEY,
@@ -37,7 +40,7 @@ def stream_latest_quiz(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's latest quiz attempt current as attempts arrive."""
-    folder = output_path(spark, output_dir, "latest_quiz")
+    folder = output_path(spark, output_dir, LATEST_QUIZ)
     attempts = _arrivals(spark, source, "quiz_scores", folder, inbox)
     changes = latest_attempts(attempts)
     table = KeyedTable(spark, f"{folder}/table", changes.schema, ["user_id"])
@@ -54,13 +57,31 @@ def stream_furthest_task(
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each user's furthest task current as ticks arrive."""
-    folder = output_path(spark, output_dir, "furthest_task")
+    folder = output_path(spark, output_dir, FURTHEST_TASK)
     ticks = _arrivals(spark, source, "project_tasks_complete", folder, inbox)
     curriculum = open_course(spark, source).table("curriculum")
     changes = furthest_task_changes(ticks, curriculum, settings.project_order)
     table = KeyedTable(spark, f"{folder}/table", changes.schema, ["user_id"])
     _run(changes, folder, table.upsert, interval)
-    return table.read()
+    return table.read().drop("outer_tasks")
+
+
+def stream_roster(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    quiz_inbox: str | None = None,
+    tick_inbox: str | None = None,
+) -> DataFrame:
+    """Catch up on attempts and ticks, then build the roster from the two live tables."""
+    folder = output_dir or scratch_path(spark, "live")
+    side_by_side(
+        spark,
+        lambda: stream_latest_quiz(spark, source, folder, quiz_inbox),
+        lambda: stream_furthest_task(spark, source, settings, folder, tick_inbox),
+    )
+    return live_roster(open_course(spark, source), folder, settings).select(*ROSTER_COLUMNS)
 
 
 def stream_finished_milestones(

@@ -18,7 +18,8 @@ def furthest_task_changes(
 ) -> DataFrame:
     """Each ticking user's furthest task and number of distinct tasks so far.
 
-    The state holds the task's sort keys and not its rank, so it stays valid when tasks are added.
+    ``outer_tasks`` are the few ticks that say as much about a user's status as all of them do.
+    The state holds a task's sort keys and not its rank, so it stays valid when tasks are added.
     """
     keys = ", ".join(f"{name} IS NULL, {name}" for name in ("project_idx", *TASK_ORDER))
     places = curriculum.withColumn("project_idx", project_rank(project_order)).selectExpr(
@@ -27,7 +28,12 @@ def furthest_task_changes(
     return (
         ticks.join(materialize(places, "task-places"), "task_id")
         .groupBy("user_id")
-        .agg(F.max("place").alias("furthest"), F.collect_set("task_id").alias("done"))
+        .agg(
+            F.min("place").alias("earliest"),
+            F.max("place").alias("furthest"),
+            F.expr("max(IF(place.project IS NULL, NULL, place)) AS furthest_named"),
+            F.collect_set("task_id").alias("done"),
+        )
         .selectExpr(
             "user_id",
             "furthest.task_id",
@@ -35,6 +41,7 @@ def furthest_task_changes(
             "furthest.milestone_idx",
             "furthest.task_idx",
             "bigint(size(done)) AS tasks_done",
+            "array(earliest.task_id, furthest_named.task_id, furthest.task_id) AS outer_tasks",
         )
     )
 

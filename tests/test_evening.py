@@ -6,7 +6,9 @@ from cohortflow import Settings
 from cohortflow.plans.evening import jobs
 from cohortflow.plans.reports.jobs import progress_report_export
 from cohortflow.sinks.outbox import Outbox
+from cohortflow.sources.course import open_course
 from cohortflow.sources.schemas import MissingColumnError
+from cohortflow.streaming.jobs import stream_roster
 from tests.support import course_of, read_page, rows_of, students_on
 
 PROGRESS_HEADER = ["Name", "Last Name", "Project Name", "Milestone", "Task"]
@@ -40,6 +42,21 @@ def test_a_stopped_or_repeated_run_leaves_what_one_clean_run_does(spark, tmp_pat
         assert outputs(spark, restarted) == outputs(spark, clean)
 
 
+def test_an_evening_from_the_live_tables_needs_no_log(spark, awkward, tmp_path):
+    live, from_logs, from_live = tmp_path / "live", tmp_path / "from_logs", tmp_path / "from_live"
+    unusable = spark.range(0)
+    without_logs = open_course(spark, awkward).replacing(
+        quiz_scores=unusable, project_tasks_complete=unusable
+    )
+    with pytest.raises(FileNotFoundError, match="no stream"):
+        jobs.daily_session_run(spark, without_logs, live_dir=str(live))
+
+    stream_roster(spark, awkward, output_dir=str(live))
+    jobs.daily_session_run(spark, without_logs, output_dir=str(from_live), live_dir=str(live))
+    jobs.daily_session_run(spark, awkward, output_dir=str(from_logs))
+    assert outputs(spark, from_live) == outputs(spark, from_logs)
+
+
 def test_a_missing_column_stops_the_run_before_it_writes(spark, tmp_path):
     course = course_of(spark, **students_on({"a": 1}))
     course = course.replacing(agenda_rows=course.table("agenda_rows").drop("starts"))

@@ -124,6 +124,15 @@ def test_a_rollover_can_be_stopped_and_repeated(filled, tmp_path, monkeypatch):
     assert len(read_page(tmp_path / "live")) == 1
 
 
+def test_a_rollover_completes_a_half_written_archive_or_a_half_emptied_checklist(spark, filled):
+    live, archive = filled
+    archive.store(lines(spark, (MONDAY, 3, None)))
+    roll_over(live, archive, TUESDAY)
+    live.fill(lines(spark, (None, 3, None)))
+    roll_over(live, archive, TUESDAY)
+    assert (live.read().count(), archive.read().count()) == (0, 2)
+
+
 def test_a_rollover_never_files_a_newer_checklist_over_an_archived_one(spark, filled):
     live, archive = filled
     roll_over(live, archive, TUESDAY)

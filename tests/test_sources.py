@@ -22,8 +22,13 @@ from cohortflow.sources.database import Database, database_course, read_query, r
 from cohortflow.sources.recurring import as_agenda_rows, read_recurring_agendas
 from cohortflow.sources.schemas import SCHEMAS, MissingColumnError
 from cohortflow.sources.sheets import Workbook, read_event_tabs
-from cohortflow.sources.snapshots import SNAPSHOT_TABLES, open_with_fallback, read_snapshot
-from tests.support import frame, rows_of
+from cohortflow.sources.snapshots import (
+    SNAPSHOT_TABLES,
+    open_with_fallback,
+    read_snapshot,
+    snapshot_course,
+)
+from tests.support import course_of, frame, rows_of
 
 SPARK_ERRORS = (Py4JJavaError, PySparkException)
 
@@ -154,6 +159,15 @@ def test_database_snapshots_and_files_give_the_same_roster(spark, awkward, datab
         open_with_fallback(lacking, str(tmp_path), allow_fallback=True)
 
 
+def test_a_failed_export_leaves_the_snapshots_before_it_in_use(spark, tmp_path):
+    for user in (1, 2):
+        export_snapshots(course_of(spark, users=[(user,)]), str(tmp_path))
+    broken = frame(spark, "lessons", [(1,)]).withColumn("name", F.expr("raise_error('gone')"))
+    with pytest.raises(SPARK_ERRORS, match="gone"):
+        export_snapshots(course_of(spark, users=[(3,)]).replacing(lessons=broken), str(tmp_path))
+    assert rows_of(snapshot_course(spark, str(tmp_path)).table("users"), "user_id") == [(2,)]
+
+
 def test_tabs_are_chosen_by_name_or_position_and_stacked_by_heading(spark, tmp_path):
     shared = "source_row,Date,Starts,Ends,Name,Host,Description"
     (tmp_path / "2-Q&A.csv").write_text(f"Project,{shared}\nAny,2,,0930,,,,\n")
