@@ -8,6 +8,7 @@ from string import Formatter
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What pages and messages show for a missing value.
 PLACEHOLDER = "---"
 
 # The characters with the Unicode property White_Space.

@@ -27,7 +27,8 @@ ROSTER_COLUMNS = (
     "progress_status",
 )
 
-# closes_milestone is null when the current project has no task of that name.
+# The progress statuses, of which the first that applies is given. closes_milestone is null when
+# the current project has no task of that name.
 _PROGRESS_STATUS = """
     CASE
         WHEN start_date_iso = CAST(as_of AS timestamp_ntz) THEN 'Starts Today'

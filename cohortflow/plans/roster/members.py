@@ -18,7 +18,8 @@ PROFILE_COLUMNS = (
     "start_date_iso",
 )
 
-# Null-safe, so that a missing last name or cohort label is no reason to leave anybody out.
+# The values that mark an enrolled student, a placeholder account and no cohort. The comparisons
+# are null-safe, so a missing last name or cohort label is no reason to leave anybody out.
 IS_ENROLLED = "status <=> 'enrolled'"
 _IS_PLACEHOLDER = "last_name <=> 'Student'"
 _HAS_NO_COHORT = "start_date <=> 'None'"

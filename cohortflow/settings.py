@@ -48,6 +48,7 @@ class Wording:
     footer: str = "Stuck on something? Ask in the help channel, and lend a hand there if you can."
     footer_links: Mapping[str, str] = field(default_factory=dict)
     rooms_heading: str = "Tonight's rooms:"
+    # The lines before and after the agenda in the message to staff.
     staff_header: str = "Hey team, this is what users will be doing today:"
     staff_reminder: str = "Please, make sure to open the checklist before the meetup starts!"
 

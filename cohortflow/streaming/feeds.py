@@ -25,9 +25,13 @@ _starting = threading.Lock()
 def follow(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = _FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the Parquet files of ``table`` that land in a folder."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
+    """Stream the rows of ``table`` that land in a folder as files named ``*.parquet``."""
+    if not matching_paths(spark, inbox):
+        raise FileNotFoundError(f"there is no folder {inbox}")
+    # By default Spark would skip a file that is dated a week before the newest one.
+    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFileAge", "36500d")
+    # Given a pattern and not a folder, a query can later resume from another folder.
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{inbox}/*.parquet")
 
 
 def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFrame:

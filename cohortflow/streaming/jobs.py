@@ -1,8 +1,9 @@
 """Jobs that catch a live table up with its log and return the table.
 
 With an ``inbox``, a job reads the Parquet files that have landed there since its last run with the
-same ``output_dir``. Without one, it replays the source's table in several batches. With an
-``interval`` such as ``"1 minute"`` it keeps looking for files until its query is stopped.
+same ``output_dir``. Without one, it replays the source's table in several batches, which is how a
+new live table takes in the history. With an ``interval`` such as ``"1 minute"`` it keeps looking
+for files until its query is stopped.
 """
 
 from __future__ import annotations

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import SparkSession
 from cohortflow import build_session
 from cohortflow.storage import discard_scratch
 from tests.awkward import awkward_tables, write_course
+from tests.runs import TABLE_JOBS, Run, selected
 from tests.support import session_with
 
 # Thousands of tiny jobs end before the optimising compiler would pay off.
@@ -23,6 +25,8 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         },
@@ -39,6 +43,7 @@ def scattered(spark: SparkSession) -> SparkSession:
         spark,
         {
             "spark.sql.shuffle.partitions": "5",
+            "spark.sql.leafNodeDefaultParallelism": "8",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -59,3 +64,21 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_course(tmp_path_factory.mktemp("empty"), {name: [] for name in awkward_tables(0)})
+
+
+@pytest.fixture(scope="session")
+def courses(spark, scattered, sample, awkward, empty) -> dict[str, tuple[SparkSession, str]]:
+    """The three folders of tables, each with the session that runs the jobs over it."""
+    return {"sample": (spark, sample), "awkward": (scattered, awkward), "empty": (spark, empty)}
+
+
+@pytest.fixture(scope="session")
+def run_on(request: pytest.FixtureRequest, courses) -> Callable[[str], Run]:
+    """The library's jobs over one of the courses, run once for all tests."""
+
+    @cache
+    def run(tables: str) -> Run:
+        session, folder = courses[tables]
+        return Run(session, selected(request, TABLE_JOBS), folder)
+
+    return run

@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import csv
 import math
-from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.sources.course import Course
@@ -90,22 +87,6 @@ def session_with(spark: SparkSession, options: dict[str, str]) -> SparkSession:
     return session
 
 
-def run_jobs(spark: SparkSession, jobs: dict[str, Callable], folder: str) -> dict[str, Future]:
-    """Run jobs several at a time, since on small tables each leaves most cores idle."""
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            name: pool.submit(lambda job: job(spark, folder).toArrow(), job)
-            for name, job in jobs.items()
-        }
-
-
-def selected(request: pytest.FixtureRequest, jobs: dict[str, Callable]) -> dict[str, Callable]:
-    """The jobs that some test of this run has as its ``name``, so that ``-k`` saves time."""
-    calls = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
-    names = {call.params.get("name") for call in calls}
-    return {name: job for name, job in jobs.items() if name in names}
-
-
 def read_page(folder: Path) -> list[list[str]]:
     """The header and then the rows of a CSV page, in the order of its parts."""
     parts = []

@@ -2,22 +2,15 @@
 
 import pytest
 
-from cohortflow.cli import JOBS
 from cohortflow.definitions import sql_definitions
-from tests.support import assert_same_rows, run_jobs, run_sql, selected
+from tests.runs import TABLE_JOBS
+from tests.support import assert_same_rows, run_sql
 
 DEFINITIONS = sql_definitions()
-DEFINED_JOBS = {name: job for name, job in JOBS.items() if name in DEFINITIONS}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def outcome(request, spark, scattered):
-    folder = request.getfixturevalue(request.param)
-    session = scattered if request.param == "awkward" else spark
-    return folder, run_jobs(session, selected(request, DEFINED_JOBS), folder)
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition(outcome, name):
-    folder, results = outcome
-    assert_same_rows(results[name].result(), run_sql(DEFINITIONS[name], folder))
+@pytest.mark.parametrize("name", [name for name in TABLE_JOBS if name in DEFINITIONS])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_job_matches_its_definition(run_on, tables, name):
+    run = run_on(tables)
+    assert_same_rows(run.result(name), run_sql(DEFINITIONS[name], run.folder))

@@ -9,7 +9,7 @@ from cohortflow.models import jobs
 from cohortflow.plans.learning.quizzes import first_tries
 from cohortflow.sources.course import open_course
 from tests.brute_force import area_under_roc
-from tests.support import assert_same_rows, course_of, rows_of, run_jobs, run_sql, students_on
+from tests.support import assert_same_rows, course_of, rows_of, run_sql, students_on
 
 # For each model, its own column, and the definition of all its other columns.
 MODELS = {
@@ -21,49 +21,42 @@ MODELS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    models = {model: getattr(jobs, model) for model in MODELS}
-    return {
-        tables: run_jobs(spark, models, request.getfixturevalue(tables))
-        for tables in ("sample", "awkward", "empty")
-    }
-
-
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
-@pytest.mark.parametrize("model", MODELS)
-def test_every_case_gets_an_answer_in_range(request, results, model, tables):
-    answer, definition = MODELS[model]
-    found = results[tables][model].result()
-    expected = run_sql(sql_definitions()[definition], request.getfixturevalue(tables))
+@pytest.mark.parametrize("name", MODELS)
+def test_every_case_gets_an_answer_in_range(run_on, name, tables):
+    answer, definition = MODELS[name]
+    found = run_on(tables).result(name)
+    expected = run_sql(sql_definitions()[definition], run_on(tables).folder)
     assert_same_rows(found.drop_columns(answer), expected)
     highest = 4 if answer == "segment" else 1
     assert all(0 <= value <= highest for value in found[answer].to_pylist())
 
 
 @pytest.mark.parametrize(
-    "model, outcome, least",
+    "name, outcome, least",
     [
         ("attendance_forecast", "came", 0.70),
         ("withdrawal_risk", "withdrawn", 0.70),
         ("unanswered_request_risk", "unanswered", 0.68),
     ],
 )
-def test_classifiers_rank_held_out_cases_well(results, model, outcome, least):
-    cases = results["sample"][model].result().to_pandas()
-    assert area_under_roc(cases[outcome], cases[MODELS[model][0]]) >= least
+def test_classifiers_rank_held_out_cases_well(run_on, name, outcome, least):
+    cases = run_on("sample").result(name).to_pandas()
+    assert area_under_roc(cases[outcome], cases[MODELS[name][0]]) >= least
 
 
-def test_score_forecasts_beat_the_earlier_mean(spark, sample, results):
+@pytest.mark.parametrize("name", ["quiz_score_forecast"])
+def test_score_forecasts_beat_the_earlier_mean(spark, sample, run_on, name):
     tries = first_tries(open_course(spark, sample).table("quiz_scores"))
     mean = tries.where("to_date(submitted_at) < '2023-12-15'").agg(F.avg("share")).first()[0]
-    cases = results["sample"]["quiz_score_forecast"].result().to_pandas()
+    cases = run_on("sample").result(name).to_pandas()
     error = np.linalg.norm(cases.actual - cases.predicted)
     assert error <= 0.85 * np.linalg.norm(cases.actual - mean)
 
 
-def test_segments_are_tight_and_settled(results):
-    students = results["sample"]["learner_segments"].result().to_pandas()
+@pytest.mark.parametrize("name", ["learner_segments"])
+def test_segments_are_tight_and_settled(run_on, name):
+    students = run_on("sample").result(name).to_pandas()
     points = np.log1p(students[["tasks", "quizzes", "recent_days"]].to_numpy())
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(students.segment) == {0, 1, 2, 3, 4}
@@ -81,7 +74,7 @@ def test_too_few_kinds_of_student_make_fewer_segments(spark, ticks, segments):
 
 
 @pytest.mark.parametrize(
-    "model, outcome, changes",
+    "name, outcome, changes",
     [
         (
             "attendance_forecast",
@@ -108,13 +101,13 @@ def test_too_few_kinds_of_student_make_fewer_segments(spark, ticks, segments):
         ),
     ],
 )
-def test_what_happened_later_changes_no_forecast(spark, sample, results, model, outcome, changes):
+def test_what_happened_later_changes_no_forecast(spark, sample, run_on, name, outcome, changes):
     course = open_course(spark, sample)
     changed = {
         table: course.table(table).withColumn(column, F.expr(value))
         for table, column, value in changes
     }
-    before = results["sample"][model].result()
-    after = getattr(jobs, model)(spark, course.replacing(**changed)).toArrow()
+    before = run_on("sample").result(name)
+    after = getattr(jobs, name)(spark, course.replacing(**changed)).toArrow()
     assert sorted(after[outcome].to_pylist()) != sorted(before[outcome].to_pylist())
     assert_same_rows(after.drop_columns(outcome), before.drop_columns(outcome))

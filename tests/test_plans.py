@@ -1,62 +1,40 @@
 """The physical plans of the jobs, their intermediate writes included, are fit for large tables."""
 
-import inspect
 import re
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from cohortflow.cli import JOBS
-from tests.support import run_jobs, session_with
-
-TABLE_JOBS = {
-    name: job
-    for name, job in JOBS.items()
-    if inspect.signature(job).return_annotation == "DataFrame"
-}
+from tests.runs import TABLE_JOBS, Run
+from tests.support import session_with
 
 
 @pytest.fixture
-def plans_of(spark, sample, monkeypatch):
-    """Run jobs and return the plan of everything that they write or return."""
-    plans = []
-
-    def record(rows):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return rows
-
-    def record_and_write(writer, rows, start_writing=DataFrameWriter.__init__):
-        start_writing(writer, record(rows))
-
-    def run(names, **options):
-        session = session_with(spark, {"spark.sql.maxMetadataStringLength": "9999", **options})
-        recorded = {
-            name: lambda *arguments, job=TABLE_JOBS[name]: record(job(*arguments)).limit(0)
-            for name in names
-        }
-        for job in run_jobs(session, recorded, sample).values():
-            job.result()
-        return "\n".join(plans)
+def plans_of(spark, sample):
+    def plans(job, options=()):
+        session = session_with(spark, {"spark.sql.maxMetadataStringLength": "9999"} | dict(options))
+        run = Run(session, {job: TABLE_JOBS[job]}, sample)
+        assert run.result(job).num_rows
+        return run.plans
 
-    monkeypatch.setattr(DataFrameWriter, "__init__", record_and_write)
-    return run
+    return plans
 
 
-def test_no_job_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(plans_of):
-    plans = plans_of(TABLE_JOBS)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_no_job_pairs_all_rows_sorts_in_one_task_or_calls_python_per_row(run_on, tables):
+    plans = run_on(tables).plans
     assert "Window" in plans and "SinglePartition" in plans
     assert not re.findall(r"CartesianProduct|NestedLoopJoin|BatchEvalPython", plans)
     assert not re.findall(r"Sort .*\n.*Exchange SinglePartition", plans)
 
 
 def test_only_the_row_about_the_folding_project_is_broadcast_regardless_of_limits(plans_of):
-    plans = plans_of(["student_messages"], **{"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans = plans_of("student_messages", {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     (broadcast,) = re.findall(r"BroadcastExchange .*\n(.*)", plans)
     assert "project_size" in broadcast
 
 
 def test_an_evening_scans_each_log_once_and_only_the_columns_it_needs(plans_of):
-    plans = plans_of(["daily_session_run"])
+    plans = plans_of("daily_session_run")
 
     def columns_read(table):
         scans = re.findall(rf"FileScan .*/{table}\.parquet.*ReadSchema: struct<(.*)>", plans)
@@ -69,5 +47,5 @@ def test_an_evening_scans_each_log_once_and_only_the_columns_it_needs(plans_of):
 
 
 def test_the_digest_reads_texts_of_recent_requests_only(plans_of):
-    (scan,) = re.findall(r"FileScan .*text:string.*", plans_of(["support_digest"]))
+    (scan,) = re.findall(r"FileScan .*text:string.*", plans_of("support_digest"))
     assert "GreaterThanOrEqual(ts,2024-01-15T00:00)" in scan and "EqualTo(bot_id,B_SUPPORT)" in scan

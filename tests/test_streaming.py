@@ -1,5 +1,6 @@
 """Streams across late rows, repeats and restarts. The chat messages are made up for the tests."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -16,7 +17,15 @@ from cohortflow.sources.schemas import SCHEMAS, ddl
 from cohortflow.streaming import jobs
 from cohortflow.streaming.feeds import consume, replay
 from cohortflow.streaming.tables import KeyedTable, TotalsTable
-from tests.support import arrow_table, assert_same_rows, course_of, frame, rows_of, run_sql
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    course_of,
+    frame,
+    rows_of,
+    run_sql,
+    session_with,
+)
 
 LOGS = {
     "stream_latest_quiz": "quiz_scores",
@@ -33,6 +42,12 @@ def at(minutes):
     return datetime(2024, 1, 15) + timedelta(minutes=minutes)
 
 
+@pytest.fixture(scope="module")
+def spark(spark):
+    """Every shuffle partition has a state store of its own, which each restart has to load."""
+    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Put rows in a job's inbox and let the job catch up."""
@@ -79,6 +94,20 @@ def test_a_stream_that_has_seen_no_file_has_an_empty_table(deliver, empty, strea
     assert_same_rows(deliver(JOBS[stream]).toArrow(), run_sql(sql_definitions()[stream], empty))
 
 
+def test_a_mistyped_inbox_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="inbocks"):
+        jobs.stream_latest_quiz(spark, course_of(spark), inbox=f"{tmp_path}/inbocks")
+
+
+def test_a_table_filled_from_history_goes_on_with_its_inbox(spark, deliver, tmp_path):
+    history = course_of(spark, quiz_scores=[(1, 1), (2, 1)])
+    jobs.stream_latest_quiz(spark, history, str(tmp_path))
+    old_file = tmp_path / "inbox" / "written-long-ago.parquet"
+    pq.write_table(arrow_table(ddl(SCHEMAS["quiz_scores"]), [(2, 2)]), old_file)
+    os.utime(old_file, (86_400, 86_400))
+    assert rows_of(deliver(jobs.stream_latest_quiz), "user_id", "quiz_id") == [(1, 1), (2, 2)]
+
+
 def test_a_late_opening_joins_two_sessions(deliver):
     def sessions(*minutes):
         openings = [{"user_id": 1, "quiz_id": 1, "landed_at": at(minute)} for minute in minutes]
