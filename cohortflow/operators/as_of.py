@@ -8,13 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import time_slot
-from cohortflow.storage import materialize
-
-
-def find_busy_keys(rows: DataFrame, key: str, rows_per_task: int = 100_000) -> DataFrame:
-    """The keys that have more rows than one task should get."""
-    busy = rows.groupBy(key).count().where(F.col("count") > rows_per_task).select(key)
-    return materialize(busy, "busy-keys")
 
 
 def as_of_join(

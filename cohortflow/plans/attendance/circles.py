@@ -15,9 +15,12 @@ from cohortflow.plans.attendance.presence import identified_lines
 from cohortflow.storage import materialize
 
 
-def find_circles(checklists: DataFrame, crowd_size: int = 32) -> DataFrame:
-    """Each person's ``circle``, named after its least email, its size, and their ``partners``."""
-    history = SeatingHistory(checklists.where("is_here"), crowd_size)
+def find_circles(checklists: DataFrame, **thresholds: int) -> DataFrame:
+    """Each person's ``circle``, named after its least email, its size, and their ``partners``.
+
+    The ``thresholds`` are those of :class:`SeatingHistory`.
+    """
+    history = SeatingHistory(checklists.where("is_here"), **thresholds)
     links = materialize(
         history.acquaintances()
         .where("evenings_shared >= 2 AND evenings_in_crowds < 2")

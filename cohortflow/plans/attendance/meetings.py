@@ -3,7 +3,7 @@
 An ordinary room holds a handful of people, so listing its pairs costs a few rows per seat. A room
 above ``crowd_size``, such as a plenary or a mistyped number, is never paired up by itself. It is
 only consulted for pairs that are of interest anyway: those who also shared an ordinary room, and
-those who shared two crowded ones. The results are exact whatever ``crowd_size`` is.
+those who shared two crowded ones. The results are exact whatever the thresholds are.
 """
 
 from __future__ import annotations
@@ -11,21 +11,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.skew import find_busy_keys
 from cohortflow.plans.attendance.presence import identified_lines
 from cohortflow.storage import materialize
 
 PAIR = ["email_a", "email_b"]
 ROOM = ["session_date", "breakout_room"]
 
+_MEETING = ("a.email AS email_a", "b.email AS email_b", "session_date", "a.came AND b.came AS met")
+
 
 class SeatingHistory:
     """The seats of past evenings: one per person and room, with whether they ``came``.
 
+    Args:
+        crowd_size: The most people that an ordinary room has.
+        most_crowds: An email that is in more crowded rooms than this, such as a shared address,
+            has its meetings listed one by one. That bounds everybody else's crowded rooms.
+
     Attributes:
-        crowded_seats: The seats in crowded rooms, or ``None`` if no room is crowded.
+        crowded_seats: The seats whose meetings are not listed, or ``None`` if no room is crowded.
     """
 
-    def __init__(self, checklists: DataFrame, crowd_size: int = 32):
+    def __init__(self, checklists: DataFrame, crowd_size: int = 32, most_crowds: int = 500):
         seats = materialize(
             identified_lines(checklists)
             .where("breakout_room IS NOT NULL")
@@ -33,49 +41,36 @@ class SeatingHistory:
             .agg(F.expr("bool_or(is_here IS TRUE) AS came")),
             "seats",
         )
-        crowds = seats.groupBy(*ROOM).count().where(F.col("count") > crowd_size)
-        self._ordinary_seats, self.crowded_seats = seats, None
-        if not crowds.isEmpty():
-            crowds = materialize(crowds, "crowds")
-            self._ordinary_seats = seats.join(crowds, ROOM, "left_anti")
-            self.crowded_seats = materialize(seats.join(crowds, ROOM, "left_semi"), "crowded-seats")
+        crowds = find_busy_keys(seats, ROOM, crowd_size)
+        if crowds.isEmpty():
+            self._listed, self.crowded_seats = _meetings_within_rooms(seats), None
+            return
+        in_crowds = materialize(seats.join(crowds, ROOM, "left_semi"), "crowded-seats")
+        everywhere = find_busy_keys(in_crowds, ["email"], most_crowds)
+        self.crowded_seats = in_crowds.join(everywhere, "email", "left_anti")
+        self._listed = _meetings_within_rooms(seats.join(crowds, ROOM, "left_anti")).union(
+            _meetings_of(in_crowds.join(everywhere, "email", "left_semi"), in_crowds)
+        )
 
     def acquaintances(self) -> DataFrame:
-        """The totals of every pair that has shared an ordinary room."""
-        meetings = self._ordinary_meetings()
-        return self._totals(meetings, meetings)
+        """The totals of every pair that has a meeting outside ``crowded_seats``."""
+        return self._totals(self._listed)
 
     def repeated_pairs(self) -> DataFrame:
         """The totals of every pair that has shared a room on at least two evenings."""
-        meetings = self._ordinary_meetings()
-        candidates = meetings.select(*PAIR)
+        candidates = self._listed.select(*PAIR)
         if self.crowded_seats is not None:
             candidates = candidates.union(pairs_sharing_two_evenings(self.crowded_seats))
-        return self._totals(meetings, candidates).where("evenings_shared >= 2")
+        return self._totals(candidates).where("evenings_shared >= 2")
 
     def evenings_shared_by(self, pairs: DataFrame) -> DataFrame:
         """The totals of those among ``pairs`` who have ever shared a room."""
         pairs = pairs.select(*PAIR).distinct()
-        return self._totals(self._ordinary_meetings(), pairs).join(pairs, PAIR, "left_semi")
-
-    def _ordinary_meetings(self) -> DataFrame:
-        return (
-            self._ordinary_seats.groupBy(*ROOM)
-            .agg(F.expr("sort_array(collect_list(struct(email, came))) AS people"))
-            .selectExpr("session_date", "people", "posexplode(people) AS (earlier, b)")
-            .selectExpr("session_date", "b", "explode(slice(people, 1, earlier)) AS a")
-            .selectExpr(
-                "a.email AS email_a",
-                "b.email AS email_b",
-                "session_date",
-                "a.came AND b.came AS met",
-                "false AS in_crowd",
-            )
-        )
+        return self._totals(pairs).join(pairs, PAIR, "left_semi")
 
-    def _totals(self, ordinary_meetings: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _totals(self, candidates: DataFrame) -> DataFrame:
         """Count evenings per pair. Crowded rooms are looked up for the candidates only."""
-        meetings = ordinary_meetings
+        meetings = self._listed.withColumn("in_crowd", F.lit(False))
         if self.crowded_seats is not None:
             first = self.crowded_seats.selectExpr(*ROOM, "email AS email_a", "came AS a_came")
             second = self.crowded_seats.selectExpr(*ROOM, "email AS email_b", "came AS b_came")
@@ -117,3 +112,23 @@ def pairs_sharing_two_evenings(seats: DataFrame) -> DataFrame:
         .select(*PAIR)
         .distinct()
     )
+
+
+def _meetings_within_rooms(seats: DataFrame) -> DataFrame:
+    return (
+        seats.groupBy(*ROOM)
+        .agg(F.expr("sort_array(collect_list(struct(email, came))) AS people"))
+        .selectExpr("session_date", "people", "posexplode(people) AS (earlier, b)")
+        .selectExpr("session_date", "b", "explode(slice(people, 1, earlier)) AS a")
+        .selectExpr(*_MEETING)
+    )
+
+
+def _meetings_of(few: DataFrame, seats: DataFrame) -> DataFrame:
+    return (
+        few.selectExpr(*ROOM, "struct(email, came) AS one")
+        .join(seats.selectExpr(*ROOM, "struct(email, came) AS other"), ROOM)
+        .where("one.email <> other.email")
+        .selectExpr("session_date", "least(one, other) AS a", "greatest(one, other) AS b")
+        .selectExpr(*_MEETING)
+    )

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import midnight, seconds_between
-from cohortflow.operators.as_of import as_of_join, find_busy_keys
+from cohortflow.operators.as_of import as_of_join
 from cohortflow.operators.ordering import rank_within, ranked_quantile
+from cohortflow.operators.skew import find_busy_keys
 from cohortflow.storage import materialize
 
 _SECONDS_PER_DAY = 86_400
+_ROWS_PER_USER_IN_ONE_TASK = 100_000
 
 
 def first_completions(ticks: DataFrame) -> DataFrame:
@@ -125,7 +127,7 @@ def lessons_at_completion(ticks: DataFrame, attempts: DataFrame, lessons: DataFr
     completions = first_completions(ticks.where("timestamp_completed IS NOT NULL")).drop("ticks")
     hand_ins = attempts.select("user_id", "submitted_at", "quiz_id")
     both_logs = ticks.select("user_id").union(attempts.select("user_id"))
-    busy_users = find_busy_keys(both_logs, "user_id")
+    busy_users = find_busy_keys(both_logs, ["user_id"], _ROWS_PER_USER_IN_ONE_TASK)
     first_lessons = lessons.groupBy("quiz_id").agg(F.min("idx").alias("lesson_idx"))
     return (
         as_of_join(completions, hand_ins, "user_id", "completed_at", "submitted_at", busy_users)

@@ -39,11 +39,19 @@ def test_study_circles(request, spark, tables):
     assert rows_of(study_circles(spark, folder)) == circles_of(folder)
 
 
-@pytest.mark.parametrize("crowd_size", [0, 4, 1000])
-def test_results_do_not_depend_on_which_rooms_count_as_crowded(scattered, awkward, crowd_size):
+@pytest.mark.parametrize(
+    "thresholds",
+    [
+        {"crowd_size": 0},
+        {"crowd_size": 4},
+        {"crowd_size": 4, "most_crowds": 5},
+        {"crowd_size": 1000},
+    ],
+)
+def test_results_do_not_depend_on_which_rooms_count_as_crowded(scattered, awkward, thresholds):
     checklists = open_course(scattered, awkward).table("filled_checklists")
-    assert rows_of(find_circles(checklists, crowd_size)) == circles_of(awkward)
-    pairs = SeatingHistory(checklists, crowd_size).repeated_pairs().drop("evenings_in_crowds")
+    assert rows_of(find_circles(checklists, **thresholds)) == circles_of(awkward)
+    pairs = SeatingHistory(checklists, **thresholds).repeated_pairs().drop("evenings_in_crowds")
     assert_same_rows(pairs.toArrow(), run_sql(sql_definitions()["repeat_roommates"], awkward))
 
 
@@ -58,6 +66,17 @@ def test_a_plenary_on_two_evenings_is_not_paired_up(spark):
     assert rows_of(find_circles(lines).drop("email").distinct()) == [("0@x", 100_000, 99_999)]
 
 
+def test_an_email_in_every_crowded_room_does_not_have_its_rooms_paired_up(spark):
+    lines = spark.range(20_000).selectExpr(
+        "explode(array('shared@x', concat(id DIV 2, '@x'))) AS email",
+        "date_add(DATE '2024-01-01', int(id % 2)) AS session_date",
+        "id AS breakout_room",
+        "true AS is_here",
+    )
+    pairs = SeatingHistory(lines, crowd_size=1).repeated_pairs()
+    assert rows_of(pairs.groupBy("email_b", "evenings_shared").count()) == [("shared@x", 2, 10_000)]
+
+
 @pytest.mark.parametrize("tables, iterations", [("sample", 20), ("awkward", 4), ("empty", 2)])
 def test_helper_rank(request, spark, tables, iterations):
     folder = request.getfixturevalue(tables)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.operators.as_of import as_of_join, find_busy_keys
+from cohortflow.operators.as_of import as_of_join
 from cohortflow.operators.components import connected_components
 from cohortflow.operators.ordering import (
     cut_into_chunks,
@@ -17,6 +17,7 @@ from cohortflow.operators.ordering import (
     ranked_quantile,
 )
 from cohortflow.operators.pagerank import weighted_pagerank
+from cohortflow.operators.skew import find_busy_keys
 from cohortflow.operators.upsert import conditional_upsert
 from tests.brute_force import components_of, pagerank_of
 from tests.support import frame, rows_of
@@ -95,7 +96,7 @@ def test_as_of_join_is_the_same_whichever_keys_are_busy(scattered, rows_per_task
         known = [(t, v) for k, t, v in answers if key and asked and t and k == key and t <= asked]
         return max(known, default=(None, None))
 
-    busy = find_busy_keys(left.select("key").union(right.select("key")), "key", rows_per_task)
+    busy = find_busy_keys(left.select("key").union(right.select("key")), ["key"], rows_per_task)
     joined = as_of_join(left, right, "key", "asked", "told", busy)
     assert rows_of(joined) == [(n, key, asked, *latest(key, asked)) for n, key, asked in asks]
 
