@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.storage import materialize
@@ -69,14 +69,12 @@ def progress_per_enrolment(
 ) -> DataFrame:
     """For each enrolment in an existing project: its tasks done, verified and skipped."""
     done = (
-        ticks.groupBy("user_id", "task_id")
-        .agg(F.bool_or("verified").alias("verified"))
-        .join(steps, "task_id")
+        _steps_done(ticks, steps)
         .groupBy(*_ENROLMENT)
         .agg(
-            F.count("*").alias("tasks_done"),
-            F.count_if("verified").alias("tasks_verified"),
-            F.expr("max(step_no) - count(*) AS tasks_skipped"),
+            F.sum(F.bit_count("done")).alias("tasks_done"),
+            F.sum(F.bit_count("verified")).alias("tasks_verified"),
+            F.expr("max(last_step) - sum(bit_count(done)) AS tasks_skipped"),
         )
     )
     sizes = steps.where("step_no = 1").select("project_id", "tasks_total")
@@ -95,19 +93,21 @@ def progress_per_enrolment(
 
 
 def funnel(ticks: DataFrame, steps: DataFrame) -> DataFrame:
-    """For each task: the users who ``completed`` it, ``stopped_here`` and ``reached`` it.
-
-    A user's set of steps is no larger than the project, however often they tick.
-    """
+    """For each task: the users who ``completed`` it, ``stopped_here`` and ``reached`` it."""
+    users_per_pattern = (
+        _steps_done(ticks, steps)
+        .withColumn("last_step", F.max("last_step").over(Window.partitionBy(*_ENROLMENT)))
+        .groupBy("project_id", "word", "done", "last_step")
+        .agg(F.count("*").alias("users"))
+    )
     counts = (
-        ticks.join(steps, "task_id")
-        .groupBy(*_ENROLMENT)
-        .agg(F.collect_set("step_no").alias("done"), F.max("step_no").alias("last_step"))
-        .selectExpr("project_id", "explode(done) AS step_no", "last_step")
+        users_per_pattern.withColumn("bit", F.expr("explode(sequence(0, 63))"))
+        .where("bit_get(done, bit) = 1")
+        .withColumn("step_no", F.expr("word * 64 + bit"))
         .groupBy("project_id", "step_no")
         .agg(
-            F.count("*").alias("completed"),
-            F.expr("count_if(step_no = last_step) AS stopped_here"),
+            F.sum("users").alias("completed"),
+            F.expr("sum(IF(step_no = last_step, users, 0)) AS stopped_here"),
         )
     )
     return (
@@ -122,3 +122,20 @@ def funnel(ticks: DataFrame, steps: DataFrame) -> DataFrame:
             "sum(stopped_here) OVER (PARTITION BY project_id ORDER BY step_no DESC) AS reached",
         )
     )
+
+
+def _steps_done(ticks: DataFrame, steps: DataFrame) -> DataFrame:
+    """The steps that each user has ``done`` and had ``verified``, as bits, 64 steps to a ``word``.
+
+    Setting a bit twice changes nothing, so repeats vanish without a shuffle of one row per task.
+    """
+    return (
+        ticks.join(steps, "task_id")
+        .selectExpr("*", "step_no DIV 64 AS word", "shiftleft(1L, step_no % 64) AS bit")
+        .groupBy(*_ENROLMENT, "word")
+        .agg(
+            F.bit_or("bit").alias("done"),
+            F.expr("bit_or(IF(verified, bit, 0)) AS verified"),
+            F.max("step_no").alias("last_step"),
+        )
+    )

@@ -11,13 +11,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cohortflow.session import is_local
 from cohortflow.sources.schemas import SCHEMAS, ddl
 from cohortflow.storage import matching_paths
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 _FILES_PER_BATCH = 1000
-_STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = threading.Lock()
 
@@ -55,7 +55,7 @@ def consume(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _off_heap_state(changes.sparkSession):
+    with _state_defaults(changes.sparkSession):
         return writer.start(checkpointLocation=checkpoint)
 
 
@@ -75,14 +75,21 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def _off_heap_state(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts in this block RocksDB, unless the session names a state store."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state options that the session leaves unset, for a query started in this block.
+
+    RocksDB lets state outgrow the heap. Every shuffle partition gets a store of its own, so on a
+    single machine one per core is enough.
+    """
+    defaults = {"spark.sql.streaming.stateStore.providerClass": _ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        is_unset = spark.conf.get(_STATE_STORE_OPTION, None) is None
-        if is_unset:
-            spark.conf.set(_STATE_STORE_OPTION, _ROCKSDB)
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
-            if is_unset:
-                spark.conf.unset(_STATE_STORE_OPTION)
+            for name in unset:
+                spark.conf.unset(name)

@@ -1,10 +1,13 @@
 """Every job that has an SQL definition gives the rows that DuckDB computes from it."""
 
+import random
+
 import pytest
 
 from cohortflow.definitions import sql_definitions
+from tests.awkward import write_course
 from tests.runs import TABLE_JOBS
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, students_on
 
 DEFINITIONS = sql_definitions()
 
@@ -14,3 +17,23 @@ DEFINITIONS = sql_definitions()
 def test_job_matches_its_definition(run_on, tables, name):
     run = run_on(tables)
     assert_same_rows(run.result(name), run_sql(DEFINITIONS[name], run.folder))
+
+
+@pytest.mark.parametrize("job", ["enrolment_progress", "task_funnel"])
+def test_a_project_may_have_more_steps_than_a_word_has_bits(spark, tmp_path, job):
+    chance = random.Random(4)
+    ticked = [range(150), [62], [63], [0, 126, 127], chance.choices(range(150), k=90)]
+    folder = write_course(
+        tmp_path,
+        {
+            **students_on({"long": len(ticked)}),
+            "project_milestones": [(1, 0)],
+            "project_tasks": [(task, 1) for task in range(150)],
+            "project_tasks_complete": [
+                (user, task, None, chance.choice([True, False, None]))
+                for user, tasks in enumerate(ticked, start=1)
+                for task in tasks
+            ],
+        },
+    )
+    assert_same_rows(TABLE_JOBS[job](spark, folder).toArrow(), run_sql(DEFINITIONS[job], folder))
