@@ -11,6 +11,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cohortflow import cli
 from cohortflow.plans.roster.jobs import student_roster
 from cohortflow.sinks.database import append_to_table, replace_table
 from cohortflow.sinks.pages import csv_writer
@@ -47,7 +48,8 @@ def load(rows, database, table):
         f'CAST("{name}" AS VARCHAR(999)) AS "{name}"' if data_type == "string" else f'"{name}"'
         for name, data_type in rows.dtypes
     )
-    connection = rows.sparkSession._jvm.java.sql.DriverManager.getConnection(database.url)
+    url = ";".join([database.url, *map("=".join, database.properties.items())])
+    connection = rows.sparkSession._jvm.java.sql.DriverManager.getConnection(url)
     with closing(connection):
         connection.createStatement().execute(
             f"CREATE VIEW {table} AS SELECT {columns} FROM stored_{table}"
@@ -126,6 +128,16 @@ def test_database_tables_are_created_appended_to_and_replaced(spark, database):
     assert rows_of(read_table(spark, database, "t")) == [(date(2024, 1, 1),)]
 
 
+def test_the_command_line_signs_in_from_the_environment(spark, database, monkeypatch, capsys):
+    # The sign-in is made up for the test. Here each user has tables of their own.
+    sign_in = {"user": "tutor", "password": "sesame"}
+    load(frame(spark, "users", [(4711,)]), Database(database.url, sign_in), "users")
+    for key, value in sign_in.items():
+        monkeypatch.setenv(f"COHORTFLOW_DB_{key.upper()}", value)
+    cli.run(spark, cli.parse_arguments(["recipient_status", "--jdbc-url", database.url]))
+    assert "4711" in capsys.readouterr().out
+
+
 def test_a_database_does_not_show_its_secrets():
     # The password is made up for the test.
     assert "sesame" not in repr(Database("jdbc:x://host?password=sesame", {"password": "sesame"}))
