@@ -93,8 +93,11 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFr
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between leaders. The spokes of a hub at ``b`` merge before the hub is joined."""
     return (
         edges.join(leaders.toDF("a", "a_leader"), "a")
+        .select("a_leader", "b")
+        .distinct()
         .join(leaders.toDF("b", "b_leader"), "b")
         .where("a_leader <> b_leader")
         .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
