@@ -1,6 +1,13 @@
 """Spark jobs that run the evenings of a cohort-based online course."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from cohortflow.session import build_session
 from cohortflow.settings import Settings, Wording
 
 __all__ = ["Settings", "Wording", "build_session"]
+
+# Tasks carry the functions that they call, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

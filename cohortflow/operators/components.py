@@ -41,6 +41,18 @@ def connected_components(edges: DataFrame, edges_per_merge: int = 500_000) -> Da
     return labels.join(materialize(components, "components"), "leader").drop("leader")
 
 
+def lowest_connected(vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for vertices numbered from 0, the lowest one that each is connected to."""
+    leader = np.arange(vertices)
+    while len(a):
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(onward := leader[leader], leader):
+            leader = onward
+        apart = leader[a] != leader[b]
+        a, b = leader[a[apart]], leader[b[apart]]
+    return leader
+
+
 def _choose_leaders(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFrame:
     """Pair each vertex with the lowest-priority vertex that it is seen to be connected to.
 
@@ -59,14 +71,7 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFr
         # Vertices are renumbered by priority, so the lowest number of a set is its leader.
         by_priority = np.argsort(priority, kind="stable")
         a, b = np.split(np.argsort(by_priority)[codes], 2)
-        leader = np.arange(len(priority))
-        while len(a):
-            np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-            while not np.array_equal(onward := leader[leader], leader):
-                leader = onward
-            apart = leader[a] != leader[b]
-            a, b = leader[a[apart]], leader[b[apart]]
-
+        leader = lowest_connected(len(priority), a, b)
         vertices = encoded.dictionary.take(by_priority)
         return pa.table({"vertex": vertices, "leader": vertices.take(leader)}).to_batches()
 

@@ -1,4 +1,4 @@
-"""Find the keys that need a path of their own."""
+"""Find the keys that hold too many rows for one task, and spread them over several."""
 
 from __future__ import annotations
 
@@ -7,10 +7,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.session import shuffle_partitions
 from cohortflow.storage import materialize
 
+# Only so many keys are salted. Any further key holds less than one in so many of the rows.
+_MOST_SALTED_KEYS = 10_000
+
 
 def find_busy_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> DataFrame:
     """The keys that have more than ``most_rows`` rows, stored so that joins know their size."""
     busy = rows.groupBy(*keys).count().where(F.col("count") > most_rows).select(*keys)
     return materialize(busy, "busy-keys")
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    most_rows: int = 500_000,
+) -> DataFrame:
+    """``rows.join(lookup, keys, how)`` for a lookup with few rows per key, whatever ``rows`` has.
+
+    A first pass reads and counts the keys alone. The rows of a key with more than ``most_rows``,
+    a null key included, then go to several tasks, each with a copy of that key's lookup rows.
+    The salt is the input partition, so it parts identical rows and is the same on a retry.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the lookup's rows")
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    counts = rows.groupBy(F.expr(key)).count().where(F.col("count") > most_rows)
+    busy = dict(counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS).collect())
+    if not busy:
+        return rows.join(lookup, list(keys), how)
+
+    parts = min(-(-max(busy.values()) // most_rows), shuffle_partitions(rows.sparkSession))
+    salts = f"IF({key} IN ({', '.join(f'{value}L' for value in busy)}), {parts}, 1)"
+    dealt = rows.withColumn("_salt", F.expr(f"spark_partition_id() % {salts}"))
+    copies = lookup.withColumn("_salt", F.expr(f"explode(sequence(0, {salts} - 1))"))
+    return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")

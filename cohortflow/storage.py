@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.session import is_local
+from cohortflow.session import is_local, temporary_options
 
 logger = logging.getLogger(__name__)
 
@@ -19,14 +19,12 @@ _own_folders: dict[str, str] = {}
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -57,6 +55,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_pass(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`materialize`, but Spark frees the shuffle files as soon as the table is written.
+
+    A job of several heavy passes then needs local disk for only one of them at a time.
+    """
+    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+    with temporary_options(rows.sparkSession, cleanup):
+        return materialize(rows, label)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove the working folders that this process made. Frames built on them stop working."""
     while _own_folders:
