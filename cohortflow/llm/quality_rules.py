@@ -16,7 +16,7 @@ from cohortflow.llm.corpus import WORD, let, literal
 from cohortflow.storage import materialize
 
 # Letters that are not capitals, and white space: the bulk of any prose, and the first class.
-_PLAIN = r"[a-z\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]+"
+_PLAIN = r"[a-z ]++|[\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]"
 
 # The further classes: capitals, digits and the punctuation of sentences. The rest are symbols.
 _CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿。，、]+""")
@@ -27,7 +27,9 @@ _MARKUP = r"[#*$%&|<>]"
 
 # A language needs this share of the documents for a reference, which bounds their number.
 _LEAST_LANGUAGE_SHARE = 0.0001
-_LONGEST_COMMON_WORD = 20
+
+# Only short words of small letters can be common words, however often junk repeats others.
+_COMMON_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]{1,20}\z"
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,10 @@ class QualityRules:
 
     least_words: int = 50
     most_repeated_percent: int = 50
-    class_distance: float = 0.16
-    word_distance: float = 0.28
-    class_slack: float = 30.0
-    word_slack: float = 5.0
+    class_distance: float = 0.14
+    word_distance: float = 0.27
+    class_slack: float = 8.0
+    word_slack: float = 3.0
     common_words: int = 16
     least_documents: int = 10
 
@@ -85,7 +87,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     )
     commonest_first = Window.partitionBy("language").orderBy(F.desc("count"), "word")
     common = (
-        counts.where(F.col("word").rlike(rf"\A[\p{{Ll}}\p{{Lo}}\p{{M}}]{{1,{_LONGEST_COMMON_WORD}}}\z"))
+        counts.where(F.col("word").rlike(_COMMON_WORD))
         .withColumn("place", F.row_number().over(commonest_first))
         .where(F.col("place") <= rules.common_words)
         .groupBy("language")
@@ -124,25 +126,27 @@ def apply_quality_rules(
     rows = docs.drop("quality").selectExpr(
         "struct(*) AS doc", "xxhash64(lang) AS language", "coalesce(text, '') AS text"
     )
-    triples = "transform(slice(words, 3, size(words)), (w, n) -> concat_ws(' ', words[n], words[n + 1], w))"
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
-    measured = (
+    counted = (
         rows.join(F.broadcast(references), "language", "left")
         .selectExpr("*", f"{_words()} AS words", f"{lines} AS lines")
-        .selectExpr("*", f"{triples} AS triple")
-        .selectExpr("*", "sort_array(arrays_zip(triple, sequence(0, size(triple)))) AS triples")
         .selectExpr(
-            "doc",
+            "* EXCEPT (text, words, lines)",
             "length(text) AS size",
             "bigint(size(words)) AS n_words",
             "bigint(length(concat_ws('', words))) AS word_chars",
             f"bigint(regexp_count(text, {literal(_MARKUP)})) AS n_symbols",
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"{_repeated_words()} AS n_repeat_words",
-            f"IF(size(words) > 0, {_distance(_class_counts(), 'class_shares')}, NULL) class_distance",
-            f"IF(size(words) > 0, {_distance(_word_counts(), 'word_shares')}, NULL) word_distance",
+            f"IF(size(words) > 0, {_class_counts()}, NULL) AS class_counts",
+            f"{_word_counts()} AS word_counts",
         )
     )
+    measured = counted.selectExpr(
+        "*",
+        f"{_distance('class_counts', 'class_shares')} AS class_distance",
+        f"{_distance('word_counts', 'word_shares')} AS word_distance",
+    )
 
     failed = (
         f"n_words < {rules.least_words}"
@@ -188,28 +192,45 @@ def _class_counts() -> str:
 def _word_counts() -> str:
     """SQL for how often ``words`` has each of the ``common_words``, and then any other word."""
     known = let(
-        "transform(common_words, word -> size(found) - size(array_remove(found, word)))",
-        found="filter(words, word -> array_contains(common_words, word))",
+        "transform(common_words, (word, n) -> size(found) - size(array_remove(found, n + 1)))",
+        listed="array_join(common_words, ',')",
+        found="array_remove(transform(words, word -> find_in_set(word, listed)), 0)",
     )
     return _with_rest(known, "size(words)")
 
 
 def _repeated_words() -> str:
-    """SQL for the number of words covered by the sorted ``triples`` that equal a neighbour."""
-    repeated = """filter(triples, (t, n) ->
-        t.triple = get(triples, n - 1).triple OR t.triple = get(triples, n + 1).triple)"""
+    """SQL for how many ``words`` lie in a run of three that occurs twice or more.
+
+    Sorting brings equal runs together. They are first sorted as plain numbers, a hash above the
+    position, and only those that share their hash with a neighbour are sorted again by their text.
+    """
+    triple = "words[start], words[start + 1], words[start + 2]"
+
+    def with_equal_neighbour(items: str, part: str) -> str:
+        own, before, after = (part.format(f"get({items}, n + {step})") for step in (0, -1, 1))
+        return f"filter({items}, (item, n) -> {own} = {before} OR {own} = {after})"
+
     covered = "transform(starts, (start, n) -> least(3, get(starts, n + 1) - start))"
-    total = f"aggregate({covered}, 0L, (so_far, n) -> so_far + n)"
-    return let(total, starts=f"sort_array({repeated}.`1`)")
+    return let(
+        f"aggregate({covered}, 0L, (so_far, n) -> so_far + n)",
+        hashed=f"""sort_array(transform(slice(words, 3, size(words)),
+            (word, start) -> shiftleft(bigint(hash({triple})), 32) | start))""",
+        suspects=f"""transform({with_equal_neighbour("hashed", "shiftright({}, 32)")},
+            item -> int(item & {2**32 - 1}))""",
+        spelled=f"""sort_array(transform(suspects,
+            start -> named_struct('text', concat_ws(' ', {triple}), 'start', start)))""",
+        starts=f"sort_array({with_equal_neighbour('spelled', '{}.text')}.start)",
+    )
 
 
 def _distance(counts: str, reference: str) -> str:
     """SQL for the Jensen-Shannon distance, in bits, between two histograms of any totals."""
 
-    def shares(values: str) -> str:
-        total = "aggregate(bins, 0D, (so_far, n) -> so_far + n)"
-        return let("transform(bins, n -> try_divide(n, total))", bins=values, total=total)
+    def shares(bins: str) -> str:
+        total = f"aggregate({bins}, 0D, (so_far, n) -> so_far + n)"
+        return let(f"transform({bins}, n -> try_divide(n, total))", total=total)
 
-    term = "IF({0} > 0, {0} * log2(2 * {0} / (p + q)), {0})"
-    terms = f"zip_with({shares(counts)}, {shares(reference)}, (p, q) -> {term.format('p')} + {term.format('q')})"
+    term = " + ".join(f"IF({x} > 0, {x} * log2(2 * {x} / (p + q)), {x})" for x in "pq")
+    terms = f"zip_with({shares(counts)}, {shares(reference)}, (p, q) -> {term})"
     return f"sqrt(abs(aggregate({terms}, 0D, (so_far, term) -> so_far + term)) / 2)"
