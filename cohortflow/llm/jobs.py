@@ -151,7 +151,8 @@ def chat_digests(turns: DataFrame, turns_per_part: int = 10_000) -> DataFrame:
             hashed = {f"{name}_sha256": digest.hexdigest() for name, digest in digests.items()}
             yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **sums, **hashed}], schema)
 
-    in_order = parts.where("parts > 1").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    long = parts.where("parts > 1").repartition("conv_id")
+    in_order = long.sortWithinPartitions("conv_id", "part")
     return whole.union(in_order.mapInArrow(digest_part_by_part, whole.schema.toNullable()))
 
 

@@ -19,7 +19,8 @@ def fit_logistic(
 
     def loss(weights: np.ndarray) -> float:
         margins = features @ weights
-        return counts @ (np.logaddexp(0, margins) - targets * margins) + penalty * weights @ weights / 2
+        misfit = counts @ (np.logaddexp(0, margins) - targets * margins)
+        return misfit + penalty * weights @ weights / 2
 
     weights = np.zeros(features.shape[1])
     for _ in range(100):

@@ -84,7 +84,8 @@ def estimate_reliabilities(
         chances = np.where(np.isnan(known), chances, known)
 
         right = (counts * chances) @ (votes > 0) + (counts * (1 - chances)) @ (votes < 0)
-        estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (counts @ (votes != 0) + _PRIOR_VOTES)
+        cast = counts @ (votes != 0)
+        estimate = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES)
         reliability, before = np.clip(estimate, 0.55, 0.999), reliability
         if np.abs(reliability - before).max() < 1e-7:
             break
@@ -151,9 +152,10 @@ def _spans(model: SpanModel) -> str:
     margin = f"aggregate(span.features, 0D, (so_far, feature) -> so_far + coalesce({weight}, 0D))"
     names = ", ".join(literal(kind.name) for kind in KINDS)
     certain = ", ".join(str(number) for number, kind in enumerate(KINDS) if kind.certain)
+    chance = f"IF(span.kind IN ({certain}), double(span.votes[0] > 0), 1 / (1 + exp(-{margin})))"
     scored = f"""transform(sort_array({_candidates()}), span -> named_struct(
         'kind', array({names})[span.kind], 'start', span.start, 'end', span.end,
-        'probability', IF(span.kind IN ({certain}), double(span.votes[0] > 0), 1 / (1 + exp(-{margin})))))"""
+        'probability', {chance}))"""
     return f"filter({scored}, span -> span.probability > 0.5)"
 
 

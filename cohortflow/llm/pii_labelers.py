@@ -39,6 +39,11 @@ _OPENERS = "And Ask But By Call Contact Email For From Meet Please Thanks The To
 
 _STREET_TYPES = "Ave Avenue Blvd Boulevard Court Drive Lane Place Rd Road Square Street Terrace Way"
 
+# How the major card networks' numbers, European account numbers and well-known API keys begin.
+_CARD_PREFIXES = "34 37 4 51 52 53 54 55 60 65"
+_ACCOUNT_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR HU IE IT LU NL NO PL PT RO SE"
+_KEY_PREFIXES = "AIza AKIA ASIA gho_ ghp_ ghs_ glpat- sk- sk_ xoxb- xoxp-"
+
 # Words before a number or code that say it belongs to a thing, not to a person.
 _IMPERSONAL_CUES = """
     build checksum commit digest doi hash invoice isbn md5 model order release revision section
@@ -54,6 +59,10 @@ def _matches(pattern: str, column: str = "value") -> str:
     return f"{column} RLIKE {literal(pattern)}"
 
 
+def _starts_with(prefixes: str) -> str:
+    return _matches(rf"\A{_any_of(prefixes)}")
+
+
 def _after(cues: str, words_between: int = 2) -> str:
     """Whether one of the cues stands ``before`` the candidate, at most so many words earlier."""
     gap = rf"[^\p{{L}}\p{{N}}]*+(?:[\p{{L}}]++[^\p{{L}}\p{{N}}]++){{0,{words_between}}}"
@@ -136,7 +145,7 @@ KINDS = (
         regex=_unless(
             _digits(f"IF(length(digits) < 12 OR length(digits) > 19, false, {_LUHN_SUM} % 10 = 0)")
         ),
-        gazetteer=(_digits(_matches(r"\A(?:3[47]|4[0-9]|5[1-5]|6[05])[0-9]{13}", "digits")), "false"),
+        gazetteer=(f"length(value) > 14 AND {_starts_with(_CARD_PREFIXES)}", "false"),
         context=_cued_by("amex card carte karte mastercard tarjeta visa"),
         certain=True,
     ),
@@ -167,7 +176,7 @@ KINDS = (
         "bank_account",
         r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
         regex=_unless(f"{_IBAN_REMAINDER} = 1"),
-        gazetteer=("false", f"NOT {_matches('^(?:AT|BE|CH|DE|DK|ES|FI|FR|GB|IE|IT|NL|NO|PL|PT|SE)')}"),
+        gazetteer=("false", f"NOT {_starts_with(_ACCOUNT_COUNTRIES)}"),
         context=_cued_by("account bank compte cuenta iban konto"),
     ),
     Kind(
@@ -186,7 +195,7 @@ KINDS = (
         "secret",
         r"(?<![\w@-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+(?![\w.%+-]{0,64}@)",
         regex=("false", _matches(r"(.)\1{5}|(?:[a-z]{3}[_-][a-z]{3}.{0,20}){2}")),
-        gazetteer=(_matches(r"\A(?:AIza|AKIA|ASIA|gh[opsu]_|glpat-|[sr]k[_-]|xox[abps]-)"), "false"),
+        gazetteer=(_starts_with(_KEY_PREFIXES), "false"),
         context=_cued_by("apikey auth bearer credential key passwd password secret token"),
     ),
     Kind(

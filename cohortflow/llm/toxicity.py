@@ -79,13 +79,12 @@ class ToxicityModel(NamedTuple):
 
 
 class _Segments(NamedTuple):
-    """Maximal segments in the order of their ``text``, which has ``words`` words in all."""
+    """Maximal segments in the order of their ``text``."""
 
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
     score: np.ndarray
-    words: np.ndarray
 
 
 def fit_toxicity_model(
@@ -107,11 +106,14 @@ def fit_toxicity_model(
 
     folds = np.arange(_FOLDS)
     rehearsals = [lexicon(folds[folds != fold]) for fold in folds]
-    truth, segments = _rehearse(examples, rehearsals, training.word_cost)
-    log_rate, decay = _fit_extremes(segments.score[truth.label[segments.text] == 0], truth.clean)
-    surprise = _surprise(segments, log_rate, decay)
-    evidence = _evidence(segments.text, surprise, len(truth.label), training.significance)
-    curve = _fit_curve(evidence, truth.label)
+    rehearsed = _rehearse(examples, rehearsals, training.word_cost)
+    label, words = rehearsed["label"].to_numpy(), rehearsed["words"].to_numpy()
+    per_example = rehearsed["scores"].combine_chunks()
+    text, scores = per_example.value_parent_indices().to_numpy(), per_example.flatten().to_numpy()
+
+    log_rate, decay = _fit_extremes(scores[label[text] == 0], words[label == 0].sum())
+    surprise = _surprise(scores, words[text], log_rate, decay)
+    curve = _fit_curve(_evidence(text, surprise, len(label), training.significance), label)
     return ToxicityModel(
         *lexicon(folds), training.word_cost, log_rate, decay, training.significance, *curve
     )
@@ -129,20 +131,22 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def score(texts: pa.Array) -> pa.Array:
         fitted, words = ToxicityModel(*shared.value), plain_words(texts)
         segments = _find_segments(words, fitted.tokens, fitted.log_odds, fitted.word_cost)
-        surprise = _surprise(segments, fitted.log_rate, fitted.decay)
+        lengths = np.diff(words.bounds)[segments.text]
+        surprise = _surprise(segments.score, lengths, fitted.log_rate, fitted.decay)
         evidence = _evidence(segments.text, surprise, len(texts), fitted.significance)
 
         shown = np.exp(-surprise) <= fitted.significance
         text, start, end = segments.text[shown], segments.start[shown], segments.end[shown]
         first = words.bounds[text]
         ranges = zip(words.starts[first + start], words.ends[first + end - 1])
-        wording = pa.array([b" ".join(words.data[a:b].tobytes().split()) for a, b in ranges], "string")
-        passages = pa.StructArray.from_arrays(
-            [start, end, wording, np.exp(-surprise[shown])], ["start", "end", "words", "p_value"]
+        wording = [b" ".join(words.data[a:b].tobytes().split()) for a, b in ranges]
+        fields = [start, end, pa.array(wording, "string"), np.exp(-surprise[shown])]
+        passages = pa.ListArray.from_arrays(
+            np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32),
+            pa.StructArray.from_arrays(fields, ["start", "end", "words", "p_value"]),
         )
-        bounds = np.searchsorted(text, np.arange(len(texts) + 1)).astype(np.int32)
         scores = sigmoid(fitted.intercept + fitted.slope * evidence)
-        return pa.StructArray.from_arrays([scores, pa.ListArray.from_arrays(bounds, passages)], names)
+        return pa.StructArray.from_arrays([scores, passages], names)
 
     names = ["score", "passages"]
     passage = "struct<start: long, end: long, words: string, p_value: double>"
@@ -200,12 +204,13 @@ def _count_tokens(
             words = plain_words(portion["text"])
             places, hashes = (np.concatenate(part) for part in zip(*_token_views(words)))
             encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
-            pairs = np.sort(encoded.indices.to_numpy().astype(np.int64) << 32 | words.owners()[places])
+            numbers = encoded.indices.to_numpy().astype(np.int64)
+            pairs = np.sort(numbers << 32 | words.owners()[places])
             token, text = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**32)
             cell = 2 * portion["fold"].to_numpy() + portion["label"].to_numpy()
-            size = len(encoded.dictionary)
-            counts = np.bincount(cell[text] * np.int64(size) + token, minlength=len(cells) * size)
-            yield pa.record_batch([encoded.dictionary, *counts.reshape(len(cells), size)], ["token", *cells])
+            counts = np.zeros((len(cells), len(encoded.dictionary)), np.int64)
+            np.add.at(counts, (cell[text], token), 1)
+            yield pa.record_batch([encoded.dictionary, *counts], ["token", *cells])
 
     cells = [f"fold_{fold}_class_{label}" for fold in range(_FOLDS) for label in (0, 1)]
     sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
@@ -261,18 +266,11 @@ def _find_segments(
     ]
     *whole_numbers, score = np.reshape(segments, (-1, 4)).T
     text, start, end = (column.astype(np.int64) for column in whole_numbers)
-    return _Segments(text, start, end, score.copy(), np.diff(words.bounds)[text])
-
+    return _Segments(text, start, end, score.copy())
 
-class _Truth(NamedTuple):
-    """The label of every example, and the number of words in the clean ones."""
 
-    label: np.ndarray
-    clean: int
-
-
-def _rehearse(examples: DataFrame, lexicons: list[tuple], cost: float) -> tuple[_Truth, _Segments]:
-    """The segments of the examples, each under the lexicon that was learnt without its fold."""
+def _rehearse(examples: DataFrame, lexicons: list[tuple], cost: float) -> pa.Table:
+    """Each example's ``label``, ``words`` and segment ``scores``, under the lexicon of its fold."""
     shared = examples.sparkSession.sparkContext.broadcast(lexicons)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -286,17 +284,12 @@ def _rehearse(examples: DataFrame, lexicons: list[tuple], cost: float) -> tuple[
                 columns = [own["draw"], own["label"], np.diff(words.bounds), scores]
                 yield pa.record_batch(columns, ["draw", "label", "words", "scores"])
 
-    rehearsed = (
+    return (
         examples.withColumn("draw", F.xxhash64("text"))
         .mapInArrow(search, "draw long, label int, words long, scores array<double>")
         .toArrow()
         .sort_by("draw")
     )
-    label, words = rehearsed["label"].to_numpy(), rehearsed["words"].to_numpy()
-    scores = rehearsed["scores"].combine_chunks()
-    text = scores.value_parent_indices().to_numpy()
-    segments = _Segments(text, text, text, scores.flatten().to_numpy(), words[text])
-    return _Truth(label, words[label == 0].sum()), segments
 
 
 def _fit_extremes(scores: np.ndarray, words: int) -> tuple[float, float]:
@@ -311,14 +304,16 @@ def _fit_extremes(scores: np.ndarray, words: int) -> tuple[float, float]:
     return float(np.log(len(excess) / (words + 1)) + decay * threshold), float(decay)
 
 
-def _surprise(segments: _Segments, log_rate: float, decay: float) -> np.ndarray:
-    """The negative logarithm of each segment's p-value, which stays finite however small that is."""
-    log_expected = log_rate + np.log(segments.words) - decay * segments.score
+def _surprise(scores: np.ndarray, words: np.ndarray, log_rate: float, decay: float) -> np.ndarray:
+    """Minus the log p-value of segments in texts of so many words. It is always finite."""
+    log_expected = log_rate + np.log(words) - decay * scores
     moderate = np.clip(log_expected, -30, 30)
     return -np.log(-np.expm1(-np.exp(moderate))) + np.maximum(moderate - log_expected, 0)
 
 
-def _evidence(text: np.ndarray, surprise: np.ndarray, texts: int, significance: float) -> np.ndarray:
+def _evidence(
+    text: np.ndarray, surprise: np.ndarray, texts: int, significance: float
+) -> np.ndarray:
     """Per text, on a log scale: the surprise of all significant segments, or else of the best."""
     best = np.zeros(texts)
     np.maximum.at(best, text, surprise)
