@@ -43,7 +43,7 @@ def progress_summary(
     return progress_totals(with_delivery_status(roster, course.table("users")))
 
 
-def daily_checklist(
+def attendance_sheet(
     spark: SparkSession,
     source: Source,
     settings: Settings = DEFAULTS,

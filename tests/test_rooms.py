@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortflow import Settings
-from cohortflow.plans.reports.jobs import checklist_spans, daily_checklist
+from cohortflow.plans.reports.jobs import attendance_sheet, checklist_spans
 from cohortflow.plans.rooms import jobs
 from tests.support import course_of, read_page, rows_of, students_on
 
@@ -60,7 +60,7 @@ def test_a_mixed_room_is_listed_by_project_and_shifts_the_group_label(spark, tmp
         (4, "Beacon", 2, 5, 0, 4, 8),
         (5, "Beacon", 6, 8, 2, 4, 8),
     ]
-    daily_checklist(spark, course, output_dir=str(tmp_path))
+    attendance_sheet(spark, course, output_dir=str(tmp_path))
     header, *lines = read_page(tmp_path / "checklist")
     assert header[:3] == ["Row", "Project", "Breakout Room"] and len(header) == 13
     assert [line[7] for line in lines] == [f"Last{n}" for n in (1, 2, 3, 4, 6, 7, 5)]
