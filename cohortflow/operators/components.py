@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.skew import salted_join
 from cohortflow.storage import materialize
 
 
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = 500_000) -> Da
 
     labels = moves.pop() if moves else edges.toDF("vertex", "leader")
     for move in reversed(moves):
-        followed = move.join(labels.toDF("leader", "onward"), "leader", "left")
+        followed = salted_join(move, labels.toDF("leader", "onward"), ["leader"], "left")
         labels = materialize(
             followed.selectExpr("vertex", "coalesce(onward, leader) AS leader"), "labels"
         )
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, edges_per_merge: int = 500_000) -> Da
     components = labels.groupBy("leader").agg(
         F.min("vertex").alias("component"), F.count("*").alias("component_size")
     )
-    return labels.join(materialize(components, "components"), "leader").drop("leader")
+    return salted_join(labels, materialize(components, "components"), ["leader"]).drop("leader")
 
 
 def lowest_connected(vertices: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -100,7 +101,7 @@ def _choose_leaders(edges: DataFrame, seed: int, edges_per_merge: int) -> DataFr
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between leaders. The spokes of a hub at ``b`` merge before the hub is joined."""
     return (
-        edges.join(leaders.toDF("a", "a_leader"), "a")
+        salted_join(edges, leaders.toDF("a", "a_leader"), ["a"])
         .select("a_leader", "b")
         .distinct()
         .join(leaders.toDF("b", "b_leader"), "b")

@@ -5,47 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.operators.skew import ROWS_PER_TASK, fits_broadcast, salted_join
+from cohortflow.session import shuffle_partitions
 from cohortflow.storage import materialize
 
 
-def weighted_pagerank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+def weighted_pagerank(
+    edges: DataFrame, iterations: int, damping: float = 0.85, edges_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Score the vertices of ``(source, target, weight)`` edges with a fixed number of iterations.
 
     Returns each ``vertex`` with its ``weight_in`` and ``score``; the scores sum to 1. A vertex
     without outgoing edges spreads its score over all vertices.
 
     A score is what a vertex ``received`` along edges plus an equal share of everything else, so
-    an iteration is one join and one sum, and never touches vertices that receive nothing.
+    an iteration is one join and one sum, and never touches vertices that receive nothing. Only
+    scores move: if they are too many to broadcast, the edges are partitioned by source once. A
+    source with more than ``edges_per_task`` edges has them in several ``parts``.
     """
     edges = materialize(edges, "edges")
+    ends = "stack(2, source, 1, weight, 0L, target, 0, 0L, weight) AS (vertex, leaving, sent, got)"
     vertices = materialize(
-        edges.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (vertex, sent, got)")
+        edges.selectExpr(ends)
         .groupBy("vertex")
-        .agg(F.sum("sent").alias("weight_out"), F.sum("got").alias("weight_in")),
+        .agg(
+            F.sum("sent").alias("weight_out"),
+            F.sum("got").alias("weight_in"),
+            F.expr(f"sum(leaving) DIV {edges_per_task} + 1 AS parts"),
+        ),
         "vertices",
     )
     count = max(vertices.count(), 1)
-    shares = materialize(
-        edges.join(vertices.withColumnRenamed("vertex", "source"), "source").selectExpr(
-            "source AS vertex", "target", f"{damping}D * weight / weight_out AS share"
-        ),
-        "shares",
-    )
+    shares = _shares(edges, vertices, damping)
+    if not fits_broadcast(vertices):
+        by_source = shares.repartition(shuffle_partitions(edges.sparkSession), "vertex", "part")
+        shares = by_source.sortWithinPartitions("vertex", "part").persist()
 
     def with_score(rows: DataFrame, received: DataFrame | None) -> DataFrame:
         if received is None:
             return rows.withColumn("score", F.lit(1 / count))
         spread = received.selectExpr(f"(1 - coalesce(sum(received), 0)) / {count}").scalar()
-        return rows.join(received, "vertex", "left").withColumn(
+        copies = received.selectExpr("vertex", "explode(sequence(0, parts - 1)) part", "received")
+        return rows.join(copies, ["vertex", "part"], "left").withColumn(
             "score", F.expr("coalesce(received, 0)") + spread
         )
 
     received = None
-    for _ in range(iterations):
-        passed_on = (
-            with_score(shares, received)
-            .groupBy(F.expr("target AS vertex"))
-            .agg(F.expr("sum(score * share) AS received"))
-        )
-        received = materialize(passed_on, "received")
-    return with_score(vertices, received).select("vertex", "weight_in", "score")
+    try:
+        for _ in range(iterations):
+            passed_on = (
+                with_score(shares, received)
+                .groupBy(F.expr("target AS vertex"), F.expr("target_parts AS parts"))
+                .agg(F.expr("sum(score * share) AS received"))
+            )
+            received = materialize(passed_on, "received")
+    finally:
+        shares.unpersist()
+    scored = with_score(vertices.selectExpr("*", "0L AS part"), received)
+    return scored.select("vertex", "weight_in", "score")
+
+
+def _shares(edges: DataFrame, vertices: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of the score of its source ``vertex`` that each edge passes on."""
+    sources = vertices.withColumnRenamed("vertex", "source")
+    hubs = vertices.where("parts > 1").selectExpr("vertex AS target", "parts AS target_parts")
+    weighed = salted_join(edges, sources, ["source"])
+    shares = weighed.join(materialize(hubs, "hubs"), "target", "left").selectExpr(
+        "source AS vertex",
+        "pmod(xxhash64(target), parts) AS part",
+        "target",
+        "coalesce(target_parts, 1) AS target_parts",
+        f"{damping}D * weight / weight_out AS share",
+    )
+    return materialize(shares, "shares")

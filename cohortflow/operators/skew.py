@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from cohortflow.session import shuffle_partitions
 from cohortflow.storage import materialize
 
+# A key with more rows than this is spread over several tasks.
+ROWS_PER_TASK = 500_000
+
 # Only so many keys are salted. Any further key holds less than one in so many of the rows.
 _MOST_SALTED_KEYS = 10_000
 
@@ -20,21 +23,31 @@ def find_busy_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> Data
     return materialize(busy, "busy-keys")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast limit."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    most_rows: int = 500_000,
+    most_rows: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a lookup with few rows per key, whatever ``rows`` has.
 
-    A first pass reads and counts the keys alone. The rows of a key with more than ``most_rows``,
-    a null key included, then go to several tasks, each with a copy of that key's lookup rows.
-    The salt is the input partition, so it parts identical rows and is the same on a retry.
+    A lookup within the broadcast limit needs no shuffle. Beyond it, a first pass counts the keys.
+    The rows of a key with more than ``most_rows``, a null key included, then go to several tasks,
+    each with a copy of that key's lookup rows. The salt is the input partition, so it parts
+    identical rows and is the same on a retry.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's rows")
+    if fits_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
     counts = rows.groupBy(F.expr(key)).count().where(F.col("count") > most_rows)
     busy = dict(counts.orderBy(F.desc("count")).limit(_MOST_SALTED_KEYS).collect())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import email_key
+from cohortflow.operators.skew import salted_join
 from cohortflow.storage import materialize
 
 
@@ -98,15 +99,13 @@ def reconcile_ticks(
         .groupBy("email", "session_date")
         .agg(F.count_distinct("task_id").alias("tasks_ticked"))
     )
-    return (
-        claims.join(materialize(accounts_per_email, "accounts"), "email", "left")
-        .join(materialize(tasks_per_email, "tasks-ticked"), ["email", "session_date"], "left")
-        .selectExpr(
-            "session_date",
-            "sheet_row",
-            "coalesce(accounts, 0) AS accounts",
-            "coalesce(tasks_ticked, 0) AS tasks_ticked",
-            "CASE WHEN accounts IS NULL THEN 'no_account' WHEN tasks_ticked > 0 THEN 'confirmed'"
-            " ELSE 'unconfirmed' END AS verdict",
-        )
+    matched = salted_join(claims, materialize(accounts_per_email, "accounts"), ["email"], "left")
+    ticked = materialize(tasks_per_email, "tasks-ticked")
+    return salted_join(matched, ticked, ["email", "session_date"], "left").selectExpr(
+        "session_date",
+        "sheet_row",
+        "coalesce(accounts, 0) AS accounts",
+        "coalesce(tasks_ticked, 0) AS tasks_ticked",
+        "CASE WHEN accounts IS NULL THEN 'no_account' WHEN tasks_ticked > 0 THEN 'confirmed'"
+        " ELSE 'unconfirmed' END AS verdict",
     )

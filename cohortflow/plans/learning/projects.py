@@ -5,28 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.skew import ROWS_PER_TASK, salted_join
 from cohortflow.storage import materialize
 
 _ENROLMENT = ["user_id", "project_id"]
 
 
-def assigned_ticks(ticks: DataFrame, user_projects: DataFrame, curriculum: DataFrame) -> DataFrame:
-    """The ticks of tasks in projects that their user was ever enrolled in, with their names."""
+def assigned_ticks(
+    ticks: DataFrame,
+    user_projects: DataFrame,
+    curriculum: DataFrame,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """The ticks of tasks in projects that their user was ever enrolled in, with their names.
+
+    Every tick is returned, so none can be combined early. A busy user's are spread over tasks.
+    """
     enrolments = materialize(user_projects.select(*_ENROLMENT).distinct(), "enrolments")
-    return (
-        ticks.join(materialize(curriculum, "curriculum"), "task_id")
-        .join(enrolments, _ENROLMENT, "left_semi")
-        .selectExpr(
-            "user_id",
-            "task_id",
-            "project AS project_name",
-            "milestone",
-            "milestone_idx",
-            "task",
-            "task_idx",
-            "timestamp_completed",
-            "verified",
-        )
+    tasks = materialize(curriculum, "curriculum")
+    named = salted_join(ticks, tasks, ["task_id"], "inner", rows_per_task)
+    return salted_join(named, enrolments, _ENROLMENT, "left_semi", rows_per_task).selectExpr(
+        "user_id",
+        "task_id",
+        "project AS project_name",
+        "milestone",
+        "milestone_idx",
+        "task",
+        "task_idx",
+        "timestamp_completed",
+        "verified",
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.text import email_key, is_chat_id
 from cohortflow.operators.components import connected_components
+from cohortflow.operators.skew import salted_join
 from cohortflow.storage import materialize
 
 
@@ -28,7 +29,7 @@ def link_accounts(users: DataFrame) -> DataFrame:
         .agg(F.min("user_id").alias("lowest"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = contacts.join(materialize(shared, "shared-contacts"), "contact")
+    links = salted_join(contacts, materialize(shared, "shared-contacts"), ["contact"])
     people = connected_components(links.selectExpr("user_id AS a", "lowest AS b"))
     return users.join(people.withColumnRenamed("vertex", "user_id"), "user_id", "left").selectExpr(
         "user_id",

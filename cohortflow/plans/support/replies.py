@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.times import seconds_between
 from cohortflow.operators.ordering import rank_within, ranked_quantile
+from cohortflow.operators.skew import salted_join
 from cohortflow.plans.support.requests import IS_ANSWERED
 from cohortflow.storage import materialize
 
@@ -54,9 +55,9 @@ def help_given(messages: DataFrame) -> DataFrame:
         "posts",
     )
     parents = posts.selectExpr("channel_id", "ts AS thread_ts", "author_id AS source")
+    replies = posts.selectExpr("channel_id", "thread_ts", "author_id AS target").dropna()
     return (
-        posts.selectExpr("channel_id", "thread_ts", "author_id AS target")
-        .join(parents, ["channel_id", "thread_ts"])
+        salted_join(replies, parents, ["channel_id", "thread_ts"])
         .where("source <> target")
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))

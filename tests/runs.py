@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pytest
@@ -19,6 +20,24 @@ TABLE_JOBS = {
 }
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans() -> Iterator[list[str]]:
+    """The physical plans of everything that is written within the block."""
+    plans = []
+
+    def record_and_write(writer, rows, start_writing=DataFrameWriter.__init__):
+        plans.append(plan_of(rows))
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", record_and_write)
+        yield plans
+
+
 class Run:
     """Jobs run several at a time, since on small tables each leaves most cores idle.
 
@@ -28,17 +47,12 @@ class Run:
 
     def __init__(self, spark: SparkSession, jobs: dict[str, Callable], folder: str):
         self.folder = folder
-        plans = []
 
         def record(rows: DataFrame) -> DataFrame:
-            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            plans.append(plan_of(rows))
             return rows
 
-        def record_and_write(writer, rows, start_writing=DataFrameWriter.__init__):
-            start_writing(writer, record(rows))
-
-        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-            patch.setattr(DataFrameWriter, "__init__", record_and_write)
+        with recorded_plans() as plans, ThreadPoolExecutor(6) as pool:
             self._results = {
                 name: pool.submit(lambda job: record(job(spark, folder)).toArrow(), job)
                 for name, job in jobs.items()
