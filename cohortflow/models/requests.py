@@ -5,12 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import midnight
 from cohortflow.models.logistic import fit_logistic, probability
+from cohortflow.operators.skew import salted_join
 from cohortflow.plans.support.requests import IS_ANSWERED
 from cohortflow.storage import materialize
 
@@ -22,45 +23,53 @@ _TOKENS = r"""
             'hour:' || hour(ts),
             'part of day:' || hour(ts) DIV 4,
             'weekend:' || (weekday(ts) >= 5),
-            'channel:' || channel_id,
             'length:' || floor(log2(1 + length(coalesce(text, ''))))
         )
     ) AS tokens
 """
-_VOCABULARY_SIZE = 20_000
-_LEAST_REQUESTS_PER_TOKEN = 5
-_PENALTY = 20.0
+_TOKEN_PENALTY = 20.0
+_CHANNEL_PENALTY = 10.0
 
 
-def forecast_unanswered(messages: DataFrame, bot_id: str, since: date) -> DataFrame:
-    """The ``risk`` of each request from ``since`` on, learned from the requests before."""
-    requests = materialize(
+def forecast_unanswered(
+    messages: DataFrame, bot_id: str, since: date, slots: int = 2**16
+) -> DataFrame:
+    """The ``risk`` of each request from ``since`` on, learned from the requests before.
+
+    Every token counts, hashed to one of so many ``slots`` of a logistic regression. Each channel
+    then shifts the log-odds by how much more often its requests went unanswered than their tokens
+    explain. The shifts are a table, so there may be any number of channels.
+    """
+    requests = (
         messages.where(F.col("bot_id") == bot_id)
-        .selectExpr("channel_id", "ts", "text", f"NOT {IS_ANSWERED} AS unanswered")
+        .selectExpr("channel_id", "ts", "text", f"NOT {IS_ANSWERED} AS label")
         .distinct()
-        .selectExpr("channel_id", "ts", "unanswered", _TOKENS),
-        "request-tokens",
+        .selectExpr("channel_id", "ts", "label", _TOKENS)
     )
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
+    requests = materialize(hashing.transform(requests).drop("tokens"), "request-features")
     is_earlier = F.col("ts") < midnight(since)
-    training = requests.where(is_earlier).withColumnRenamed("unanswered", "label")
-    vectorizer = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=_LEAST_REQUESTS_PER_TOKEN,
-    ).fit(training)
-    vocabulary = vectorizer.vocabulary
     intercept, weights = fit_logistic(
-        vectorizer.transform(training), len(vocabulary), _PENALTY, standardize=False
+        requests.where(is_earlier), slots, _TOKEN_PENALTY, standardize=False
     )
 
-    token_weights = messages.sparkSession.createDataFrame(
-        pa.table([pa.array(vocabulary, "string"), pa.array(weights, "double")], ["token", "weight"])
+    slot_weights = messages.sparkSession.createDataFrame(
+        pa.table({"slot": pa.array(range(slots), "int32"), "weight": pa.array(weights, "double")})
+    )
+    scored = materialize(
+        requests.withColumn("slot", F.explode(F.unwrap_udt("features")["indices"]))
+        .join(slot_weights.where("weight <> 0"), "slot", "left")
+        .groupBy("channel_id", "ts", F.col("label").alias("unanswered"))
+        .agg((F.expr("coalesce(sum(weight), 0)") + intercept).alias("log_odds")),
+        "request-scores",
     )
-    return (
-        requests.where(~is_earlier)
-        .withColumn("token", F.explode("tokens"))
-        .join(token_weights, "token", "left")
-        .groupBy("channel_id", "ts", "unanswered")
-        .agg(probability(F.expr("coalesce(sum(weight), 0)") + intercept).alias("risk"))
+
+    expected = probability(F.col("log_odds"))
+    surplus = F.sum(F.col("unanswered").cast("int") - expected)
+    shift = surplus / (F.sum(expected * (1 - expected)) + _CHANNEL_PENALTY)
+    shifts = scored.where(is_earlier).groupBy("channel_id").agg(shift.alias("shift"))
+    shifted = salted_join(
+        scored.where(~is_earlier), materialize(shifts, "channel-shifts"), ["channel_id"], "left"
     )
+    risk = probability(F.expr("log_odds + coalesce(shift, 0)"))
+    return shifted.select("channel_id", "ts", "unanswered", risk.alias("risk"))

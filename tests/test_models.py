@@ -111,3 +111,19 @@ def test_what_happened_later_changes_no_forecast(spark, sample, run_on, name, ou
     after = getattr(jobs, name)(spark, course.replacing(**changed)).toArrow()
     assert sorted(after[outcome].to_pylist()) != sorted(before[outcome].to_pylist())
     assert_same_rows(after.drop_columns(outcome), before.drop_columns(outcome))
+
+
+def test_each_of_very_many_channels_gets_a_rate_of_its_own(spark):
+    """The requests are made up, and each channel alone decides whether they are answered."""
+    messages = spark.range(30_000).selectExpr(
+        "string(id) AS channel_id",
+        "explode(array(TIMESTAMP_NTZ '2024-01-02', TIMESTAMP_NTZ '2024-01-09')) AS ts",
+        "'B_SUPPORT' AS bot_id",
+        "'Kim (a): help' AS text",
+        "IF(id % 2 = 0, '1.0', NULL) AS latest_reply",
+    )
+    course = course_of(spark)
+    messages = course.table("chat_messages").unionByName(messages, allowMissingColumns=True)
+    risks = jobs.unanswered_request_risk(spark, course.replacing(chat_messages=messages))
+    answered, unanswered = rows_of(risks.groupBy("unanswered", "risk").count())
+    assert answered[1] < unanswered[1] and answered[2] == unanswered[2] == 15_000
