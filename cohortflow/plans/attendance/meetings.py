@@ -26,8 +26,9 @@ class SeatingHistory:
 
     Args:
         crowd_size: The most people that an ordinary room has.
-        most_crowds: An email that is in more crowded rooms than this, such as a shared address,
-            has its meetings listed one by one. That bounds everybody else's crowded rooms.
+        most_crowds: How many crowded rooms a person may be in beyond one per evening. An email
+            with more is a shared address, and has its meetings listed one by one. The calendar
+            thus bounds everybody else's crowded rooms, however many plenaries they attend.
 
     Attributes:
         crowded_seats: The seats whose meetings are not listed, or ``None`` if no room is crowded.
@@ -46,7 +47,10 @@ class SeatingHistory:
             self._listed, self.crowded_seats = _meetings_within_rooms(seats), None
             return
         in_crowds = materialize(seats.join(crowds, ROOM, "left_semi"), "crowded-seats")
-        everywhere = find_busy_keys(in_crowds, ["email"], most_crowds)
+        surplus = in_crowds.groupBy("email").agg(
+            F.expr("count(*) - count(DISTINCT session_date) AS rooms")
+        )
+        everywhere = materialize(surplus.where(F.col("rooms") > most_crowds), "shared-addresses")
         self.crowded_seats = in_crowds.join(everywhere, "email", "left_anti")
         self._listed = _meetings_within_rooms(seats.join(crowds, ROOM, "left_anti")).union(
             _meetings_of(in_crowds.join(everywhere, "email", "left_semi"), in_crowds)

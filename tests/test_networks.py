@@ -45,6 +45,7 @@ def test_study_circles(request, spark, tables):
         {"crowd_size": 0},
         {"crowd_size": 4},
         {"crowd_size": 4, "most_crowds": 5},
+        {"crowd_size": 4, "most_crowds": 0},
         {"crowd_size": 1000},
     ],
 )
@@ -66,6 +67,21 @@ def test_a_plenary_on_two_evenings_is_not_paired_up(spark):
     assert rows_of(find_circles(lines).drop("email").distinct()) == [("0@x", 100_000, 99_999)]
 
 
+def test_the_regulars_of_very_many_plenaries_are_not_paired_up(spark):
+    """Listing their meetings would take six billion rows."""
+    lines = spark.range(20_000).selectExpr(
+        "concat(id, '@x') AS email",
+        "explode(sequence(DATE '2024-01-01', DATE '2024-01-15')) AS session_date",
+        "1L AS breakout_room",
+        "true AS is_here",
+    )
+    circles = find_circles(lines, most_crowds=5)
+    assert rows_of(circles.drop("email").distinct()) == [("0@x", 20_000, 19_999)]
+    pair = spark.sql("SELECT '1@x' AS email_a, '2@x' AS email_b")
+    shared = SeatingHistory(lines, most_crowds=5).evenings_shared_by(pair)
+    assert rows_of(shared, "evenings_shared") == [(15,)]
+
+
 def test_an_email_in_every_crowded_room_does_not_have_its_rooms_paired_up(spark):
     lines = spark.range(20_000).selectExpr(
         "explode(array('shared@x', concat(id DIV 2, '@x'))) AS email",
