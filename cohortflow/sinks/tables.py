@@ -1,13 +1,15 @@
 """Parquet tables that stay readable when a write stops part-way.
 
-Every write goes to a folder of its own, ``batch=<number>-<full|added>-<id>``, and counts only
-once Spark has put its ``_SUCCESS`` marker there. The table is the latest full batch and the
-batches added since. Nothing is overwritten or removed, so a job can safely write a table from
-that table's own rows. A table takes one writer at a time.
+Every write goes to a folder of its own, ``batch=<number>-<kind>-<id>``, and counts only once Spark
+has put its ``_SUCCESS`` marker there. A ``full`` batch stands for all before it, one of the kind
+``since<n>`` for those from number ``n`` on, and an ``added`` one only for itself. Nothing is
+overwritten, so a job can safely write a table from that table's own rows. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from typing import NamedTuple
 from uuid import uuid4
@@ -17,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.operators.upsert import conditional_upsert
-from cohortflow.storage import matching_paths
+from cohortflow.storage import matching_paths, remove_own_folder
 
 
 class Batch(NamedTuple):
+    """One write, which stands for the batches numbered from ``first`` to its own ``number``."""
+
     number: int
-    is_full: bool
+    first: int
     path: str
 
 
@@ -55,17 +59,20 @@ class StoredTable:
 
     def batches(self) -> list[Batch]:
         """The batches that make up the table now, oldest first; none if it does not exist."""
-        written = self._written()
-        last_full = max((batch.number for batch in written if batch.is_full), default=0)
-        return [batch for batch in written if batch.number >= last_full]
+        current: list[Batch] = []
+        for batch in reversed(self._written()):
+            if not current or batch.number < current[-1].first:
+                current.append(batch)
+        return current[::-1]
 
     def superseded(self) -> list[str]:
         """The folders of earlier contents, which their owner may remove once nobody reads them."""
-        current = self.batches()
-        return [batch.path for batch in self._written() if batch.number < current[0].number]
+        written, current = self._written(), set(self.batches())
+        return [batch.path for batch in written if batch not in current]
 
-    def read(self) -> DataFrame:
-        batches = self.batches()
+    def read(self, since: int = 0) -> DataFrame:
+        """The rows of the table, or only those of its batches from the number ``since`` on."""
+        batches = [batch for batch in self.batches() if batch.number >= since]
         if not batches:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._read(batches)
@@ -75,6 +82,10 @@ class StoredTable:
         self._write(rows, "full", number)
         self._schema = rows.schema
 
+    def replace_since(self, rows: DataFrame, since: int, number: int | None = None) -> None:
+        """Put ``rows`` in the place of what ``read(since)`` gives, leaving older batches be."""
+        self._write(rows, f"since{since}", number)
+
     def append(self, rows: DataFrame, number: int | None = None) -> None:
         """Add rows, matching columns by name, and create the table if there is none.
 
@@ -109,12 +120,8 @@ class StoredTable:
         self.replace(conditional_upsert(stored, updates, keys, condition))
 
     def _written(self) -> list[Batch]:
-        batches = []
-        for marker in matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("=")[2].split("-")
-            batches.append(Batch(int(number), kind == "full", folder))
-        return sorted(batches)
+        markers = matching_paths(self.spark, f"{self.path}/batch=*/_SUCCESS")
+        return sorted(_batch_in(marker.removesuffix("/_SUCCESS")) for marker in markers)
 
     def _read(self, batches: Sequence[Batch]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.path)
@@ -123,14 +130,54 @@ class StoredTable:
             return reader.parquet(*paths).drop("batch")
         return reader.schema(self._schema).parquet(*paths).select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> None:
+    def _write(self, rows: DataFrame, kind: str, number: int | None) -> Batch:
         if "batch" in rows.columns:
             raise ValueError("the column name 'batch' is taken by the table's folders")
         if number is None:
             number = max((batch.number + 1 for batch in self._written()), default=0)
         if self._gather:
             rows = rows.hint("rebalance", *self._partition_by)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(
-            f"{self.path}/batch={number:08d}-{kind}-{uuid4().hex[:8]}",
-            partitionBy=list(self._partition_by) or None,
-        )
+        folder = f"{self.path}/batch={number:08d}-{kind}-{uuid4().hex[:8]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder, partitionBy=list(self._partition_by) or None)
+        return _batch_in(folder)
+
+
+class TendedTable(StoredTable):
+    """A table that one long-running job writes over and over.
+
+    The folder is listed once, and after that the table knows its batches from its own writes.
+    Those of its own batches that later ones supersede are removed after ``grace_seconds``, which
+    gives running readers time to finish. Batches of earlier runs are left to their owner.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, grace_seconds: float):
+        super().__init__(spark, path)
+        self._grace_seconds = grace_seconds
+        self._current = super()._written()
+        self._own: set[Batch] = set()
+        self._superseded_at: dict[str, float] = {}
+
+    def _written(self) -> list[Batch]:
+        return self._current
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None) -> Batch:
+        batch = super()._write(rows, kind, number)
+        self._own.add(batch)
+        self._current.append(batch)
+        self._current = self.batches()
+
+        now = time.monotonic()
+        self._superseded_at |= {old.path: now for old in self._own.difference(self._current)}
+        self._own.intersection_update(self._current)
+        for path, since in list(self._superseded_at.items()):
+            if now - since >= self._grace_seconds:
+                remove_own_folder(self.spark, path)
+                del self._superseded_at[path]
+        return batch
+
+
+def _batch_in(folder: str) -> Batch:
+    number, kind, _ = folder.rpartition("=")[2].split("-")
+    first = {"full": 0, "added": number}.get(kind, kind.removeprefix("since"))
+    return Batch(int(number), int(first), folder)

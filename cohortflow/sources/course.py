@@ -19,12 +19,18 @@ class Course:
     Args:
         read: Opens a stored table by name.
         has_views: Whether ``read`` can also open the views, which are otherwise joined in Spark.
+        location: Where ``read`` finds a table as plain Parquet, if it does.
     """
 
     def __init__(
-        self, spark: SparkSession, read: Callable[[str], DataFrame], has_views: bool = False
+        self,
+        spark: SparkSession,
+        read: Callable[[str], DataFrame],
+        has_views: bool = False,
+        location: Callable[[str], str | None] = lambda name: None,
     ):
         self.spark = spark
+        self.location = location
         self._read = read
         self._has_views = has_views
         self._opened: dict[str, DataFrame] = {}
@@ -46,6 +52,7 @@ class Course:
             self.spark,
             lambda name: given[name] if name in given else self._read(name),
             self._has_views,
+            lambda name: None if name in given else self.location(name),
         )
 
     def _open(self, name: str) -> DataFrame:
@@ -62,7 +69,11 @@ def open_course(spark: SparkSession, source: Source) -> Course:
     """Accept an open course, or a folder that holds one ``<table>.parquet`` per table."""
     if isinstance(source, Course):
         return source
-    return Course(spark, lambda name: spark.read.parquet(f"{source}/{name}.parquet"))
+
+    def location(name: str) -> str:
+        return f"{source}/{name}.parquet"
+
+    return Course(spark, lambda name: spark.read.parquet(location(name)), location=location)
 
 
 def flatten_curriculum(projects: DataFrame, milestones: DataFrame, tasks: DataFrame) -> DataFrame:

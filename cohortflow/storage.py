@@ -69,8 +69,19 @@ def discard_scratch(spark: SparkSession) -> None:
     """Remove the working folders that this process made. Frames built on them stop working."""
     while _own_folders:
         _, own = _own_folders.popitem()
-        file_system, path = _resolve(spark, own)
-        file_system.delete(path, True)
+        remove_own_folder(spark, own)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has named at random and written in this run."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files below a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:

@@ -11,7 +11,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.session import is_local
+from cohortflow.session import is_local, temporary_options
+from cohortflow.sinks.tables import StoredTable
+from cohortflow.sources.course import Course
 from cohortflow.sources.schemas import SCHEMAS, ddl
 from cohortflow.storage import matching_paths
 
@@ -25,24 +27,33 @@ _starting = threading.Lock()
 def follow(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = _FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream the rows of ``table`` that land in a folder as files named ``*.parquet``."""
+    """Stream the rows of ``table`` that land as Parquet files anywhere below a folder.
+
+    Names that begin with a dot or an underscore are hidden. Any other file that is not Parquet
+    stops the stream.
+    """
     if not matching_paths(spark, inbox):
         raise FileNotFoundError(f"there is no folder {inbox}")
     # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFileAge", "36500d")
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     # Given a pattern and not a folder, a query can later resume from another folder.
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(f"{inbox}/*.parquet")
+    return reader.parquet(f"{inbox}/[^._]*")
 
 
-def replay(rows: DataFrame, folder: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a stored table in so many batches or more, from a copy made once under ``folder``."""
-    spark = rows.sparkSession
-    finished = matching_paths(spark, f"{folder}/copy-*/_SUCCESS")
-    copy = finished[0].removesuffix("/_SUCCESS") if finished else f"{folder}/copy-{uuid4().hex}"
-    if not finished:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(copy)
-    files = len(spark.read.schema(rows.schema).parquet(copy).inputFiles())
-    return follow(spark, copy, table, min(max(1, files // batches), _FILES_PER_BATCH))
+def replay(course: Course, table: str, folder: str, batches: int = 3) -> DataFrame:
+    """Stream a stored table in so many batches or more, and on a later run what it has gained.
+
+    A folder of enough Parquet files is streamed where it lies. Any other table is copied below
+    ``folder`` first, and a later run copies just the rows that are not there yet.
+    """
+    rows, location = course.table(table), course.location(table)
+    files = len(rows.inputFiles())
+    if location and files >= batches and _holds_declared_columns(location, rows):
+        _refuse_rewritten_files(course.spark, location, f"{folder}/files")
+    else:
+        location, files = _copy_new_rows(rows, folder, batches)
+    return follow(course.spark, location, table, min(max(1, files // batches), _FILES_PER_BATCH))
 
 
 def consume(
@@ -74,6 +85,42 @@ def computed_once(batch: DataFrame) -> Iterator[None]:
         batch.unpersist()
 
 
+def _holds_declared_columns(location: str, rows: DataFrame) -> bool:
+    """Whether the files have the columns of ``rows`` as they are, and none in a folder's name."""
+    in_files = rows.sparkSession.read.parquet(location, recursiveFileLookup=True)
+    return set(rows.dtypes) <= set(in_files.dtypes)
+
+
+def _refuse_rewritten_files(spark: SparkSession, location: str, record: str) -> None:
+    """A stream knows files by name, so it would never read one again that has changed."""
+    listing = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    files, seen = listing.select("path", "length", "modificationTime"), StoredTable(spark, record)
+    if seen.exists():
+        files = files.subtract(seen.read())
+        if rewritten := files.join(seen.read(), "path", "left_semi").first():
+            raise ValueError(f"{rewritten.path} has changed since it was streamed; rename it")
+    seen.append(files)
+
+
+def _copy_new_rows(rows: DataFrame, folder: str, batches: int) -> tuple[str, int]:
+    """Returns a pattern for the finished copies, which now hold every row, and their files."""
+    spark = rows.sparkSession
+
+    def finished() -> list[str]:
+        markers = matching_paths(spark, f"{folder}/copy-*/_SUCCESS")
+        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+
+    earlier = finished()
+    if earlier:
+        rows = rows.subtract(spark.read.schema(rows.schema).parquet(*earlier))
+    count = rows.count()
+    if count or not earlier:
+        writer = rows.write.option("maxRecordsPerFile", math.ceil(count / batches))
+        writer.parquet(f"{folder}/copy-{uuid4().hex}")
+    copies = f"{folder}/{{{','.join(copy.rpartition('/')[2] for copy in finished())}}}"
+    return copies, len(spark.read.schema(rows.schema).parquet(copies).inputFiles())
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in the state options that the session leaves unset, for a query started in this block.
@@ -85,11 +132,6 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
+        unset = {name: to for name, to in defaults.items() if spark.conf.get(name, None) is None}
+        with temporary_options(spark, unset):
             yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -2,8 +2,8 @@
 
 With an ``inbox``, a job reads the Parquet files that have landed there since its last run with the
 same ``output_dir``. Without one, it replays the source's table in several batches, which is how a
-new live table takes in the history. With an ``interval`` such as ``"1 minute"`` it keeps looking
-for files until its query is stopped.
+new live table takes in the history; a later run takes in what that table has gained. With an
+``interval`` such as ``"1 minute"`` a job keeps looking for files until its query is stopped.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from cohortflow.plans.roster.build import ROSTER_COLUMNS
 from cohortflow.plans.roster.progress import latest_attempts
 from cohortflow.session import side_by_side
 from cohortflow.settings import DEFAULTS, Settings
-from cohortflow.sinks.tables import StoredTable
 from cohortflow.sources.course import Source, open_course
 from cohortflow.storage import output_path, scratch_path
 from cohortflow.streaming.attendance import new_line_counts
 from cohortflow.streaming.feeds import BatchHandler, consume, follow, replay
-from cohortflow.streaming.progress import announce, finished_milestones, furthest_task_changes
+from cohortflow.streaming.progress import finished_milestones, furthest_task_changes
 from cohortflow.streaming.roster import FURTHEST_TASK, LATEST_QUIZ, live_roster
 from cohortflow.streaming.sessions import SESSION_KEY, SESSION_SCHEMA, extend_sessions, new_openings
 from cohortflow.streaming.support import (
@@ -30,7 +29,7 @@ from cohortflow.streaming.support import (
     overdue,
     unmet_request_changes,
 )
-from cohortflow.streaming.tables import KeyedTable, TotalsTable
+from cohortflow.streaming.tables import KeyedTable, LogTable, TotalsTable
 
 
 def stream_latest_quiz(
@@ -96,10 +95,10 @@ def stream_finished_milestones(
     folder = output_path(spark, output_dir, "finished_milestones")
     ticks = _arrivals(spark, source, "project_tasks_complete", folder, inbox)
     milestones, tasks = open_course(spark, source).tables("project_milestones", "project_tasks")
-    outbox = StoredTable(spark, f"{folder}/outbox")
     finished = finished_milestones(ticks, milestones, tasks)
-    _run(finished, folder, lambda batch, _: announce(outbox, batch), interval)
-    return outbox.read() if outbox.exists() else spark.createDataFrame([], finished.schema)
+    outbox = LogTable(spark, f"{folder}/outbox", finished.schema)
+    _run(finished, folder, outbox.append, interval)
+    return outbox.read()
 
 
 def stream_study_sessions(
@@ -175,7 +174,7 @@ def _arrivals(
 ) -> DataFrame:
     if inbox:
         return follow(spark, inbox, table)
-    return replay(open_course(spark, source).table(table), f"{folder}/replay", table)
+    return replay(open_course(spark, source), table, f"{folder}/replay")
 
 
 def _run(changes: DataFrame, folder: str, handle: BatchHandler, interval: str | None) -> None:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.plans.roster.curriculum import TASK_ORDER, project_rank
-from cohortflow.sinks.tables import StoredTable
 from cohortflow.storage import materialize
-from cohortflow.streaming.feeds import computed_once
+
+# The repeats of one tick are first thinned out in so many tasks, before the rest meet in one.
+_SALTS = 32
 
 
 def furthest_task_changes(
@@ -47,14 +48,23 @@ def furthest_task_changes(
 
 
 def finished_milestones(ticks: DataFrame, milestones: DataFrame, tasks: DataFrame) -> DataFrame:
-    """The users and milestones that a batch ticked, and of which every task is done by now."""
+    """Each user's milestone once, in the batch that brings the last of its tasks.
+
+    Only the first tick of a task gets as far as its milestone, so a finished one is left alone.
+    """
+    first_ticks = (
+        ticks.selectExpr("user_id", "task_id", f"spark_partition_id() % {_SALTS} AS salt")
+        .dropDuplicates()
+        .drop("salt")
+        .dropDuplicates()
+    )
     goals = (
         tasks.selectExpr("id AS task_id", "milestone_id")
         .join(milestones.selectExpr("id AS milestone_id", "project_id"), "milestone_id")
         .selectExpr("*", "count(*) OVER (PARTITION BY milestone_id) AS tasks")
     )
     return (
-        ticks.join(materialize(goals, "milestone-goals"), "task_id")
+        first_ticks.join(materialize(goals, "milestone-goals"), "task_id")
         .groupBy("user_id", "milestone_id")
         .agg(
             F.max("project_id").alias("project_id"),
@@ -64,9 +74,3 @@ def finished_milestones(ticks: DataFrame, milestones: DataFrame, tasks: DataFram
         .where("size(done) >= tasks")
         .drop("done")
     )
-
-
-def announce(outbox: StoredTable, finished: DataFrame) -> None:
-    """Append the finished milestones that no earlier batch, or earlier try of this one, has."""
-    with computed_once(finished):
-        outbox.append_new(finished, ["user_id", "milestone_id"])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +36,21 @@ def extend_sessions(table: KeyedTable, openings: DataFrame, number: int, gap_min
     pieces = pieces.selectExpr(*SESSION_KEY, "openings", "false AS is_stored")
     with computed_once(openings):
         if table.exists():
-            nearby = _sessions_near(table.read(), openings, timedelta(minutes=gap_minutes))
+            nearby = table.read(lambda stored: _near(stored, openings, gap_minutes))
             pieces = nearby.withColumn("is_stored", F.lit(True)).unionByName(pieces)
         table.upsert(_join_pieces(pieces, gap_minutes), number)
 
 
-def _sessions_near(sessions: DataFrame, openings: DataFrame, gap: timedelta) -> DataFrame:
-    earliest, latest = openings.agg(F.min("landed_at"), F.max("landed_at")).first()
-    if earliest is None:
-        return sessions.limit(0)
-    return sessions.where(
-        f"session_end >= TIMESTAMP_NTZ '{earliest - gap}'"
-        f" AND session_start <= TIMESTAMP_NTZ '{latest + gap}'"
-    ).join(openings.select("user_id").distinct(), "user_id", "left_semi")
+def _near(sessions: DataFrame, openings: DataFrame, gap_minutes: int) -> DataFrame:
+    """The sessions that lie within the gap of the period in which their user has ``openings``."""
+    period = [
+        F.expr(f"min(landed_at) - INTERVAL {gap_minutes} MINUTES AS earliest"),
+        F.expr(f"max(landed_at) + INTERVAL {gap_minutes} MINUTES AS latest"),
+    ]
+    touched = openings.groupBy(F.col("user_id").alias("opener")).agg(*period)
+    is_near = F.expr("user_id = opener AND session_end >= earliest AND session_start <= latest")
+    recent = sessions.where(F.col("session_end") >= openings.agg(period[0]).scalar())
+    return recent.join(touched, is_near, "left_semi")
 
 
 def _join_pieces(pieces: DataFrame, gap_minutes: int) -> DataFrame:

@@ -1,45 +1,58 @@
 """Stored tables that take one micro-batch at a time, each exactly once.
 
 A batch is stored under its number, so one that is delivered again is recognised. It holds only
-changes, and reading merges them. Every so often the merged rows are stored in place of the
-changes, which keeps reads short.
+changes, and reading merges them. To keep reads short, the newest batches are now and then stored
+as one. An older batch joins them only once they have grown to half its size, so a row is rewritten
+a logarithmic number of times, and a large table is never copied for the sake of a few changes.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortflow.sinks.tables import StoredTable
+from cohortflow.sinks.tables import Batch, TendedTable
+from cohortflow.storage import folder_size
 from cohortflow.streaming.feeds import drain
 
 
-class _ChangingTable(ABC):
+class _LiveTable:
+    """The table as it is when opened, and as this object changes it from then on.
+
+    Args:
+        most_batches: With so many stored batches, the next one is merged with the newest of them.
+        grace_seconds: How long readers can still use a batch of this run after that.
+    """
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: StructType | str,
-        keys: Sequence[str],
-        merge_every: int = 16,
+        keys: Sequence[str] = (),
+        most_batches: int = 16,
+        grace_seconds: float = 6 * 3600,
     ):
-        self._stored = StoredTable(spark, path)
+        self._stored = TendedTable(spark, path, grace_seconds)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = keys
-        self._merge_every = merge_every
+        self._most_batches = most_batches
 
     def exists(self) -> bool:
         return self._stored.exists()
 
-    def read(self) -> DataFrame:
-        """The table after the last stored batch, if any. Filters on its keys reach the files."""
+    def read(self, select_keys: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table after the last stored batch, if any. Filters on its keys reach the files.
+
+        ``select_keys`` narrows the stored changes by their keys alone, before they are merged.
+        """
         if not self.exists():
             return self._stored.spark.createDataFrame([], self._schema)
-        return self._merge(self._stored.read()).select(*self._schema.names)
+        changes = select_keys(self._stored.read()) if select_keys else self._stored.read()
+        return self._merge(changes, is_whole=True).select(*self._schema.names)
 
     def _store(self, changes: DataFrame, number: int) -> None:
         batches = self._stored.batches()
@@ -47,17 +60,36 @@ class _ChangingTable(ABC):
             drain(changes)
         elif batches and batches[-1].number > number:
             raise ValueError(f"{self._stored.path} is ahead of its stream's checkpoint")
-        elif len(batches) < self._merge_every:
+        elif len(batches) < self._most_batches:
             self._stored.append(changes, number)
         else:
-            self._stored.replace(self._merge(self._stored.read().unionByName(changes)), number)
+            oldest = self._oldest_worth_merging(batches)
+            recent = self._stored.read(oldest.first).unionByName(changes)
+            merged = self._merge(recent, is_whole=oldest == batches[0])
+            self._stored.replace_since(merged, oldest.first, number)
+
+    def _oldest_worth_merging(self, batches: list[Batch]) -> Batch:
+        oldest, merged_bytes = batches[-1], 0
+        for batch in reversed(batches):
+            size = folder_size(self._stored.spark, batch.path)
+            if merged_bytes and size > 2 * merged_bytes:
+                break
+            oldest, merged_bytes = batch, merged_bytes + size
+        return oldest
+
+    def _merge(self, changes: DataFrame, is_whole: bool) -> DataFrame:
+        """Reduce changes to fewer with the same effect. ``is_whole`` if none came before them."""
+        return changes
+
+
+class LogTable(_LiveTable):
+    """Holds every row that it was given."""
 
-    @abstractmethod
-    def _merge(self, changes: DataFrame) -> DataFrame:
-        """Reduce stored changes to one row per key, with the same columns."""
+    def append(self, rows: DataFrame, number: int) -> None:
+        self._store(rows, number)
 
 
-class KeyedTable(_ChangingTable):
+class KeyedTable(_LiveTable):
     """Holds the newest row of each key."""
 
     def upsert(self, rows: DataFrame, number: int) -> None:
@@ -66,22 +98,22 @@ class KeyedTable(_ChangingTable):
             rows = rows.withColumn("withdrawn", F.lit(False))
         self._store(rows.selectExpr("*", f"{number}L AS changed_in"), number)
 
-    def _merge(self, changes: DataFrame) -> DataFrame:
+    def _merge(self, changes: DataFrame, is_whole: bool) -> DataFrame:
         values = F.struct(*(name for name in changes.columns if name not in self._keys))
-        return (
+        newest = (
             changes.groupBy(*self._keys)
             .agg(F.max_by(values, "changed_in").alias("newest"))
             .select(*self._keys, "newest.*")
-            .where("NOT withdrawn")
         )
+        return newest.where("NOT withdrawn") if is_whole else newest
 
 
-class TotalsTable(_ChangingTable):
+class TotalsTable(_LiveTable):
     """Holds the sums of every other column for each key."""
 
     def add(self, amounts: DataFrame, number: int) -> None:
-        self._store(self._merge(amounts), number)
+        self._store(self._merge(amounts, is_whole=False), number)
 
-    def _merge(self, changes: DataFrame) -> DataFrame:
+    def _merge(self, changes: DataFrame, is_whole: bool) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in changes.columns if name not in self._keys]
         return changes.groupBy(*self._keys).agg(*sums)

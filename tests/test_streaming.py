@@ -1,6 +1,7 @@
 """Streams across late rows, repeats and restarts. The chat messages are made up for the tests."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -12,11 +13,13 @@ from pyspark.errors import StreamingQueryException
 
 from cohortflow.cli import JOBS
 from cohortflow.definitions import sql_definitions
+from cohortflow.sinks import tables as stored_tables
 from cohortflow.sinks.tables import StoredTable
 from cohortflow.sources.schemas import SCHEMAS, ddl
 from cohortflow.streaming import jobs
 from cohortflow.streaming.feeds import consume, replay
 from cohortflow.streaming.tables import KeyedTable, TotalsTable
+from tests.runs import recorded_plans
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -137,7 +140,9 @@ def test_a_milestone_is_announced_once_in_the_batch_that_completes_it(spark, del
         return rows_of(deliver(jobs.stream_finished_milestones, ticks, course))
 
     assert announced(2, 2) == []
-    assert announced(1) == announced(1, 2) == [(1, 5, 9, 2)]
+    with recorded_plans() as plans:
+        assert announced(1) == announced(1, 2) == [(1, 5, 9, 2)]
+    assert plans and not any(re.search(r"FileScan parquet \[user_id", plan) for plan in plans)
 
 
 def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
@@ -165,15 +170,15 @@ def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tm
 def test_a_replay_arrives_in_several_batches(spark, tmp_path):
     rows = frame(spark, "projects", [(n,) for n in range(30)]).coalesce(1)
     sizes = []
-    stream = replay(rows, f"{tmp_path}/inbox", "projects")
+    stream = replay(course_of(spark).replacing(projects=rows), "projects", f"{tmp_path}/inbox")
     query = consume(stream, f"{tmp_path}/checkpoint", lambda batch, _: sizes.append(batch.count()))
     query.awaitTermination()
     assert sizes == [10, 10, 10]
 
 
 def test_merging_stored_changes_keeps_the_table_the_same(spark, tmp_path):
-    keyed = KeyedTable(spark, f"{tmp_path}/keyed", "id int, value int", ["id"], merge_every=2)
-    totals = TotalsTable(spark, f"{tmp_path}/sums", "id int, value bigint", ["id"], merge_every=2)
+    keyed = KeyedTable(spark, f"{tmp_path}/keyed", "id int, value int", ["id"], most_batches=2)
+    totals = TotalsTable(spark, f"{tmp_path}/sums", "id int, value bigint", ["id"], most_batches=2)
     batches = [[(1, 1, False), (2, 1, False)], [(1, 2, True)], [(3, 3, False)], [(2, 4, False)]]
     for number, rows in enumerate(batches):
         changes = frame(spark, "id int, value int, withdrawn boolean", rows)
@@ -184,3 +189,59 @@ def test_merging_stored_changes_keeps_the_table_the_same(spark, tmp_path):
     assert len(StoredTable(spark, f"{tmp_path}/keyed").batches()) == 2
     with pytest.raises(ValueError, match="ahead"):
         keyed.upsert(changes, 0)
+
+
+def test_small_batches_never_copy_or_list_a_large_table(spark, tmp_path, monkeypatch):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"], 8, 0)
+
+    opened().upsert(spark.range(100_000).selectExpr("id", "xxhash64(id) AS value"), 0)
+    opened().upsert(spark.sql("SELECT 0L AS id, 0L AS value, true AS withdrawn"), 1)
+    of_earlier_runs, table = set(tmp_path.iterdir()), opened()
+    with monkeypatch.context() as patch:
+        patch.setattr(stored_tables, "matching_paths", None)
+        for number in range(2, 42):
+            table.upsert(spark.sql(f"SELECT {number}L AS id, 0L AS value"), number)
+            assert of_earlier_runs < set(tmp_path.iterdir()) and len(set(tmp_path.iterdir())) <= 9
+    assert sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("*/*.parquet")) <= 100_042
+    assert rows_of(opened().read().selectExpr("count(*)", "count_if(value = 0)")) == [(99_999, 40)]
+
+
+def test_files_in_folders_below_the_inbox_count_unless_they_are_hidden(deliver, tmp_path):
+    for user, name in enumerate(["day=1/hour=2/a.parquet", "no-suffix", "_temporary/0/b.parquet"]):
+        file = tmp_path / "inbox" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(ddl(SCHEMAS["quiz_scores"]), [(user, 1)]), file)
+    assert rows_of(deliver(jobs.stream_latest_quiz), "user_id") == [(0,), (1,)]
+
+
+def test_a_replay_takes_in_what_a_single_file_has_gained(spark, tmp_path):
+    for attempts in ([(1, 1)], [(1, 1), (2, 5)]):
+        log = arrow_table(ddl(SCHEMAS["quiz_scores"]), attempts)
+        pq.write_table(log, tmp_path / "quiz_scores.parquet")
+        latest = jobs.stream_latest_quiz(spark, str(tmp_path), str(tmp_path))
+        assert rows_of(latest, "user_id", "quiz_id") == attempts
+
+
+def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
+    table = tmp_path / "quiz_scores.parquet"
+    table.mkdir()
+
+    def users_after(**files):
+        for name, user in files.items():
+            pq.write_table(arrow_table(ddl(SCHEMAS["quiz_scores"]), [(user, 1)]), table / name)
+        return rows_of(jobs.stream_latest_quiz(spark, str(tmp_path), str(tmp_path)), "user_id")
+
+    assert users_after(a=1, b=2, c=3) == [(1,), (2,), (3,)]
+    assert users_after(d=4) == [(1,), (2,), (3,), (4,)]
+    assert not list(tmp_path.rglob("copy-*"))
+    with pytest.raises(ValueError, match="has changed"):
+        users_after(a=5)
+
+
+def test_an_opening_at_the_end_of_time_gets_its_session(deliver):
+    end = datetime(9999, 12, 31, 23, 59, 59)
+    for landed_at in (at(0), end):
+        opening = {"user_id": 1, "quiz_id": 1, "landed_at": landed_at}
+        sessions = deliver(jobs.stream_study_sessions, [opening])
+    assert sorted(sessions.toArrow()["session_end"].to_pylist()) == [at(0), end]
