@@ -29,8 +29,10 @@ def or_empty(text: Column | str) -> Column:
 
 def printed_name(name: Column | str) -> Column:
     """A name with its first character upper-cased and all others lower-cased; null is ``---``."""
-    first, rest = F.substr(name, F.lit(1), F.lit(1)), F.substr(name, F.lit(2))
-    return or_placeholder(F.concat(F.upper(first), F.lower(rest)))
+    first = F.substr(name, F.lit(1), F.lit(1))
+    # The whole name is lowered, since the small form of a sigma depends on what precedes it.
+    rest = F.substr(F.lower(name), F.length(F.lower(first)) + 1)
+    return or_placeholder(F.concat(F.upper(first), rest))
 
 
 def display_name(preferred_name: Column | str, first_name: Column | str) -> Column:
@@ -43,6 +45,12 @@ def strip_white_space(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def name_key(name: Column | str) -> Column:
+    """The form in which typed names are compared, or null for a blank one."""
+    tidy = F.trim(F.regexp_replace(F.lower(name), f"[{WHITE_SPACE}]+", " "))
+    return F.nullif(tidy, F.lit(""))
+
+
 def email_key(email: Column | str) -> Column:
     """The form in which emails are compared, or null for text that is no address."""
     return F.when(F.contains(email, F.lit("@")), F.lower(F.trim(email)))

@@ -21,6 +21,13 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Left to itself, Spark would take a stray number such as 1830 for a year.
+_TIME_FORMATS = {
+    "timestampNTZFormat": "yyyy-MM-dd[[ ]['T']HH:mm[:ss[.SSSSSSSSS]]]",
+    "dateFormat": "yyyy-MM-dd",
+    "enableDateTimeParsingFallback": False,
+}
+
 # Spark reads a blank cell as its null text and then turns that text into null. With a text that
 # no cell holds, blank cells are null while quoted empty ones stay empty.
 _NULL_TEXT = f"blank-{uuid4().hex}"
@@ -45,7 +52,7 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
         data_type == "string" and heading not in ("", _NULL_TEXT)
         for heading, data_type in in_file.items()
     )
-    rows = spark.read.options(**CSV_DIALECT).csv(
+    rows = spark.read.options(**CSV_DIALECT, **_TIME_FORMATS).csv(
         path,
         ddl(in_file),
         mode="FAILFAST",

@@ -53,6 +53,8 @@ def scattered(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

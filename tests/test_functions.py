@@ -16,7 +16,7 @@ def check(spark, function, data_type, expected):
 
 def test_printed_name_lowers_all_but_the_first_character(spark):
     expected = {"aNA-lu vAN": "Ana-lu van", " kIT": " kit", "éLO": "Élo", "": "", None: "---"}
-    check(spark, text.printed_name, "string", expected)
+    check(spark, text.printed_name, "string", expected | {"ΩΣ": "Ως", "İNCI": "İnci"})
 
 
 def test_display_name_falls_back_only_for_a_missing_preferred_name(spark):

@@ -93,11 +93,12 @@ def test_a_snapshot_from_another_tool_is_read_by_heading(spark, tmp_path, line_e
     ]
 
 
-def test_faulty_csv_fails(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("id,at\n1,soon\n")
+@pytest.mark.parametrize("no_time", ["soon", "1830"])
+def test_faulty_csv_fails(spark, tmp_path, no_time):
+    (tmp_path / "a.csv").write_text(f"id,at\n1,{no_time}\n")
     with pytest.raises(MissingColumnError, match="name"):
         read_csv(spark, str(tmp_path), {"id": "int", "name": "string"})
-    with pytest.raises(SPARK_ERRORS, match="soon"):
+    with pytest.raises(SPARK_ERRORS, match=no_time):
         read_csv(spark, str(tmp_path), {"at": "timestamp_ntz"}).collect()
     (tmp_path / "b.csv").write_text("at,id\n2,3\n")
     with pytest.raises(SPARK_ERRORS, match="header"):
