@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.plans.agenda.daily import agenda_text
-from cohortflow.plans.evening.tally import tally_outputs
+from cohortflow.plans.evening.tally import rows_per_cohort, rows_per_project_group, tally_outputs
+from cohortflow.plans.messaging.dispatch import channel_entries
+from cohortflow.plans.messaging.recipients import opted_out_ids
 from cohortflow.plans.messaging.students import (
     MESSAGE_INPUTS,
     STUDENT_KIND,
@@ -14,17 +16,18 @@ from cohortflow.plans.messaging.students import (
     queue_messages,
 )
 from cohortflow.plans.reports.checklist import CHECKLIST_INPUTS, blank_checklist
-from cohortflow.plans.reports.progress import PROGRESS_HEADINGS, progress_report
+from cohortflow.plans.reports.progress import PROGRESS_HEADINGS, progress_lines, report_order
 from cohortflow.plans.rooms.seating import ASSIGNMENT_COLUMNS, assign_rooms
 from cohortflow.plans.roster.build import build_roster
 from cohortflow.session import side_by_side
 from cohortflow.settings import DEFAULTS, Settings
-from cohortflow.sinks.checklists import LiveChecklist
+from cohortflow.sinks.checklists import LiveChecklist, start_evening
 from cohortflow.sinks.days import replace_days
 from cohortflow.sinks.outbox import Outbox
 from cohortflow.sinks.pages import replace_page
 from cohortflow.sources.course import Course, Source, open_course
 from cohortflow.sources.csv_files import read_csv
+from cohortflow.sources.id_lists import IdList
 from cohortflow.storage import materialize, scratch_path
 from cohortflow.streaming.roster import live_roster
 
@@ -35,35 +38,50 @@ def daily_session_run(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     live_dir: str | None = None,
+    channels: IdList | None = None,
+    opt_outs: IdList | None = None,
+    archive_first: bool = False,
 ) -> DataFrame:
     """Write ``progress``, ``rooms``, ``checklist`` and ``outbox``, and count what each group got.
 
     The pages and the day's rooms are replaced, and the outbox takes only messages that it lacks,
     so the run can be repeated, or restarted after a stop at any point. The logs are read once, or
     not at all if ``live_dir`` names the output of ``stream_roster``.
+
+    Any listed ``channels`` also get the agenda and their support digest, and ``opt_outs`` lists
+    further chat ids that must not be messaged. With ``archive_first``, a filled checklist is moved
+    to ``checklist_archive``, under the day before, instead of being lost.
     """
     course = open_course(spark, source)
     folder = output_dir or scratch_path(spark, "evening")
-    roster, agenda = side_by_side(
+    roster, agenda, suppressed = side_by_side(
         spark,
         lambda: _stored_roster(course, settings, live_dir),
         lambda: agenda_text(course.table("agenda_rows"), settings),
+        lambda: opted_out_ids(course.table("users"), opt_outs),
     )
     carry = dict.fromkeys((*CHECKLIST_INPUTS, *MESSAGE_INPUTS))
-    report, seats = side_by_side(
+    posts = {} if channels is None else channel_entries(course, channels, settings)
+    checklist = start_evening(spark, folder, settings.as_of, archive_first)
+    outbox = Outbox(spark, f"{folder}/outbox")
+    for kind, entries in posts.items():
+        outbox.queue(entries, settings.as_of, kind)
+
+    lines = progress_lines(roster)
+    page, seats = side_by_side(
         spark,
-        lambda: progress_report(roster),
+        lambda: _publish_progress(lines, f"{folder}/progress"),
         lambda: materialize(assign_rooms(roster, settings, list(carry)), "seats"),
     )
-    users = course.table("users")
-    written = side_by_side(
+    rooms, *written = side_by_side(
         spark,
-        lambda: _publish_progress(report, f"{folder}/progress"),
         lambda: _publish_rooms(seats, f"{folder}/rooms", settings),
-        lambda: _publish_checklist(seats, f"{folder}/checklist"),
-        lambda: _publish_messages(seats, users, agenda, f"{folder}/outbox", settings),
+        lambda: _publish_checklist(seats, checklist),
+        lambda: _publish_messages(seats, suppressed, agenda, outbox, settings),
     )
-    return tally_outputs(*written)
+    if settings.grouping == "cohort":
+        return tally_outputs(rows_per_cohort(page, lines, rooms), rooms, *written)
+    return tally_outputs(rows_per_project_group(page, rooms), rooms, *written)
 
 
 def _stored_roster(course: Course, settings: Settings, live_dir: str | None) -> DataFrame:
@@ -71,12 +89,10 @@ def _stored_roster(course: Course, settings: Settings, live_dir: str | None) ->
     return materialize(roster, "roster")
 
 
-def _publish_progress(report: DataFrame, path: str) -> DataFrame:
-    """The page shows no ids, so it is read back as the report rows whose text it holds."""
-    replace_page(report, path, PROGRESS_HEADINGS, "row_no")
-    page = read_csv(report.sparkSession, path, dict.fromkeys(PROGRESS_HEADINGS.values(), "string"))
-    shown = materialize(page.toDF(*PROGRESS_HEADINGS).distinct(), "progress-page")
-    return report.join(shown, list(PROGRESS_HEADINGS), "left_semi")
+def _publish_progress(lines: DataFrame, path: str) -> DataFrame:
+    replace_page(lines, path, PROGRESS_HEADINGS, report_order())
+    page = read_csv(lines.sparkSession, path, dict.fromkeys(PROGRESS_HEADINGS.values(), "string"))
+    return page.toDF(*PROGRESS_HEADINGS)
 
 
 def _publish_rooms(seats: DataFrame, path: str, settings: Settings) -> DataFrame:
@@ -84,16 +100,14 @@ def _publish_rooms(seats: DataFrame, path: str, settings: Settings) -> DataFrame
     return replace_days(rooms, path, [settings.as_of])
 
 
-def _publish_checklist(seats: DataFrame, path: str) -> DataFrame:
-    checklist = LiveChecklist(seats.sparkSession, path)
+def _publish_checklist(seats: DataFrame, checklist: LiveChecklist) -> DataFrame:
     checklist.reset()
-    checklist.fill(blank_checklist(seats).withColumnRenamed("row_no", "sheet_row"))
-    return checklist.read()
+    checklist.fill(blank_checklist(seats).withColumnRenamed("row_no", "sheet_row"), numbered=False)
+    return checklist.cells()
 
 
 def _publish_messages(
-    seats: DataFrame, users: DataFrame, agenda: str, path: str, settings: Settings
+    seats: DataFrame, suppressed: DataFrame, agenda: str, outbox: Outbox, settings: Settings
 ) -> DataFrame:
-    outbox = Outbox(seats.sparkSession, path)
-    queue_messages(outbox, compose_messages(seats, users, agenda, settings), settings)
+    queue_messages(outbox, compose_messages(seats, suppressed, agenda, settings), settings)
     return outbox.queued(settings.as_of, STUDENT_KIND)

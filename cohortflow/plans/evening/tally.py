@@ -5,6 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.text import or_placeholder
+
+
+def rows_per_project_group(page: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The ``progress_rows`` that the page itself has for each group of projects."""
+    groups = rooms.select(or_placeholder("project_name").alias("project_name"), "group_name")
+    return (
+        page.groupBy("project_name")
+        .count()
+        .join(groups.distinct(), "project_name")
+        .groupBy("group_name")
+        .agg(F.sum("count").alias("progress_rows"))
+    )
+
+
+def rows_per_cohort(page: DataFrame, lines: DataFrame, rooms: DataFrame) -> DataFrame:
+    """The ``progress_rows`` of each cohort, which the page does not show.
+
+    Raises:
+        RuntimeError: Unless the page has exactly the ``lines``, each as often as it should.
+    """
+    checksum = F.count("*"), F.sum(F.xxhash64(*page.columns).cast("decimal(20)"))
+    if page.agg(*checksum).first() != lines.agg(*checksum).first():
+        raise RuntimeError("the progress page does not hold the rows that were written to it")
+    shown = rooms.join(lines, "user_id", "left_semi")
+    return shown.groupBy("group_name").agg(F.count("*").alias("progress_rows"))
+
 
 def tally_outputs(
     progress: DataFrame, rooms: DataFrame, checklist: DataFrame, messages: DataFrame
@@ -12,13 +39,11 @@ def tally_outputs(
     """Per ``group_name``: the rows of each output, its range of rooms and messages by status."""
     statuses = messages.selectExpr("bigint(recipient_key) AS user_id", "delivery_status")
     lines = checklist.groupBy(F.expr("breakout_room AS room")).agg(F.count("*").alias("lines"))
-    return (
-        rooms.join(progress.select("user_id", "row_no"), "user_id", "left")
-        .join(statuses, "user_id", "left")
+    counts = (
+        rooms.join(statuses, "user_id", "left")
         .groupBy("room")
         .agg(
             F.any_value("group_name").alias("group_name"),
-            F.count("row_no").alias("progress_rows"),
             F.count("delivery_status").alias("messages"),
             F.expr("count_if(delivery_status = 'send') AS to_send"),
             F.expr("count_if(delivery_status = 'suppressed') AS suppressed"),
@@ -27,7 +52,6 @@ def tally_outputs(
         .join(lines, "room", "left")
         .groupBy("group_name")
         .agg(
-            F.sum("progress_rows").alias("progress_rows"),
             F.expr("coalesce(sum(lines), 0) AS checklist_rows"),
             F.sum("messages").alias("messages"),
             F.count("*").alias("rooms"),
@@ -36,3 +60,6 @@ def tally_outputs(
             *(F.sum(status).alias(status) for status in ("to_send", "suppressed", "no_id")),
         )
     )
+    return counts.join(progress, "group_name", "left").selectExpr(
+        "group_name", "coalesce(progress_rows, 0) AS progress_rows", *counts.columns[1:]
+    )

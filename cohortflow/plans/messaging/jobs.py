@@ -1,14 +1,26 @@
-"""Jobs that queue messages in ``outbox`` or write the groups' texts. Reruns add nothing."""
+"""Jobs that queue messages in ``outbox`` or write the groups' texts. Reruns add nothing.
+
+``channels`` lists the channels to post in, by default all that have ever had a message.
+``opt_outs`` lists chat ids that must not be messaged, besides those that accounts have opted out.
+"""
 
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.plans.agenda.daily import agenda_text
 from cohortflow.plans.messaging.channels import agendas_per_channel, staff_message
+from cohortflow.plans.messaging.dispatch import (
+    AGENDA_KIND,
+    UNREACHABLE_HEADINGS,
+    channel_entries,
+    number_students,
+    student_entries,
+)
 from cohortflow.plans.messaging.groups import (
     ANNOUNCEMENT_INPUTS,
     BRIEFING_INPUTS,
@@ -17,21 +29,33 @@ from cohortflow.plans.messaging.groups import (
     with_opening,
 )
 from cohortflow.plans.messaging.notices import plan_week
-from cohortflow.plans.messaging.recipients import with_delivery_status
-from cohortflow.plans.messaging.students import MESSAGE_INPUTS, compose_messages, queue_messages
+from cohortflow.plans.messaging.recipients import opted_out_ids, with_delivery_status
+from cohortflow.plans.messaging.students import (
+    MESSAGE_INPUTS,
+    STUDENT_KIND,
+    compose_messages,
+    message_details,
+    queue_messages,
+    with_message,
+)
 from cohortflow.plans.rooms.seating import seat_students
 from cohortflow.plans.roster.build import MEMBER_TABLES
+from cohortflow.session import side_by_side
 from cohortflow.settings import DEFAULTS, Settings
 from cohortflow.sinks.outbox import Outbox
+from cohortflow.sinks.pages import replace_page
 from cohortflow.sinks.texts import replace_group_texts
-from cohortflow.sources.course import Source, open_course
+from cohortflow.sources.course import Course, Source, open_course
+from cohortflow.sources.id_lists import IdList, read_channels
 from cohortflow.storage import materialize, output_path
 
 
-def recipient_status(spark: SparkSession, source: Source) -> DataFrame:
+def recipient_status(
+    spark: SparkSession, source: Source, opt_outs: IdList | None = None
+) -> DataFrame:
     """Decide for every account whether it may be messaged, opted out, or has no usable chat id."""
     users = open_course(spark, source).table("users")
-    return with_delivery_status(users.select("user_id", "slack_id"), users)
+    return with_delivery_status(users.select("user_id", "slack_id"), opted_out_ids(users, opt_outs))
 
 
 def student_messages(
@@ -39,16 +63,50 @@ def student_messages(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    opt_outs: IdList | None = None,
 ) -> DataFrame:
     """Queue each student's message, with room, roommates, agenda and the weekday's notice."""
-    course = open_course(spark, source)
-    seats = seat_students(course, settings, carry=MESSAGE_INPUTS)
-    agenda = agenda_text(course.table("agenda_rows"), settings)
-    messages = compose_messages(seats, course.table("users"), agenda, settings)
+    inputs = _message_inputs(open_course(spark, source), settings, opt_outs)
+    messages = compose_messages(*inputs, settings)
     queue_messages(_outbox(spark, output_dir), messages, settings)
     return messages
 
 
+def message_dispatch(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    channels: IdList | None = None,
+    opt_outs: IdList | None = None,
+) -> DataFrame:
+    """Queue the evening's agendas, digests and student messages, each kind in sending order.
+
+    Students without a usable chat id are listed on the CSV page ``unreachable``, for staff to
+    message personally.
+    """
+    course, outbox = open_course(spark, source), _outbox(spark, output_dir)
+
+    def to_students() -> DataFrame:
+        seats, suppressed, agenda = _message_inputs(course, settings, opt_outs)
+        return with_message(number_students(message_details(seats, suppressed)), agenda, settings)
+
+    entries, personal = side_by_side(
+        spark, lambda: channel_entries(course, channels, settings), to_students
+    )
+    entries[STUDENT_KIND] = student_entries(personal)
+    for kind, rows in entries.items():
+        outbox.queue(rows, settings.as_of, kind)
+    replace_page(
+        personal.where("delivery_status = 'no_id'"),
+        output_path(spark, output_dir, "unreachable"),
+        UNREACHABLE_HEADINGS,
+        ["room", "seat"],
+    )
+    labelled = (rows.select(F.lit(kind).alias("kind"), "*") for kind, rows in entries.items())
+    return reduce(DataFrame.union, labelled).withColumnRenamed("text", "message")
+
+
 def weekday_notices(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -77,14 +135,14 @@ def channel_agendas_daily(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    channels: IdList | None = None,
 ) -> DataFrame:
     """Queue the day's agenda for every chat channel."""
-    messages, agenda_rows = open_course(spark, source).tables("chat_messages", "agenda_rows")
-    agendas = materialize(agendas_per_channel(messages, agenda_rows, "daily", settings), "agendas")
+    agendas = _channel_agendas(open_course(spark, source), channels, "daily", settings)
     entries = agendas.selectExpr(
         "channel_id AS recipient_key", "channel_id AS channel", "agenda AS text"
     )
-    _outbox(spark, output_dir).queue(entries, settings.as_of, "channel_daily")
+    _outbox(spark, output_dir).queue(entries, settings.as_of, AGENDA_KIND)
     return agendas.withColumnRenamed("agenda", "message")
 
 
@@ -93,13 +151,13 @@ def channel_agendas_weekly(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    channels: IdList | None = None,
 ) -> DataFrame:
     """Queue the week's agendas, day by day, for every chat channel.
 
     They are filed under the week's Monday, so running again on another weekday adds nothing.
     """
-    messages, agenda_rows = open_course(spark, source).tables("chat_messages", "agenda_rows")
-    agendas = materialize(agendas_per_channel(messages, agenda_rows, "weekly", settings), "agendas")
+    agendas = _channel_agendas(open_course(spark, source), channels, "weekly", settings)
     entries = agendas.selectExpr(
         "concat(channel_id, '/', day) AS recipient_key",
         "channel_id AS channel",
@@ -140,5 +198,22 @@ def staff_briefings(
     return blocks
 
 
+def _message_inputs(course: Course, settings: Settings, opt_outs: IdList | None) -> list:
+    """The seats, the suppressed chat ids and the text of the agenda."""
+    return side_by_side(
+        course.spark,
+        lambda: seat_students(course, settings, carry=MESSAGE_INPUTS),
+        lambda: opted_out_ids(course.table("users"), opt_outs),
+        lambda: agenda_text(course.table("agenda_rows"), settings),
+    )
+
+
+def _channel_agendas(
+    course: Course, channels: IdList | None, frequency: str, settings: Settings
+) -> DataFrame:
+    chosen, agenda_rows = read_channels(course, channels), course.table("agenda_rows")
+    return materialize(agendas_per_channel(chosen, agenda_rows, frequency, settings), "agendas")
+
+
 def _outbox(spark: SparkSession, output_dir: str | None) -> Outbox:
     return Outbox(spark, output_path(spark, output_dir, "outbox"))

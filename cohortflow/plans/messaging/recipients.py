@@ -6,24 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import is_chat_id
+from cohortflow.operators.skew import salted_join
+from cohortflow.sources.id_lists import IdList, read_ids
 from cohortflow.storage import materialize
 
 
-def with_delivery_status(people: DataFrame, users: DataFrame) -> DataFrame:
+def opted_out_ids(users: DataFrame, listed: IdList | None = None) -> DataFrame:
+    """Every ``slack_id`` that some account has opted out, or that staff have ``listed``."""
+    ids = users.where("opted_out AND slack_id IS NOT NULL").select("slack_id")
+    if listed is not None:
+        ids = ids.union(read_ids(users.sparkSession, listed).select("id"))
+    return materialize(ids.distinct(), "opt-outs")
+
+
+def with_delivery_status(people: DataFrame, suppressed: DataFrame) -> DataFrame:
     """Add ``delivery_status`` by ``slack_id``: ``suppressed``, ``send`` or ``no_id``.
 
     An opt-out belongs to the chat id, so it covers every account that shares the id.
     """
-    opt_outs = (
-        users.where("opted_out AND slack_id IS NOT NULL")
-        .selectExpr("slack_id", "true AS is_suppressed")
-        .distinct()
-    )
     status = (
         F.when(F.col("is_suppressed"), "suppressed")
         .when(is_chat_id("slack_id"), "send")
         .otherwise("no_id")
     )
-    return people.join(materialize(opt_outs, "opt-outs"), "slack_id", "left").select(
+    marked = suppressed.withColumn("is_suppressed", F.lit(True))
+    return salted_join(people, marked, ["slack_id"], "left").select(
         *people.columns, status.alias("delivery_status")
     )

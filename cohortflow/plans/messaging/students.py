@@ -18,17 +18,31 @@ MESSAGE_INPUTS = (*NAME_COLUMNS, "slack_id")
 
 
 def compose_messages(
-    seats: DataFrame, users: DataFrame, agenda: str, settings: Settings
+    seats: DataFrame, suppressed: DataFrame, agenda: str, settings: Settings
 ) -> DataFrame:
-    """One ``message`` per seated student, with the details it is made of.
+    """One ``message`` per seated student, with the details it is made of."""
+    return with_message(message_details(seats, suppressed), agenda, settings).select(
+        "user_id",
+        "slack_id",
+        "room",
+        "display_name",
+        "roommates",
+        "notice",
+        "delivery_status",
+        "message",
+    )
+
 
-    The long text is added last, so it passes through no shuffle.
-    """
-    details = with_delivery_status(with_roommates(seats), users).select(
-        "user_id", "slack_id", "room", "display_name", "roommates", "delivery_status"
+def message_details(seats: DataFrame, suppressed: DataFrame) -> DataFrame:
+    """What differs between the messages of the seated students."""
+    details = with_delivery_status(with_roommates(seats), suppressed).select(
+        "user_id", "slack_id", "room", "seat", "display_name", "roommates", "delivery_status"
     )
-    details = materialize(details, "message-details")
+    return materialize(details, "message-details")
 
+
+def with_message(details: DataFrame, agenda: str, settings: Settings) -> DataFrame:
+    """Add the ``notice`` and the whole ``message``. Do it last, so that no shuffle carries it."""
     wording = settings.wording
     name = F.col("display_name")
     greetings = [fill_template(greeting, name=name) for greeting in wording.personal_greetings]
@@ -44,16 +58,7 @@ def compose_messages(
         _notice_text(notice, details, settings),
         F.lit("\n".join([wording.footer, *links])),
     )
-    return details.select(
-        "user_id",
-        "slack_id",
-        "room",
-        "display_name",
-        "roommates",
-        F.lit(notice).cast("string").alias("notice"),
-        "delivery_status",
-        message.alias("message"),
-    )
+    return details.withColumns({"notice": F.lit(notice).cast("string"), "message": message})
 
 
 def queue_messages(outbox: Outbox, messages: DataFrame, settings: Settings) -> None:

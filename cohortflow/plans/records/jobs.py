@@ -19,7 +19,9 @@ from cohortflow.sinks.checklists import PRINTED_HEADINGS, ChecklistArchive
 from cohortflow.sinks.pages import append_to_page, page_extents
 from cohortflow.sinks.tables import StoredTable
 from cohortflow.sources.course import Source, open_course
-from cohortflow.storage import output_path
+from cohortflow.storage import materialize, output_path
+
+_TIME_OF_ROW = {"quiz_scores": "submitted_at", "project_tasks_complete": "timestamp_completed"}
 
 
 def best_score_upsert(
@@ -27,19 +29,18 @@ def best_score_upsert(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    since: date | None = None,
+    updates: str | None = None,
 ) -> DataFrame:
-    """Merge recent attempts into the table ``best_scores``, and show what became of each key.
+    """Merge attempts into the table ``best_scores``, and show what became of each key.
 
-    Recent means from ``since`` on, by default the start of last month. A missing table is first
-    built from the attempts before then.
+    All attempts of the source are merged, however old they are, or else just those in the Parquet
+    batch ``updates``. A missing table is first built from the source.
     """
-    attempts = open_course(spark, source).table("quiz_scores")
-    is_earlier = F.col("submitted_at") < midnight(since or _start_of_last_month(settings))
     table = StoredTable(spark, output_path(spark, output_dir, "best_scores"))
-    if not table.exists():
-        table.replace(best_scores(attempts.where(is_earlier)))
-    merge_best_scores(table, attempts.where(~is_earlier))
+    history, batch = _history_and_batch(table, source, "quiz_scores", updates, settings)
+    if history is not None:
+        table.replace(best_scores(history))
+    merge_best_scores(table, batch)
     return table.read()
 
 
@@ -48,19 +49,18 @@ def verification_upsert(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
-    since: date | None = None,
+    updates: str | None = None,
 ) -> DataFrame:
-    """Merge the flags of recent and undated ticks into the table ``task_completions``.
+    """Merge the flags of ticks into the table ``task_completions``.
 
-    Recent means from ``since`` on, by default the start of last month. A missing table is first
-    built from the ticks before then.
+    All ticks of the source are merged, however old they are, or else just those in the Parquet
+    batch ``updates``. A missing table is first built from the source.
     """
-    ticks = open_course(spark, source).table("project_tasks_complete")
-    is_earlier = F.col("timestamp_completed") < midnight(since or _start_of_last_month(settings))
     table = StoredTable(spark, output_path(spark, output_dir, "task_completions"))
-    if not table.exists():
-        table.replace(task_completions(ticks.where(is_earlier)))
-    merge_verifications(table, ticks.where(~is_earlier.eqNullSafe(True)))
+    history, batch = _history_and_batch(table, source, "project_tasks_complete", updates, settings)
+    if history is not None:
+        table.replace(task_completions(history))
+    merge_verifications(table, batch)
     return table.read()
 
 
@@ -92,16 +92,18 @@ def checklist_archive(
 def checklist_append_extents(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Append new evenings, room by room, to ``checklist_page`` and report each room's cells.
+    """Append new lines, room by room, to ``checklist_page`` and report each room's cells.
 
-    The backlog goes in one append and the latest evening in another.
+    The backlog goes in one append and the latest evening in another. Lines that arrive after their
+    room was appended go to the end of the page, as a further block of that room.
     """
     order = ["session_date", F.asc_nulls_last("breakout_room"), "sheet_row"]
     checklists = open_course(spark, source).table("filled_checklists")
     lines = checklists.select("session_date", "sheet_row", *PRINTED_HEADINGS).distinct()
     page = StoredTable(spark, output_path(spark, output_dir, "checklist_page"))
-    if page.exists() and (appended_until := _latest_evening(page.read())):
-        lines = lines.where(F.col("session_date") > appended_until)
+    if page.exists():
+        new_lines = lines.join(page.read(), ["session_date", "sheet_row"], "left_anti")
+        lines = materialize(new_lines, "new-lines")
 
     latest = _latest_evening(checklists)
     append_to_page(page, lines.where(F.col("session_date") < latest), order)
@@ -113,5 +115,21 @@ def _latest_evening(checklists: DataFrame) -> date | None:
     return checklists.agg(F.max("session_date")).first()[0]
 
 
-def _start_of_last_month(settings: Settings) -> date:
-    return (settings.as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
+def _history_and_batch(
+    table: StoredTable, source: Source, log: str, updates: str | None, settings: Settings
+) -> tuple[DataFrame | None, DataFrame]:
+    """The rows to build ``table`` from if it is missing, and the rows to merge into it.
+
+    Without ``updates``, a new table is built from the rows dated before last month, so that its
+    first merge shows what has changed since.
+    """
+    course = open_course(table.spark, source)
+    if updates:
+        batch = course.replacing(**{log: table.spark.read.parquet(updates)}).table(log)
+        return None if table.exists() else course.table(log), batch
+    rows = course.table(log)
+    if table.exists():
+        return None, rows
+    last_month = (settings.as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
+    is_earlier = F.col(_TIME_OF_ROW[log]) < midnight(last_month)
+    return rows.where(is_earlier), rows.where(~is_earlier.eqNullSafe(True))

@@ -23,8 +23,15 @@ def best_scores(attempts: DataFrame) -> DataFrame:
 
 
 def merge_best_scores(table: StoredTable, attempts: DataFrame) -> None:
-    """Bring a table of :func:`best_scores` up to date, accepting only improvements."""
-    table.upsert(best_scores(attempts), _SCORE_KEY, "incoming.score > stored.score")
+    """Bring a table of :func:`best_scores` up to date, accepting only improvements.
+
+    A late row can also show that the same score was reached sooner.
+    """
+    is_better = (
+        "incoming.score > stored.score"
+        " OR incoming.score = stored.score AND incoming.submitted_at < stored.submitted_at"
+    )
+    table.upsert(best_scores(attempts), _SCORE_KEY, is_better)
 
 
 def task_completions(ticks: DataFrame) -> DataFrame:

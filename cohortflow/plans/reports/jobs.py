@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.plans.messaging.recipients import with_delivery_status
+from cohortflow.plans.messaging.recipients import opted_out_ids, with_delivery_status
 from cohortflow.plans.reports.checklist import CHECKLIST_INPUTS, blank_checklist, room_spans
 from cohortflow.plans.reports.progress import (
     PROGRESS_HEADINGS,
@@ -15,10 +15,10 @@ from cohortflow.plans.reports.progress import (
 from cohortflow.plans.rooms.seating import seat_students
 from cohortflow.plans.roster.build import build_roster
 from cohortflow.settings import DEFAULTS, Settings
-from cohortflow.sinks.checklists import LiveChecklist
+from cohortflow.sinks.checklists import start_evening
 from cohortflow.sinks.pages import replace_page
 from cohortflow.sources.course import Source, open_course
-from cohortflow.storage import materialize, output_path
+from cohortflow.storage import materialize, output_path, scratch_path
 
 
 def progress_report_export(
@@ -30,7 +30,7 @@ def progress_report_export(
     """Replace the CSV page ``progress``, which shows how far each active student has got."""
     roster = build_roster(open_course(spark, source), settings, lessons=False)
     report = progress_report(materialize(roster.select(*PROGRESS_INPUTS), "roster"))
-    replace_page(report, output_path(spark, output_dir, "progress"), PROGRESS_HEADINGS, "row_no")
+    replace_page(report, output_path(spark, output_dir, "progress"), PROGRESS_HEADINGS, ["row_no"])
     return report
 
 
@@ -40,7 +40,7 @@ def progress_summary(
     """Count the students, and those reachable by chat, by project, cohort and progress status."""
     course = open_course(spark, source)
     roster = build_roster(course, settings, lessons=False)
-    return progress_totals(with_delivery_status(roster, course.table("users")))
+    return progress_totals(with_delivery_status(roster, opted_out_ids(course.table("users"))))
 
 
 def attendance_sheet(
@@ -48,12 +48,17 @@ def attendance_sheet(
     source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
+    archive_first: bool = False,
 ) -> DataFrame:
-    """Replace the CSV page ``checklist`` with the evening's blank attendance sheet."""
+    """Replace the CSV page ``checklist`` with the evening's blank attendance sheet.
+
+    With ``archive_first``, a filled page is moved to ``checklist_archive``, under the day before.
+    """
     seats = seat_students(open_course(spark, source), settings, carry=CHECKLIST_INPUTS)
     lines = materialize(blank_checklist(seats), "checklist")
-    checklist = LiveChecklist(spark, output_path(spark, output_dir, "checklist"))
-    checklist.fill(lines.withColumnRenamed("row_no", "sheet_row"))
+    folder = output_dir or scratch_path(spark, "evening")
+    checklist = start_evening(spark, folder, settings.as_of, archive_first)
+    checklist.fill(lines.withColumnRenamed("row_no", "sheet_row"), numbered=False)
     return lines
 
 

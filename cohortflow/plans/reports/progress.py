@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import or_placeholder
@@ -20,15 +20,26 @@ _ORDER = ("project_name", "project_idx", "milestone_idx", "task_idx")
 PROGRESS_INPUTS = ("user_id", "first_name", "last_name", "milestone", "task", *_ORDER)
 
 
-def progress_report(roster: DataFrame) -> DataFrame:
-    """A stored roster as numbered report rows. Students without progress lead their project."""
-    rows = roster.select(*PROGRESS_INPUTS).withColumnRenamed("first_name", "name")
-    numbered = number_rows(rows, [*(F.desc_nulls_first(name) for name in _ORDER), "user_id"])
-    return numbered.select(
-        "row_no", "user_id", *(or_placeholder(name).alias(name) for name in PROGRESS_HEADINGS)
+def report_order() -> list[Column]:
+    """The order of :func:`progress_lines`. Students without progress lead their project."""
+    return [*(F.desc_nulls_first(f"by_{name}") for name in _ORDER), F.col("user_id")]
+
+
+def progress_lines(roster: DataFrame) -> DataFrame:
+    """Each student's cells of the progress page, beside the keys that order them."""
+    return roster.withColumnRenamed("first_name", "name").select(
+        "user_id",
+        *(or_placeholder(name).alias(name) for name in PROGRESS_HEADINGS),
+        *(F.col(name).alias(f"by_{name}") for name in _ORDER),
     )
 
 
+def progress_report(roster: DataFrame) -> DataFrame:
+    """A stored roster as numbered report rows."""
+    numbered = number_rows(progress_lines(roster), report_order())
+    return numbered.select("row_no", "user_id", *PROGRESS_HEADINGS)
+
+
 def progress_totals(roster: DataFrame) -> DataFrame:
     """Count a roster that has ``delivery_status`` by project, cohort and status, with subtotals.
 

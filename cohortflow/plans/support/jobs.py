@@ -5,18 +5,20 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortflow.functions.times import midnight
 from cohortflow.operators.pagerank import weighted_pagerank
+from cohortflow.plans.rooms.seating import seat_students
 from cohortflow.plans.support.replies import help_given, response_times
+from cohortflow.plans.support.requesters import trace_requests
 from cohortflow.plans.support.requests import (
     digest_per_channel,
     distinct_requests,
     frequent_requesters,
+    recent_requests,
 )
 from cohortflow.settings import DEFAULTS, Settings
 from cohortflow.sources.course import Source, open_course
+from cohortflow.sources.id_lists import IdList, read_channels
 
 
 def support_requests(
@@ -27,18 +29,31 @@ def support_requests(
     return distinct_requests(messages, settings.support_bot)
 
 
+def requester_accounts(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Trace every support request from its typed name to an account and tonight's room."""
+    course = open_course(spark, source)
+    tables = course.tables("chat_messages", "users", "user_projects", "projects")
+    return trace_requests(*tables, seat_students(course, settings), settings.support_bot)
+
+
 def support_digest(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, until: date | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    until: date | None = None,
+    channels: IdList | None = None,
 ) -> DataFrame:
     """Tell each channel how many requests since yesterday were answered and who is waiting.
 
-    The period runs from 00:00 yesterday to the newest message, or to 00:00 on ``until``.
+    The period runs from 00:00 yesterday to the newest message, or to 00:00 on ``until``. Exactly
+    the listed ``channels`` get a digest, or else all that have ever had a message.
     """
-    messages = open_course(spark, source).table("chat_messages")
-    recent = messages.where(F.col("ts") >= midnight(settings.yesterday))
-    if until:
-        recent = recent.where(F.col("ts") < midnight(until))
-    return digest_per_channel(distinct_requests(recent, settings.support_bot), channels=messages)
+    course = open_course(spark, source)
+    messages, chosen = course.table("chat_messages"), read_channels(course, channels)
+    digests = digest_per_channel(recent_requests(messages, settings, until), chosen)
+    return digests if channels is None else digests.join(chosen, "channel_id", "left_semi")
 
 
 def support_response_times(

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.text import fill_template, or_empty, strip_white_space
-from cohortflow.functions.times import time_slot
+from cohortflow.functions.times import midnight, time_slot
+from cohortflow.settings import Settings
 from cohortflow.storage import materialize
 
 # Any trace of attention counts, even an empty list of reactions.
@@ -21,20 +24,31 @@ DIGEST = (
 )
 
 
-def distinct_requests(messages: DataFrame, bot_id: str) -> DataFrame:
+def distinct_requests(messages: DataFrame, bot_id: str, *more: Column) -> DataFrame:
     """One row per request of the support bot, with its ``requester`` and whether ``answered``.
 
-    A request reads ``Name (project): problem``. Only the name enters the shuffle.
+    A request reads ``Name (project): problem``. Only the name, and any ``more`` columns, are
+    shuffled.
     """
-    requester = strip_white_space(F.substring_index(or_empty("text"), "(", 1))
-    answered = F.expr(IS_ANSWERED)
+    requester = strip_white_space(F.substring_index(or_empty("text"), "(", 1)).alias("requester")
+    answered = F.expr(IS_ANSWERED).alias("answered")
     return (
         messages.where(F.col("bot_id") == bot_id)
-        .select("channel_id", "ts", requester.alias("requester"), answered.alias("answered"))
+        .select("channel_id", "ts", requester, answered, *more)
         .distinct()
     )
 
 
+def recent_requests(
+    messages: DataFrame, settings: Settings, until: date | None = None
+) -> DataFrame:
+    """The distinct requests from 00:00 yesterday to the newest one, or to 00:00 on ``until``."""
+    recent = messages.where(F.col("ts") >= midnight(settings.yesterday))
+    if until:
+        recent = recent.where(F.col("ts") < midnight(until))
+    return distinct_requests(recent, settings.support_bot)
+
+
 def digest_per_channel(requests: DataFrame, channels: DataFrame) -> DataFrame:
     """Count each channel's requests and name those who are ``waiting``, newest first.
 

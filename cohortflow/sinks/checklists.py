@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.times import day_label
-from cohortflow.sinks.pages import csv_writer, replace_page
+from cohortflow.operators.ordering import number_rows
+from cohortflow.sinks.pages import FIRST_DATA_ROW, csv_writer, replace_page
 from cohortflow.sources.csv_files import read_csv
-from cohortflow.sources.schemas import SCHEMAS, conform, no_rows
+from cohortflow.sources.schemas import SCHEMAS, MissingColumnError, conform, no_rows
 from cohortflow.storage import matching_paths
 
 # The sheet's headings: eight printed columns, then the ones that staff fill in.
@@ -30,31 +32,59 @@ STAFF_HEADINGS = {
     "updated_tasks": "Updated their project tasks",
     "comment_text": "Any comment?",
 }
-_HEADINGS = {"sheet_row": "Row", **PRINTED_HEADINGS, **STAFF_HEADINGS}
+_HEADINGS = PRINTED_HEADINGS | STAFF_HEADINGS
+_NUMBERED_HEADINGS = {"sheet_row": "Row"} | _HEADINGS
 _ARCHIVE_SCHEMA = SCHEMAS["filled_checklists"]
-_LIVE_SCHEMA = {name: _ARCHIVE_SCHEMA[name] for name in _HEADINGS}
 
 
 class LiveChecklist:
-    """The CSV page of the current evening. Each line starts with its row number on the sheet."""
+    """The CSV page of the current evening.
+
+    A line's row on the sheet is its place on the page, unless the page has a further column
+    ``Row``, as the export of a sheet with gaps does.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def read(self) -> DataFrame:
-        headed = {_HEADINGS[name]: data_type for name, data_type in _LIVE_SCHEMA.items()}
-        return read_csv(self.spark, self.path, headed).toDF(*_HEADINGS)
+    def cells(self) -> DataFrame:
+        """The lines without their row numbers."""
+        return self._read(_HEADINGS)
 
-    def fill(self, lines: DataFrame) -> None:
-        replace_page(lines, self.path, _HEADINGS, "sheet_row")
+    def read(self) -> DataFrame:
+        """The lines with their ``sheet_row``."""
+        try:
+            return self._read(_NUMBERED_HEADINGS)
+        except MissingColumnError:
+            place = F.struct(F.input_file_name(), F.monotonically_increasing_id())
+            lines = self.cells().withColumn("place", place)
+            return number_rows(lines, ["place"], "sheet_row", FIRST_DATA_ROW).drop("place")
+
+    def fill(self, lines: DataFrame, numbered: bool = True) -> None:
+        """Replace the page with lines in the order of ``sheet_row``, shown if ``numbered``."""
+        replace_page(lines, self.path, _NUMBERED_HEADINGS if numbered else _HEADINGS, ["sheet_row"])
 
     def reset(self) -> None:
         """Leave the header and nothing else."""
-        self.fill(no_rows(self.spark, _LIVE_SCHEMA))
+        self.fill(no_rows(self.spark, _ARCHIVE_SCHEMA), numbered=False)
 
     def has_lines(self) -> bool:
-        return bool(matching_paths(self.spark, f"{self.path}/*.csv")) and not self.read().isEmpty()
+        return self._has_any("true")
+
+    def is_filled_in(self) -> bool:
+        """Whether staff have touched any box or comment since the sheet was printed."""
+        untouched = "NOT (is_here OR seen_instructor OR updated_tasks) AND comment_text = ''"
+        return self._has_any(f"({untouched}) IS NOT TRUE")
+
+    def _has_any(self, condition: str) -> bool:
+        if not matching_paths(self.spark, f"{self.path}/*.csv"):
+            return False
+        return not self.cells().where(condition).isEmpty()
+
+    def _read(self, headings: Mapping[str, str]) -> DataFrame:
+        headed = {heading: _ARCHIVE_SCHEMA[name] for name, heading in headings.items()}
+        return read_csv(self.spark, self.path, headed).toDF(*headings)
 
 
 class ChecklistArchive:
@@ -68,10 +98,10 @@ class ChecklistArchive:
         """Archive each distinct line once, replacing only the evenings that the lines are from."""
         lines = (
             conform(checklists, _ARCHIVE_SCHEMA, "the checklist")
+            # One shuffle brings repeats together, gathers small evenings and splits large ones.
+            .repartitionByRange("session_date", "sheet_row")
             .distinct()
             .withColumn("label", day_label("session_date"))
-            # Gathers small evenings into few files, and still splits a large one among tasks.
-            .hint("rebalance", "label")
         )
         csv_writer(lines).option("partitionOverwriteMode", "dynamic").partitionBy("label").csv(
             self.path
@@ -107,3 +137,17 @@ def roll_over(
         elif not lines.subtract(archived).isEmpty():
             raise FileExistsError(f"{evening} is already archived with other lines")
     live.reset()
+
+
+def start_evening(
+    spark: SparkSession, folder: str, as_of: date, archive_first: bool
+) -> LiveChecklist:
+    """The ``checklist`` of a folder, ready to be replaced by the sheet for ``as_of``.
+
+    With ``archive_first``, a page that staff have filled in is rolled over into the folder's
+    ``checklist_archive``. The blank page that a rerun finds there is never archived.
+    """
+    live = LiveChecklist(spark, f"{folder}/checklist")
+    if archive_first and live.is_filled_in():
+        roll_over(live, ChecklistArchive(spark, f"{folder}/checklist_archive"), as_of)
+    return live

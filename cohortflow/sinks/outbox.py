@@ -17,6 +17,7 @@ OUTBOX_SCHEMA = {
     "channel": "string",
     "text": "string",
     "delivery_status": "string",
+    "send_no": "bigint",
 }
 
 
@@ -30,11 +31,12 @@ class Outbox:
         """Store the entries whose recipient has none of this day and kind yet.
 
         ``entries`` has one row per ``recipient_key``, with ``channel``, ``text`` and, unless all
-        are to be sent, ``delivery_status``.
+        are to be sent, ``delivery_status``. An optional ``send_no`` tells the sender their order.
         """
         constants = {"as_of": F.lit(as_of), "kind": F.lit(kind)}
-        if "delivery_status" not in entries.columns:
-            constants["delivery_status"] = F.lit("send")
+        for name, default in {"delivery_status": "send", "send_no": None}.items():
+            if name not in entries.columns:
+                constants[name] = F.lit(default).cast(OUTBOX_SCHEMA[name])
         entries = conform(entries.withColumns(constants), OUTBOX_SCHEMA, "the outbox entries")
         self._table.append_new(entries, ["recipient_key"], within=_filed_under(as_of, kind))
 

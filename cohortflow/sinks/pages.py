@@ -28,25 +28,29 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     )
 
 
-def replace_page(rows: DataFrame, path: str, headings: Mapping[str, str], order: str) -> None:
+def replace_page(rows: DataFrame, path: str, headings: Mapping[str, str], order: Order) -> None:
     """Replace a CSV page with the columns named in ``headings``; no rows leave the header alone.
 
     The page is a folder of parts. Each has the header, and their names sort in row order.
     """
-    csv_writer(rows.orderBy(order).select(*headings).toDF(*headings.values())).csv(path)
+    csv_writer(rows.orderBy(*order).select(*headings).toDF(*headings.values())).csv(path)
 
 
 def append_to_page(page: StoredTable, rows: DataFrame, order: Order) -> None:
-    """Append rows to a running page, numbered as ``page_row`` from where the page ends."""
+    """Append rows to a running page, numbered as ``page_row`` from where the page ends.
+
+    Each also records the row at which its append began, as ``appended_at``.
+    """
     last_row = page.read().agg(F.max("page_row")).first()[0] if page.exists() else None
     first = FIRST_DATA_ROW if last_row is None else last_row + 1
-    page.append(number_rows(rows, order, "page_row", first))
+    appended_at = f"{first}L AS appended_at"
+    page.append(number_rows(rows, order, "page_row", first).selectExpr("*", appended_at))
 
 
 def page_extents(page: DataFrame, by: Sequence[str], shown_columns: int) -> DataFrame:
-    """The block of cells that each set of rows occupies on a running page."""
+    """The block of cells that each set of rows, within one append, occupies on a page."""
     return (
-        page.groupBy(*by)
+        page.groupBy("appended_at", *by)
         .agg(
             F.min("page_row").alias("first_row"),
             F.max("page_row").alias("last_row"),

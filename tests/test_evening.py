@@ -1,13 +1,15 @@
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from cohortflow import Settings
 from cohortflow.plans.evening import jobs
-from cohortflow.plans.reports.jobs import progress_report_export
+from cohortflow.plans.reports.jobs import attendance_sheet, progress_report_export
+from cohortflow.sinks.checklists import ChecklistArchive, LiveChecklist
 from cohortflow.sinks.outbox import Outbox
 from cohortflow.sources.course import open_course
 from cohortflow.sources.schemas import MissingColumnError
+from cohortflow.storage import materialize
 from cohortflow.streaming.jobs import stream_roster
 from tests.support import course_of, read_page, rows_of, students_on
 
@@ -82,3 +84,53 @@ def test_the_progress_page_is_in_order_and_keeps_no_stale_rows(scattered, tmp_pa
     ]
     progress_report_export(scattered, course_of(scattered), output_dir=str(tmp_path))
     assert read_page(tmp_path / "progress") == [PROGRESS_HEADER]
+
+
+@pytest.mark.parametrize(
+    "spoil, rows",
+    [
+        (lambda lines: lines.where("user_id = 1"), 1),
+        (lambda lines: lines.union(lines.where("user_id = 1")), 9),
+    ],
+)
+def test_a_lost_or_doubled_row_among_namesakes_shows(spark, monkeypatch, spoil, rows):
+    namesakes = {"users": [(n, "Kim", "Lee") for n in range(1, 9)]}
+    course = course_of(spark, **students_on({"a": 8}) | namesakes)
+
+    def write_spoilt(lines, *rest, write=jobs.replace_page):
+        write(spoil(lines), *rest)
+
+    monkeypatch.setattr(jobs, "replace_page", write_spoilt)
+    summary = jobs.daily_session_run(spark, course)
+    assert rows_of(summary, "progress_rows", "messages") == [(rows, 8)]
+    with pytest.raises(RuntimeError, match="progress page"):
+        jobs.daily_session_run(spark, course, Settings(grouping="cohort"))
+
+
+@pytest.mark.parametrize("job", [attendance_sheet, jobs.daily_session_run])
+def test_a_filled_sheet_is_archived_once_and_a_blank_one_never(scattered, tmp_path, job):
+    course = course_of(scattered, **students_on({"a": 12}))
+    live = LiveChecklist(scattered, f"{tmp_path}/checklist")
+    archive = ChecklistArchive(scattered, f"{tmp_path}/checklist_archive")
+    printed = attendance_sheet(scattered, course, output_dir=str(tmp_path))
+    ticked = live.read().selectExpr("* EXCEPT (is_here)", "sheet_row = 13 AS is_here")
+    live.fill(materialize(ticked, "ticked"), numbered=False)
+
+    for _ in range(2):
+        job(scattered, course, output_dir=str(tmp_path), archive_first=True)
+    assert rows_of(archive.read(), "sheet_row", "email", "is_here", "session_date") == [
+        (row, email, row == 13, date(2024, 1, 15))
+        for row, email in rows_of(printed, "row_no", "email")
+    ]
+    assert live.has_lines() and not live.is_filled_in()
+
+
+def test_an_evening_follows_the_lists_that_staff_keep(spark, tmp_path):
+    (tmp_path / "channels").write_text("C-new\n")
+    (tmp_path / "opt-outs").write_text("U2\n")
+    lists = {"channels": f"{tmp_path}/channels", "opt_outs": f"{tmp_path}/opt-outs"}
+    course = course_of(spark, **students_on({"a": 3}))
+    summary = jobs.daily_session_run(spark, course, output_dir=str(tmp_path), **lists)
+    assert rows_of(summary, "messages", "to_send", "suppressed") == [(3, 2, 1)]
+    posts = Outbox(spark, f"{tmp_path}/outbox").read().where("kind <> 'student'")
+    assert rows_of(posts, "kind", "channel") == [("agenda", "C-new"), ("digest", "C-new")]

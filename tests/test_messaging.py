@@ -55,7 +55,7 @@ def test_reruns_add_nothing_to_a_shared_outbox(spark, sample, tmp_path):
     outbox = Outbox(spark, f"{tmp_path}/outbox").read()
     assert dict(rows_of(outbox.groupBy("kind").count())) == {
         "staff": 2,
-        "channel_daily": 2 * channels.count(),
+        "agenda": 2 * channels.count(),
         "channel_weekly": 7 * channels.count(),
     }
     assert rows_of(outbox.where("kind = 'staff'"), "channel") == [("tutors",)] * 2

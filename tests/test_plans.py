@@ -4,8 +4,14 @@ import re
 
 import pytest
 
-from tests.runs import TABLE_JOBS, Run
-from tests.support import session_with
+from cohortflow.operators.pagerank import weighted_pagerank
+from cohortflow.operators.skew import salted_join
+from cohortflow.plans.learning.projects import assigned_ticks
+from cohortflow.sinks.checklists import ChecklistArchive
+from cohortflow.sources.course import open_course
+from tests.brute_force import pagerank_of
+from tests.runs import TABLE_JOBS, Run, recorded_plans
+from tests.support import course_of, frame, rows_of, session_with
 
 
 @pytest.fixture
@@ -49,3 +55,56 @@ def test_an_evening_scans_each_log_once_and_only_the_columns_it_needs(plans_of):
 def test_the_digest_reads_texts_of_recent_requests_only(plans_of):
     (scan,) = re.findall(r"FileScan .*text:string.*", plans_of("support_digest"))
     assert "GreaterThanOrEqual(ts,2024-01-15T00:00)" in scan and "EqualTo(bot_id,B_SUPPORT)" in scan
+
+
+def test_an_evening_sorts_its_progress_page_once(plans_of):
+    sorts = re.findall(r"rangepartitioning\((\w+)", plans_of("daily_session_run"))
+    assert sorted(sorts) == ["by_project_name", "group_name", "sheet_row"]
+
+
+def test_archiving_takes_one_shuffle(spark, sample, tmp_path):
+    checklists = open_course(spark, sample).table("filled_checklists")
+    with recorded_plans() as plans:
+        ChecklistArchive(spark, str(tmp_path)).store(checklists)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
+def test_pagerank_moves_only_scores_and_splits_a_hub(scattered):
+    weights = {(0, n): n for n in range(1, 30)} | {(n, n // 2): 1 for n in range(1, 20)}
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(scattered, "source bigint, target bigint, weight bigint", rows)
+    with recorded_plans() as plans:
+        ranks = weighted_pagerank(edges, iterations=3, edges_per_task=4)
+    assert dict(rows_of(ranks, "vertex", "score")) == pytest.approx(pagerank_of(weights, 3))
+    down_to_the_edges = plans[-1].partition("SortMergeJoin")[2].partition("InMemoryTableScan")
+    assert down_to_the_edges[1] and "Exchange" not in down_to_the_edges[0]
+
+
+def test_the_ticks_of_a_busy_user_are_joined_in_several_tasks(scattered):
+    course = course_of(
+        scattered,
+        projects=[(1, "a")],
+        project_milestones=[(1, 1)],
+        project_tasks=[(task, 1) for task in range(7)],
+        user_projects=[(user, 1) for user in range(0, 900, 2)],
+    )
+    ticks = scattered.range(900).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS user_id",
+        "IF(id % 3 = 0, 0, id % 7) AS task_id",
+        "CAST(NULL AS timestamp_ntz) AS timestamp_completed",
+        "true AS verified",
+    )
+    tables = ticks, *course.tables("user_projects", "curriculum")
+    spread = rows_of(assigned_ticks(*tables, 50).selectExpr("*", "spark_partition_id() AS worker"))
+    assert [row[:-1] for row in spread] == rows_of(assigned_ticks(*tables))
+    assert len({row[-1] for row in spread if row[0] == 0}) > 1
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_null_and_busy_keys_and_changes_no_row(scattered, how):
+    rows = scattered.range(600).selectExpr("CASE id % 3 WHEN 0 THEN 2 WHEN 1 THEN id END AS key")
+    lookup = scattered.range(0, 600, 2).selectExpr("id AS key", "id + 1 AS value")
+    joined = salted_join(rows, lookup, ["key"], how, most_rows=20)
+    spread = rows_of(joined.selectExpr("*", "spark_partition_id() AS worker"))
+    assert [row[:-1] for row in spread] == rows_of(rows.join(lookup, "key", how))
+    assert all(len({row[-1] for row in spread if row[0] == key}) != 1 for key in (None, 2))

@@ -62,9 +62,9 @@ def test_a_mixed_room_is_listed_by_project_and_shifts_the_group_label(spark, tmp
     ]
     attendance_sheet(spark, course, output_dir=str(tmp_path))
     header, *lines = read_page(tmp_path / "checklist")
-    assert header[:3] == ["Row", "Project", "Breakout Room"] and len(header) == 13
-    assert [line[7] for line in lines] == [f"Last{n}" for n in (1, 2, 3, 4, 6, 7, 5)]
-    assert all(line[9:] == ["false", "false", "false", ""] for line in lines)
+    assert header[:2] == ["Project", "Breakout Room"] and len(header) == 12
+    assert [line[6] for line in lines] == [f"Last{n}" for n in (1, 2, 3, 4, 6, 7, 5)]
+    assert all(line[8:] == ["false", "false", "false", ""] for line in lines)
 
 
 def test_room_records_nest_their_members_in_seat_order(spark, tmp_path):

@@ -6,7 +6,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from cohortflow.plans.records.jobs import best_score_upsert, checklist_append_extents
+from cohortflow.plans.records.jobs import (
+    best_score_upsert,
+    checklist_append_extents,
+    verification_upsert,
+)
 from cohortflow.sinks.chat import ChatHistory
 from cohortflow.sinks.checklists import ChecklistArchive, LiveChecklist, roll_over
 from cohortflow.sinks.outbox import Outbox
@@ -158,8 +162,44 @@ def test_a_running_page_continues_where_it_ends(spark, tmp_path):
     assert extents(*monday) == extents(*monday) == [(MONDAY, 2, 3)]
     assert extents(*monday, (TUESDAY, 2)) == [(MONDAY, 2, 3), (TUESDAY, 4, 4)]
 
+    late_evening = date(2024, 1, 11)
+    assert extents((TUESDAY, 2), (MONDAY, 5), (late_evening, 2)) == [
+        (late_evening, 5, 5),
+        (MONDAY, 2, 3),
+        (MONDAY, 6, 6),
+        (TUESDAY, 4, 4),
+    ]
+
 
 def test_merging_the_same_attempts_again_changes_no_score(spark, awkward, tmp_path):
     first, second = (best_score_upsert(spark, awkward, output_dir=str(tmp_path)) for _ in range(2))
     assert rows_of(first.drop("action")) == rows_of(second.drop("action"))
-    assert set(rows_of(second, "action")) == {("rejected",), ("untouched",)}
+    assert set(rows_of(second, "action")) == {("rejected",)}
+
+
+def test_attempts_are_merged_however_late_they_arrive(spark, tmp_path):
+    def attempts(*cells):
+        return [(user, 1, 0, score, 10.0, None, datetime(2023, 3, n)) for user, score, n in cells]
+
+    def merged(source, **options):
+        table = best_score_upsert(spark, source, output_dir=str(tmp_path), **options)
+        return rows_of(table.selectExpr("user_id", "score", "day(submitted_at)", "action"))
+
+    merged(course_of(spark, quiz_scores=attempts((1, 3.0, 9), (2, 5.0, 9))))
+    late = attempts((1, 9.0, 2), (2, 5.0, 2), (3, 1.0, 2))
+    assert merged(course_of(spark, quiz_scores=late)) == [
+        (1, 9.0, 2, "updated"),
+        (2, 5.0, 2, "updated"),
+        (3, 1.0, 2, "inserted"),
+    ]
+    frame(spark, "quiz_scores", attempts((3, 2.0, 1))).write.parquet(f"{tmp_path}/batch")
+    actions = [row[-1] for row in merged("no source is read", updates=f"{tmp_path}/batch")]
+    assert actions == ["untouched", "untouched", "updated"]
+
+
+def test_a_late_verification_is_merged(spark, tmp_path):
+    ticks = [(1, 1, datetime(2023, 3, 1), False), (1, 1, datetime(2023, 3, 2), True)]
+    for arrived in (ticks[:1], ticks):
+        course = course_of(spark, project_tasks_complete=arrived)
+        table = verification_upsert(spark, course, output_dir=str(tmp_path))
+    assert rows_of(table) == [(1, 1, datetime(2023, 3, 1), True, "updated")]
