@@ -5,8 +5,9 @@ gives a common *variant*. So every distinct fingerprint emits the variants withi
 the variants are shuffled, and those that collide link their fingerprints.
 
 At radius 4 a fingerprint has 2,081 variants. They are shuffled on their leading bits, and all that
-share those bits travel as one row, to be spelled out where they arrive: 79 rows for 12 bits. A
-bucket that would be too large for a task is split by further bits, down to single variants.
+share those bits travel as one row, to be spelled out where they arrive: 79 rows for 12 bits, and
+407 for the 28 bits that tens of billions of fingerprints need. A bucket that is still too large
+for a task, as around a big group of near copies, is split by further bits.
 """
 
 from __future__ import annotations
@@ -32,10 +33,10 @@ from cohortflow.storage import materialize
 _SEED = 42
 _SHINGLES_AT_A_TIME = 50_000
 
-# How many leading bits of a variant name its bucket, at first and after each split.
-_BUCKET_BITS = (12, 18, 24, 32, 40, 48, 56, 64)
+# At least so many leading bits of a variant name its bucket, and each split adds as many.
+_BUCKET_BITS = 8
 
-# A task reduces the pairs that it holds to a spanning forest whenever there are so many.
+# A task reduces the pairs that it holds to one edge per fingerprint whenever there are so many.
 _PAIRS_AT_A_TIME = 1_000_000
 
 
@@ -89,17 +90,20 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_variants: int
     """Edges ``(a, b)`` that connect the same distinct ``fingerprint`` values as all close pairs do.
 
     The radius must be even, since only then are all fingerprints around one variant close to each
-    other, so that a chain through them can stand for all their pairs.
+    other, so that a chain through them can stand for all their pairs. An edge may in turn stand
+    for a whole chain of verified pairs.
     """
     if radius not in (0, 2, 4):
         raise ValueError(f"the radius must be 0, 2 or 4 bits, not {radius}")
     half = radius // 2
+    variants = fingerprints.count() * _ball_size(64, half)
+    first_bits = min(max((4 * variants // bucket_variants).bit_length(), _BUCKET_BITS), 64)
     pending = fingerprints.selectExpr("fingerprint", "0L AS flipped")
     placed = []
-    for fixed, bits in pairwise((0, *_BUCKET_BITS)):
+    for fixed, bits in pairwise((0, *range(first_bits, 64, _BUCKET_BITS), 64)):
         pending = _flip_bits(pending, half, fixed, bits)
-        ball = [sum(comb(64 - bits, n) for n in range(half - used + 1)) for used in range(half + 1)]
-        load = F.sum(F.lit(ball)[F.bit_count("flipped")]).alias("load")
+        left = [_ball_size(64 - bits, half - used) for used in range(half + 1)]
+        load = F.sum(F.lit(left)[F.bit_count("flipped")]).alias("load")
         crowded = pending.groupBy("bucket").agg(load).where(F.col("load") > bucket_variants)
         if bits == 64 or (crowded := materialize(crowded, "crowded")).isEmpty():
             placed.append(pending)
@@ -159,6 +163,10 @@ def _group(
     return rows, labelled.drop("component")
 
 
+def _ball_size(bits: int, flips: int) -> int:
+    return sum(comb(bits, count) for count in range(flips + 1))
+
+
 def _masks(bits: range, flips: int) -> list[int]:
     """Every way to flip at most ``flips`` of the given bits."""
     chosen = (some for count in range(flips + 1) for some in combinations(bits, count))
@@ -194,10 +202,10 @@ def _link(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
         pairs.append(found[:, np.bitwise_count(found[0] ^ found[1]) <= radius])
         held += pairs[-1].shape[1]
         if held > _PAIRS_AT_A_TIME:
-            yield _spanning_forest(np.hstack(pairs))
+            yield _edges_to_roots(np.hstack(pairs))
             pairs, held = [], 0
     if held:
-        yield _spanning_forest(np.hstack(pairs))
+        yield _edges_to_roots(np.hstack(pairs))
 
 
 def _bucket_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
@@ -229,7 +237,7 @@ def _collisions(
     return np.stack([owners[:-1], owners[1:]])[:, variant[:-1] == variant[1:]]
 
 
-def _spanning_forest(pairs: np.ndarray) -> pa.RecordBatch:
+def _edges_to_roots(pairs: np.ndarray) -> pa.RecordBatch:
     fingerprints, codes = np.unique(pairs.view(np.int64), return_inverse=True)
     roots = fingerprints[lowest_connected(len(fingerprints), *codes.reshape(2, -1))]
     linked = roots != fingerprints

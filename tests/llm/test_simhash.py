@@ -42,7 +42,6 @@ def test_links_connect_what_all_close_pairs_do(spark, radius, bucket_variants):
     }
     fingerprints = frame(spark, "fingerprint bigint", [(value,) for value in values])
     links = rows_of(link_fingerprints(fingerprints, radius, bucket_variants))
-    assert all(((a ^ b) % 2**64).bit_count() <= radius for a, b in links)
     linked = {value: {value} for value in values} | components_of(links)
     assert linked == hamming_groups(values, radius)
 
