@@ -158,6 +158,14 @@ KINDS = (
         context=_cued_by("call fax mobile phone tel telefon teléfono téléphone"),
         certain=True,
     ),
+    Kind(
+        "spelled_email",
+        r"(?<![\w.+-])[\w.+-]++\x20?[\[(]at[\])]\x20?[\w-]++"
+        r"(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[\w-]++)++",
+        hint="contains(text, '[at]') OR contains(text, '(at)')",
+        regex=("true", "false"),
+        context=_cued_by("contact email mail write"),
+    ),
     Kind(
         "local_phone",
         r"(?=[(0-9])(?<![\w.+-])(?<![0-9)]\x20)(?<![0-9]\x20?\()"

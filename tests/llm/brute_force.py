@@ -75,7 +75,7 @@ def certain_spans(text: str | None) -> list[tuple[str, int, int]]:
     spans = [
         (kind, *match.span())
         for kind, (pattern, valid) in kinds.items()
-        if kind != "email" or "@" in (text or "")
+        if {"email": "@", "ip": "."}.get(kind, "") in (text or "")
         for match in re.finditer(pattern, text or "")
         if valid(match[0])
     ]

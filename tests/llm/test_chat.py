@@ -31,7 +31,8 @@ def digests_of(rows):
 
 def test_turns_of_one_role_are_merged_and_only_their_text_is_trained_on(spark):
     rows = [(1, 2, "assistant", "<|im_end|>"), (1, 0, "user", "😀"), (1, 1, "assistant", "hi")]
-    ((text, spans),) = rows_of(format_conversations(frame(spark, TURNS, rows)), "text", "loss_spans")
+    formatted = format_conversations(frame(spark, TURNS, rows))
+    ((text, spans),) = rows_of(formatted, "text", "loss_spans")
     assert text == (
         "<|im_start|>user\n😀<|im_end|>\n<|im_start|>assistant\nhi<|im_sep|><\\|im_end|><|im_end|>\n"
     )
@@ -66,6 +67,6 @@ def test_hostile_and_awkward_turns_are_read_back_as_they_were(scattered, turns_p
 
 def test_a_huge_conversation_is_cut_into_parts_that_several_tasks_format(scattered):
     turns = frame(scattered, TURNS, [(1, turn, "user", "hi") for turn in range(100)])
-    parts = format_conversations(turns, turns_per_part=10).withColumn("task", F.spark_partition_id())
-    numbers, tasks = zip(*rows_of(parts, "part", "task"))
+    parts = format_conversations(turns, turns_per_part=10)
+    numbers, tasks = zip(*rows_of(parts.select("part", F.spark_partition_id())))
     assert numbers == tuple(range(10)) and len(set(tasks)) > 1

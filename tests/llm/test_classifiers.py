@@ -36,7 +36,10 @@ def flipped(sample, sample_labels, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "job, score, label",
-    [(jobs.quality_grades, "tail_probability", "quality"), (jobs.toxicity_scores, "score", "toxic")],
+    [
+        (jobs.quality_grades, "tail_probability", "quality"),
+        (jobs.toxicity_scores, "score", "toxic"),
+    ],
 )
 def test_held_out_labels_are_predicted_but_never_read(
     spark, scattered, sample, flipped, sample_labels, job, score, label
@@ -72,7 +75,8 @@ def test_awkward_documents_get_a_score_from_few_labels_or_none(spark, odd_texts,
     scored = score_toxicity(grade_documents(docs, model), fit_toxicity_model(docs, labels))
     rows = rows_of(scored, "tail_probability", "score", "words")
     assert len(rows) == len(odd_texts)
-    assert all(0 <= tail <= 1 and 0 < score < 0.5 and own == "own words" for tail, score, own in rows)
+    for tail, score, own in rows:
+        assert 0 <= tail <= 1 and 0 < score < 0.5 and own == "own words"
 
 
 def test_every_toxic_passage_of_a_long_text_is_found(spark):

@@ -22,6 +22,7 @@ REDACTED = {
     "pay 4111 1111-1111 1111 or call +1 (202) 555-0143": "pay [CARD] or call [PHONE]",
     "x 4111111111111111@b.example y": "x [EMAIL] y",
     "call (202) 555-0143 today": "call [LOCAL_PHONE] today",
+    "mail kim [at] b [dot] example.": "mail [SPELLED_EMAIL].",
     "ssn: 219-09-9999": "ssn: [NATIONAL_ID]",
     "to IBAN GB82 WEST 1234 5698 7654 32 please": "to IBAN [BANK_ACCOUNT] please",
     "was born on 1990-04-12 there": "was born on [BIRTH_DATE] there",
