@@ -45,7 +45,8 @@ class QualityRules:
             because a short text strays from the reference by chance.
         word_slack: The same for the common words, divided by the document's words.
         common_words: How many words a language's reference lists.
-        least_documents: A language with fewer documents of the least length gets no reference.
+        least_documents: A language with fewer documents of the least length is compared with the
+            character classes of the whole corpus, and with no common words.
     """
 
     least_words: int = 50
@@ -63,7 +64,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Returns a hash of the ``language``, its ``class_shares``, its ``common_words`` and their
     ``word_shares``, which end in the share of all other words. A class's share is the median over
-    the documents, so a minority of junk does not move it. There are at most 10,000 short rows.
+    the documents, so a minority of junk does not move it. There are at most 10,000 short rows, and
+    one with a null ``language`` that has the classes of all documents.
     """
     texts = docs.selectExpr("xxhash64(lang) AS language", "coalesce(text, '') AS text")
     long_enough = literal(rf"\A(?:\s*+\S++){{{rules.least_words}}}")
@@ -72,11 +74,11 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     classes = materialize(
         texts.where(f"text <> '' AND text RLIKE {long_enough}")
         .selectExpr("language", "length(text) AS size", f"{_class_counts()} AS classes")
-        .groupBy("language")
+        .rollup("language")
         .agg(F.count("*").alias("documents"), F.expr(f"array({', '.join(medians)}) class_shares")),
         "class-references",
     )
-    total = classes.agg(F.sum("documents")).first()[0] or 0
+    total = classes.agg(F.max("documents")).first()[0] or 0
     least = max(rules.least_documents, total * _LEAST_LANGUAGE_SHARE)
 
     counts = materialize(
@@ -119,16 +121,18 @@ def apply_quality_rules(
     - ``kept``, whether it passes those guards and both distances;
     - ``class_distance`` and ``word_distance``.
 
-    A null text is empty and fails. A distance is null for a text without words or a language
-    without a reference, and then passes. Each row is judged alone, so repeated rows agree.
+    A null text is empty and fails. A distance is null for a text without words or for want of a
+    reference, and then passes. Each row is judged alone, so repeated rows agree.
     """
     references = language_references(docs if trusted is None else trusted, rules)
+    of_any_language = references.where("language IS NULL").agg(F.first("class_shares")).scalar()
     rows = docs.drop("quality").selectExpr(
         "struct(*) AS doc", "xxhash64(lang) AS language", "coalesce(text, '') AS text"
     )
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
     counted = (
         rows.join(F.broadcast(references), "language", "left")
+        .withColumn("class_shares", F.coalesce("class_shares", of_any_language))
         .selectExpr("*", f"{_words()} AS words", f"{lines} AS lines")
         .selectExpr(
             "* EXCEPT (text, words, lines)",

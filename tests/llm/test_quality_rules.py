@@ -54,7 +54,7 @@ def test_distances_from_a_trusted_reference(spark):
     words = pytest.approx(jensen_shannon([0, 3, 1], [2, 1, 1]))
     assert rows_of(judged, "doc_id", "quality.class_distance", "quality.word_distance") == [
         (1, classes, words),
-        (2, None, None),
+        (2, classes, None),
         (3, None, None),
     ]
 
