@@ -33,11 +33,15 @@ def filter_by_key(docs: DataFrame, keys: DataFrame, keep: bool) -> DataFrame:
     return salted_join(keyed, keys.select("key"), ["key"], how).select("doc.*")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``most`` labelled documents, chosen by a hash of their id.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, most_rows: int, most_bytes: int
+) -> DataFrame:
+    """Whole labelled documents, chosen by hash, up to ``most_rows`` and ``most_bytes`` of text.
 
+    Returns their ``text``, their ``label``, and ``draw``, a hash that puts them in random order.
     Null ids and labels are ignored. Of several labels for one id the highest counts, and copies
-    of a text count once, so that a large group of them cannot dominate a model.
+    of a text count once, so that a large group of them cannot dominate a model. Nor can a single
+    text: one that would take over half of the bytes is passed over.
     """
     chosen = (
         labels.select("doc_id", F.col(label).cast("int").alias("label"))
@@ -45,15 +49,22 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -
         .groupBy("doc_id")
         .agg(F.max("label").alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(most)
+        .limit(most_rows)
     )
-    examples = (
+    examples = materialize(
         docs.selectExpr("doc_id", "coalesce(text, '') AS text")
         .join(F.broadcast(chosen), "doc_id")
+        .where(F.octet_length("text") <= most_bytes // 2)
         .groupBy("text")
         .agg(F.max("label").alias("label"))
+        .selectExpr("*", "xxhash64(text) AS draw", "octet_length(text) AS size"),
+        "examples",
     )
-    return materialize(examples, "examples")
+    sizes = examples.select("draw", "size").toArrow().sort_by("draw")
+    too_many = sizes["draw"].to_numpy()[sizes["size"].to_numpy().cumsum() > most_bytes]
+    if len(too_many):
+        examples = examples.where(F.col("draw") < int(too_many[0]))
+    return examples.drop("size")
 
 
 def literal(text: str) -> str:

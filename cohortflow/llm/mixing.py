@@ -148,4 +148,5 @@ def _targets(sources: DataFrame, share: float, most_epochs: int) -> DataFrame:
         if count <= limited or not open_weight:
             break
         level, limited = (share * words - most_epochs * supplied) / open_weight, count
-    return sources.selectExpr("source", "source_size", f"least({limit}, weight * {level!r}D) target")
+    target = f"least({limit}, weight * {level!r}D) AS target"
+    return sources.selectExpr("source", "source_size", target)

@@ -58,11 +58,15 @@ class _Features(NamedTuple):
 
 
 def fit_ordinal_model(
-    docs: DataFrame, ratings: DataFrame, grades: int, most_examples: int = 10_000
+    docs: DataFrame,
+    ratings: DataFrame,
+    grades: int,
+    most_examples: int = 10_000,
+    most_bytes: int = 2**26,
 ) -> OrdinalModel:
     """Learn from ``ratings``, which give a ``doc_id`` a ``grade`` from 0 up to ``grades - 1``.
 
-    The model is fitted to at most ``most_examples`` rated documents, chosen by a hash of their id.
+    The model is fitted to at most ``most_examples`` rated documents with ``most_bytes`` of text.
     Ratings that are null or off the scale are ignored, and of several for one document the highest
     counts. Without any, every grade is equally likely for every text.
     """
@@ -77,8 +81,8 @@ def fit_ordinal_model(
 
     row = per_text(sparse_rows, "array<struct<slot: int, value: float>>")
     examples = (
-        labelled_sample(docs, usable, "grade", most_examples)
-        .select("label", F.xxhash64("text").alias("draw"), row.alias("row"))
+        labelled_sample(docs, usable, "grade", most_examples, most_bytes)
+        .select("label", "draw", row.alias("row"))
         .toArrow()
     )
     rows = examples["row"].combine_chunks()

@@ -42,6 +42,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 
 # The calibration scores each of so many parts of the examples by what the other parts taught.
 _FOLDS = 4
+_CLASSES = ("clean", "toxic")
+_CELLS = [f"{kind}_{fold}" for fold in range(_FOLDS) for kind in _CLASSES]
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ class ToxicityTraining:
 
     Attributes:
         most_examples: At most so many labelled documents are used, chosen by a hash of their id.
-        most_tokens: At most so many words and stems, the most telling, can enter the lexicon.
+        most_bytes: They have at most so much text, which also bounds the model.
         prior: The Dirichlet prior's pseudo-count per token, shared between the classes by size.
         least_evidence: The log-likelihood ratio from which a token counts as more than chance.
         word_cost: What every word takes off a passage's sum, so that passages end.
@@ -58,7 +60,7 @@ class ToxicityTraining:
     """
 
     most_examples: int = 50_000
-    most_tokens: int = 200_000
+    most_bytes: int = 2**28
     prior: float = 2.0
     least_evidence: float = 6.0
     word_cost: float = 0.05
@@ -96,16 +98,9 @@ def fit_toxicity_model(
     classes no token is toxic, and every text gets the same score, below one half.
     """
     usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    examples = labelled_sample(docs, usable, "toxic", training.most_examples).selectExpr(
-        "text", "label", f"int(pmod(xxhash64(text), {_FOLDS})) AS fold"
-    )
-    tokens, counts, totals = _count_tokens(examples, training)
-
-    def lexicon(folds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _lexicon(tokens, counts[:, folds].sum(axis=1), totals[folds].sum(axis=0), training)
-
-    folds = np.arange(_FOLDS)
-    rehearsals = [lexicon(folds[folds != fold]) for fold in folds]
+    examples = labelled_sample(docs, usable, "toxic", training.most_examples, training.most_bytes)
+    examples = examples.withColumn("fold", F.expr(f"int(pmod(draw, {_FOLDS}))"))
+    lexicon, *rehearsals = _learn_lexicons(_count_tokens(examples), training)
     rehearsed = _rehearse(examples, rehearsals, training.word_cost)
     label, words = rehearsed["label"].to_numpy(), rehearsed["words"].to_numpy()
     per_example = rehearsed["scores"].combine_chunks()
@@ -115,7 +110,7 @@ def fit_toxicity_model(
     surprise = _surprise(scores, words[text], log_rate, decay)
     curve = _fit_curve(_evidence(text, surprise, len(label), training.significance), label)
     return ToxicityModel(
-        *lexicon(folds), training.word_cost, log_rate, decay, training.significance, *curve
+        *lexicon, training.word_cost, log_rate, decay, training.significance, *curve
     )
 
 
@@ -191,10 +186,8 @@ def _token_views(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield places, mix(heads[places] << (64 - 8 * size))
 
 
-def _count_tokens(
-    examples: DataFrame, training: ToxicityTraining
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted tokens, in how many documents of each fold and class each is, and all such counts.
+def _count_tokens(examples: DataFrame) -> DataFrame:
+    """Each ``token`` with the number of documents that have it, in a column per fold and class.
 
     A token counts once per document, so one rant cannot teach its whole vocabulary.
     """
@@ -208,43 +201,46 @@ def _count_tokens(
             pairs = np.sort(numbers << 32 | words.owners()[places])
             token, text = np.divmod(pairs[run_bounds(pairs)[:-1]], 2**32)
             cell = 2 * portion["fold"].to_numpy() + portion["label"].to_numpy()
-            counts = np.zeros((len(cells), len(encoded.dictionary)), np.int64)
+            counts = np.zeros((len(_CELLS), len(encoded.dictionary)), np.int64)
             np.add.at(counts, (cell[text], token), 1)
-            yield pa.record_batch([encoded.dictionary, *counts], ["token", *cells])
-
-    cells = [f"fold_{fold}_class_{label}" for fold in range(_FOLDS) for label in (0, 1)]
-    sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
-    counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ["token", *cells]))
-    counted = materialize(counted.groupBy("token").agg(*sums), "token-counts")
-    totals = np.reshape(counted.agg(*sums).first(), (_FOLDS, 2))
-
-    share = totals[:, 1].sum() / max(totals.sum(), 1)
-    toxic, every = " + ".join(cells[1::2]), " + ".join(cells)
-    telling = (
-        counted.withColumn("excess", F.expr(f"({toxic} - {share}D * ({every})) / sqrt({every})"))
-        .where(f"excess > 0 AND {toxic} > 1")
-        .orderBy(F.desc("excess"), "token")
-        .limit(training.most_tokens)
-        .toArrow()
-    )
-    tokens = telling["token"].to_numpy().view(np.uint64)
-    counts = np.column_stack([telling[cell].to_numpy() for cell in cells]).reshape(-1, _FOLDS, 2)
-    order = np.argsort(tokens)
-    return tokens[order], counts[order], totals
+            yield pa.record_batch([encoded.dictionary, *counts], ["token", *_CELLS])
 
+    counted = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ["token", *_CELLS]))
+    sums = (F.sum(cell).alias(cell) for cell in _CELLS)
+    return materialize(counted.groupBy("token").agg(*sums), "token-counts")
 
-def _lexicon(
-    tokens: np.ndarray, counts: np.ndarray, totals: np.ndarray, training: ToxicityTraining
-) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that toxic documents have beyond chance, with their log-odds."""
-    if not totals.all():
-        return tokens[:0], np.zeros(0)
-    shares = totals / totals.sum()
-    clean, toxic = np.log((counts + training.prior * shares) / totals).T
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * shares
-    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    telling = (evidence >= training.least_evidence) & (toxic - clean > training.word_cost)
-    return tokens[telling], (toxic - clean)[telling]
+
+def _learn_lexicons(counts: DataFrame, training: ToxicityTraining) -> list[tuple]:
+    """The sorted tokens that toxic documents have beyond chance, with their log-odds.
+
+    The first lexicon is learnt from all folds, and each further one without one of them.
+    """
+    totals = counts.agg(*(F.sum(cell).alias(cell) for cell in _CELLS)).first()
+
+    def log_odds(without: int | None) -> Column:
+        folds = [fold for fold in range(_FOLDS) if fold != without]
+        sizes = [sum(totals[f"{kind}_{fold}"] or 0 for fold in folds) for kind in _CLASSES]
+        if not all(sizes):
+            return F.lit(None).cast("double")
+        seen = [f"({' + '.join(f'{kind}_{fold}' for fold in folds)})" for kind in _CLASSES]
+        rates, evidence = [], []
+        for count, size in zip(seen, sizes):
+            share = size / sum(sizes)
+            expected = f"{share}D * greatest({' + '.join(seen)}, 1)"
+            rates.append(F.expr(f"ln(({count} + {training.prior * share}D) / {size})"))
+            evidence.append(F.expr(f"{count} * ln(greatest({count}, 1) / ({expected}))"))
+        odds = rates[1] - rates[0]
+        # However few the toxic examples are, a single one is no evidence.
+        beyond_chance = (sum(evidence) >= training.least_evidence) & (F.expr(seen[1]) > 1)
+        return F.when(beyond_chance & (odds > training.word_cost), odds)
+
+    columns = {f"without_{fold}": log_odds(fold) for fold in (None, *range(_FOLDS))}
+    scored = counts.withColumns(columns).select("token", *columns)
+    telling = scored.dropna("all", subset=list(columns)).toArrow()
+    tokens = telling["token"].to_numpy().view(np.uint64)
+    order = np.argsort(tokens)
+    in_order = (telling[name].to_numpy()[order] for name in columns)
+    return [(tokens[order][~np.isnan(odds)], odds[~np.isnan(odds)]) for odds in in_order]
 
 
 def _find_segments(
@@ -284,12 +280,8 @@ def _rehearse(examples: DataFrame, lexicons: list[tuple], cost: float) -> pa.Tab
                 columns = [own["draw"], own["label"], np.diff(words.bounds), scores]
                 yield pa.record_batch(columns, ["draw", "label", "words", "scores"])
 
-    return (
-        examples.withColumn("draw", F.xxhash64("text"))
-        .mapInArrow(search, "draw long, label int, words long, scores array<double>")
-        .toArrow()
-        .sort_by("draw")
-    )
+    found = examples.mapInArrow(search, "draw long, label int, words long, scores array<double>")
+    return found.toArrow().sort_by("draw")
 
 
 def _fit_extremes(scores: np.ndarray, words: int) -> tuple[float, float]:

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortflow.llm import jobs
+from cohortflow.llm.corpus import labelled_sample
 from cohortflow.llm.quality_classifier import fit_ordinal_model, grade_documents
 from cohortflow.llm.toxicity import fit_toxicity_model, maximal_segments, score_toxicity
 from tests.llm import brute_force
@@ -52,6 +53,14 @@ def test_held_out_labels_are_predicted_but_never_read(
     assert rows_of(job(scattered, flipped), "doc_id", "held_out", score) == rows
 
 
+def test_a_sample_has_whole_distinct_texts_within_both_bounds(spark):
+    docs = corpus(spark, [*((n, f"{n % 50:010}") for n in range(100)), (100, "x" * 600)])
+    labels = docs.selectExpr("doc_id", "1 AS toxic")
+    assert labelled_sample(docs, labels, "toxic", most_rows=999, most_bytes=999).count() == 50
+    assert labelled_sample(docs, labels, "toxic", most_rows=999, most_bytes=75).count() == 7
+    assert labelled_sample(docs, labels, "toxic", most_rows=3, most_bytes=9999).count() in (2, 3)
+
+
 def test_expected_grades_follow_a_scale_of_four(spark):
     def text(n):
         spoilt = (100, 30, 6, 0)[n % 4]
