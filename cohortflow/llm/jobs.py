@@ -115,6 +115,11 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Format every conversation for training, with a loss mask over the assistant's turns."""
+    return format_conversations(read_table(spark, folder, "conversations"))
+
+
 def chat_digests(turns: DataFrame, turns_per_part: int = 10_000) -> DataFrame:
     """Format conversations, read them back, and digest their turns and what is trained on."""
     parts = read_conversations(format_conversations(turns, turns_per_part=turns_per_part))

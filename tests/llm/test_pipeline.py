@@ -7,29 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from cohortflow.llm import jobs
-from cohortflow.llm.chat import format_conversations
-from cohortflow.llm.corpus import read_table
+from cohortflow.llm.__main__ import JOBS
 from cohortflow.storage import materialize
 from tests.llm.corpora import corpus, prose, tally
 from tests.runs import Run
 from tests.support import arrow_table
 
-NATIVE_JOBS = {
-    "quality_verdicts": jobs.quality_verdicts,
-    "personal_data_spans": jobs.personal_data_spans,
-    "source_mix": jobs.source_mix,
-    "chat": lambda spark, folder: format_conversations(read_table(spark, folder, "conversations")),
-}
-OTHER_JOBS = {
-    "simhash_groups": jobs.simhash_groups,
-    "repeated_words": jobs.repeated_words,
-    "repeated_bytes": jobs.repeated_bytes,
-    "quality_grades": jobs.quality_grades,
-    "benchmark_leaks": jobs.benchmark_leaks,
-    "toxicity_scores": jobs.toxicity_scores,
-    "pipeline": corpus_pipeline.run,
-}
+NATIVE = ("quality_verdicts", "personal_data_spans", "source_mix", "chat_examples")
+NATIVE_JOBS = {name: JOBS[name] for name in NATIVE}
+OTHER_JOBS = {name: job for name, job in JOBS.items() if name not in NATIVE}
+OTHER_JOBS["pipeline"] = corpus_pipeline.run
 
 
 @pytest.mark.parametrize("chosen", [NATIVE_JOBS, OTHER_JOBS], ids=["native", "other"])
