@@ -102,7 +102,7 @@ def _publish_rooms(seats: DataFrame, path: str, settings: Settings) -> DataFrame
 
 def _publish_checklist(seats: DataFrame, checklist: LiveChecklist) -> DataFrame:
     checklist.reset()
-    checklist.fill(blank_checklist(seats).withColumnRenamed("row_no", "sheet_row"), numbered=False)
+    checklist.show(blank_checklist(seats), seats.count())
     return checklist.cells()
 
 

@@ -1,4 +1,3 @@
--- uses: channel_agendas_weekly, daily_agenda
-SELECT c.*, split_part(agenda, chr(10), 1) || chr(10) || c.item_lines || chr(10) AS message
-FROM channel_agendas_weekly c JOIN daily_agenda USING (day)
-WHERE day = DATE '2024-01-16'
+-- uses: channel_day
+SELECT channel_id, unnest((SELECT list(channel_day) FROM channel_day), recursive := true)
+FROM (SELECT DISTINCT channel_id FROM chat_messages)

@@ -57,8 +57,7 @@ def attendance_sheet(
     seats = seat_students(open_course(spark, source), settings, carry=CHECKLIST_INPUTS)
     lines = materialize(blank_checklist(seats), "checklist")
     folder = output_dir or scratch_path(spark, "evening")
-    checklist = start_evening(spark, folder, settings.as_of, archive_first)
-    checklist.fill(lines.withColumnRenamed("row_no", "sheet_row"), numbered=False)
+    start_evening(spark, folder, settings.as_of, archive_first).show(lines, lines.count())
     return lines
 
 

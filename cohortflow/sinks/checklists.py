@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.times import day_label
 from cohortflow.operators.ordering import number_rows
-from cohortflow.sinks.pages import FIRST_DATA_ROW, csv_writer, replace_page
+from cohortflow.sinks.pages import FIRST_DATA_ROW, csv_writer, replace_numbered_page, replace_page
 from cohortflow.sources.csv_files import read_csv
 from cohortflow.sources.schemas import SCHEMAS, MissingColumnError, conform, no_rows
 from cohortflow.storage import matching_paths
@@ -61,13 +61,17 @@ class LiveChecklist:
             lines = self.cells().withColumn("place", place)
             return number_rows(lines, ["place"], "sheet_row", FIRST_DATA_ROW).drop("place")
 
-    def fill(self, lines: DataFrame, numbered: bool = True) -> None:
-        """Replace the page with lines in the order of ``sheet_row``, shown if ``numbered``."""
-        replace_page(lines, self.path, _NUMBERED_HEADINGS if numbered else _HEADINGS, ["sheet_row"])
+    def show(self, lines: DataFrame, count: int) -> None:
+        """Replace the page with ``count`` lines, whose ``row_no`` has no gaps."""
+        replace_numbered_page(lines, self.path, _HEADINGS, count)
+
+    def fill(self, lines: DataFrame) -> None:
+        """Replace the page with lines that keep their ``sheet_row``, in the column ``Row``."""
+        replace_page(lines, self.path, _NUMBERED_HEADINGS, ["sheet_row"])
 
     def reset(self) -> None:
         """Leave the header and nothing else."""
-        self.fill(no_rows(self.spark, _ARCHIVE_SCHEMA), numbered=False)
+        replace_page(no_rows(self.spark, _ARCHIVE_SCHEMA), self.path, _HEADINGS, ["sheet_row"])
 
     def has_lines(self) -> bool:
         return self._has_any("true")

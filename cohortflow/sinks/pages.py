@@ -36,6 +36,18 @@ def replace_page(rows: DataFrame, path: str, headings: Mapping[str, str], order:
     csv_writer(rows.orderBy(*order).select(*headings).toDF(*headings.values())).csv(path)
 
 
+def replace_numbered_page(
+    rows: DataFrame, path: str, headings: Mapping[str, str], count: int, part_rows: int = 250_000
+) -> None:
+    """Like :func:`replace_page`, for ``count`` rows whose ``row_no`` is their row on the page.
+
+    That number tells which part a row belongs to, so no sample is needed to divide them.
+    """
+    part = F.expr(f"int((row_no - {FIRST_DATA_ROW}) DIV {part_rows})")
+    parts = rows.repartitionById(count // part_rows + 1, part).sortWithinPartitions("row_no")
+    csv_writer(parts.select(*headings).toDF(*headings.values())).csv(path)
+
+
 def append_to_page(page: StoredTable, rows: DataFrame, order: Order) -> None:
     """Append rows to a running page, numbered as ``page_row`` from where the page ends.
 

@@ -9,7 +9,6 @@ from cohortflow.sinks.checklists import ChecklistArchive, LiveChecklist
 from cohortflow.sinks.outbox import Outbox
 from cohortflow.sources.course import open_course
 from cohortflow.sources.schemas import MissingColumnError
-from cohortflow.storage import materialize
 from cohortflow.streaming.jobs import stream_roster
 from tests.support import course_of, read_page, rows_of, students_on
 
@@ -113,8 +112,7 @@ def test_a_filled_sheet_is_archived_once_and_a_blank_one_never(scattered, tmp_pa
     live = LiveChecklist(scattered, f"{tmp_path}/checklist")
     archive = ChecklistArchive(scattered, f"{tmp_path}/checklist_archive")
     printed = attendance_sheet(scattered, course, output_dir=str(tmp_path))
-    ticked = live.read().selectExpr("* EXCEPT (is_here)", "sheet_row = 13 AS is_here")
-    live.fill(materialize(ticked, "ticked"), numbered=False)
+    live.show(printed.selectExpr("* EXCEPT (is_here)", "row_no = 13 AS is_here"), 12)
 
     for _ in range(2):
         job(scattered, course, output_dir=str(tmp_path), archive_first=True)

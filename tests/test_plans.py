@@ -57,9 +57,9 @@ def test_the_digest_reads_texts_of_recent_requests_only(plans_of):
     assert "GreaterThanOrEqual(ts,2024-01-15T00:00)" in scan and "EqualTo(bot_id,B_SUPPORT)" in scan
 
 
-def test_an_evening_sorts_its_progress_page_once(plans_of):
+def test_an_evening_sorts_by_range_once_for_its_page_and_once_for_its_rooms(plans_of):
     sorts = re.findall(r"rangepartitioning\((\w+)", plans_of("daily_session_run"))
-    assert sorted(sorts) == ["by_project_name", "group_name", "sheet_row"]
+    assert sorted(sorts) == ["by_project_name", "group_name"]
 
 
 def test_archiving_takes_one_shuffle(spark, sample, tmp_path):

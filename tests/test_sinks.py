@@ -14,6 +14,7 @@ from cohortflow.plans.records.jobs import (
 from cohortflow.sinks.chat import ChatHistory
 from cohortflow.sinks.checklists import ChecklistArchive, LiveChecklist, roll_over
 from cohortflow.sinks.outbox import Outbox
+from cohortflow.sinks.pages import replace_numbered_page
 from cohortflow.sinks.tables import StoredTable
 from tests.support import course_of, frame, read_page, rows_of
 
@@ -152,6 +153,13 @@ def test_a_rollover_may_skip_the_archive(filled):
     assert (live.read().count(), archive.read().count()) == (0, 0)
 
 
+def test_numbered_rows_are_written_in_order_over_several_parts(scattered, tmp_path):
+    rows = scattered.range(24).selectExpr("id * 7 % 24 + 2 AS row_no")
+    replace_numbered_page(rows, str(tmp_path), {"row_no": "Row"}, 24, part_rows=2)
+    assert read_page(tmp_path) == [["Row"], *([str(row)] for row in range(2, 26))]
+    assert len(list(tmp_path.glob("*.csv"))) == 12
+
+
 def test_a_running_page_continues_where_it_ends(spark, tmp_path):
     def extents(*cells):
         course = course_of(spark).replacing(filled_checklists=lines(spark, *cells))
