@@ -65,8 +65,9 @@ def near_duplicate_groups(
     words share the fingerprint 0 and link like any other. Null ids take part, but name a group
     only if it has no other. ``bucket_variants`` bounds a task's memory, not the result.
     """
-    rows, groups = _group(docs, shingle, radius, bucket_variants)
-    return salted_join(rows, groups, ["fingerprint"]).select(
+    rows, members, groups = _group(docs, shingle, radius, bucket_variants)
+    labels = salted_join(members.select("fingerprint", "component"), groups, ["component"])
+    return salted_join(rows, labels, ["fingerprint"]).select(
         "key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"), "group_size"
     )
 
@@ -78,7 +79,7 @@ def drop_near_duplicates(
 
     That is the row with the least id, null ids coming last. If it is repeated, one copy stays.
     """
-    rows, groups = _group(docs, shingle, radius, bucket_variants)
+    rows, _, groups = _group(docs, shingle, radius, bucket_variants)
     kept = filter_by_key(docs, groups.selectExpr("first AS key"), keep=True)
     if rows.groupBy("key").count().where("count > 1").isEmpty():
         return kept
@@ -136,8 +137,8 @@ def _majority_bits(text: bytes, shingle: int) -> np.ndarray:
 
 def _group(
     docs: DataFrame, shingle: int, radius: int, bucket_variants: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and ``fingerprint``, and each fingerprint's group by its ``first`` key."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's fingerprint, each fingerprint's component, and each component's ``first`` key."""
     if shingle < 1:
         raise ValueError(f"a shingle needs at least one word, not {shingle}")
     rows = materialize(
@@ -159,8 +160,7 @@ def _group(
     groups = members.groupBy("component").agg(
         first.alias("first"), F.sum("copies").alias("group_size")
     )
-    labelled = salted_join(members.select("fingerprint", "component"), groups, ["component"])
-    return rows, labelled.drop("component")
+    return rows, members, materialize(groups, "groups")
 
 
 def _ball_size(bits: int, flips: int) -> int:
