@@ -41,7 +41,7 @@ from cohortflow.llm.arrays import (
     run_bounds,
 )
 from cohortflow.operators.skew import salted_join
-from cohortflow.session import shuffle_partitions
+from cohortflow.session import shuffle_partitions, temporary_options
 from cohortflow.storage import materialize_pass
 
 # Where a piece comes from. One of length 0 is already settled as a repeat.
@@ -52,6 +52,13 @@ _ORIGIN = np.dtype(
 # Bounds the broadcast of crowded keys to 8 MB. Any further key only makes its bucket larger.
 _MOST_CROWDED_KEYS = 1_000_000
 
+_PASS_OPTIONS = {
+    # Which copies a task settles depends on the order of its rows. Should a lost task come back
+    # with another order, Spark notices and redoes all the buckets.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 @dataclass(frozen=True)
 class Routing:
@@ -145,7 +152,8 @@ def with_repeated_spans(docs: DataFrame, scheme: Scheme, routing: Routing) -> Da
             .sortWithinPartitions("bucket")
             .mapInArrow(partial(_gather, scheme, routing), "doc_id long, start int, end int")
         )
-        found.append(materialize_pass(spans, "repeats"))
+        with temporary_options(spark, _PASS_OPTIONS):
+            found.append(materialize_pass(spans, "repeats"))
 
     per_document = (
         reduce(DataFrame.union, found)
