@@ -30,10 +30,13 @@ def follow(
     """Stream the rows of ``table`` that land as Parquet files anywhere below a folder.
 
     Names that begin with a dot or an underscore are hidden. Any other file that is not Parquet
-    stops the stream.
+    stops the stream, and so does a column that is kept in the names of folders.
     """
     if not matching_paths(spark, inbox):
         raise FileNotFoundError(f"there is no folder {inbox}")
+    by_column = "{{{}}}=*".format(",".join(SCHEMAS[table]))
+    if any(matching_paths(spark, f"{inbox}/{'*/' * depth}{by_column}") for depth in range(3)):
+        raise ValueError(f"the files below {inbox} must hold all columns of {table} themselves")
     # By default Spark would skip a file that is dated a week before the newest one.
     reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFileAge", "36500d")
     reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)

@@ -214,6 +214,10 @@ def test_files_in_folders_below_the_inbox_count_unless_they_are_hidden(deliver,
         pq.write_table(arrow_table(ddl(SCHEMAS["quiz_scores"]), [(user, 1)]), file)
     assert rows_of(deliver(jobs.stream_latest_quiz), "user_id") == [(0,), (1,)]
 
+    (tmp_path / "inbox" / "day=1" / "quiz_id=7").mkdir()
+    with pytest.raises(ValueError, match="all columns"):
+        deliver(jobs.stream_latest_quiz)
+
 
 def test_a_replay_takes_in_what_a_single_file_has_gained(spark, tmp_path):
     for attempts in ([(1, 1)], [(1, 1), (2, 5)]):
