@@ -9,6 +9,7 @@ Three things keep every bucket small enough for a task:
 
 - The number of buckets follows the size of the corpus.
 - Of identical pieces, a task passes on only the earliest, and settles the others as repeats.
+  Those that overlap each other, as in periodic text, count as one.
 - A key that very many different pieces share is found in a sample beforehand. Its windows travel
   one by one, each under a hash of its whole text.
 """
@@ -44,15 +45,23 @@ from cohortflow.operators.skew import salted_join
 from cohortflow.session import shuffle_partitions, temporary_options
 from cohortflow.storage import materialize_pass
 
-# Where a piece comes from. One of length 0 is already settled as a repeat.
+# Where a piece comes from. One of length 0 is already settled as a repeat. It also stands for the
+# overlapping copies of itself that start up to ``reach`` units further on.
 _ORIGIN = np.dtype(
-    [("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4"), ("windows", "<i2"), ("anchor", "<i2")]
+    {
+        "names": ["doc_id", "start", "reach", "length", "windows", "anchor"],
+        "formats": ["<i8", "<i4", "<i4", "<i4", "<i2", "<i2"],
+    }
 )
 
 # Bounds the broadcast of crowded keys to 8 MB. Any further key only makes its bucket larger.
 _MOST_CROWDED_KEYS = 1_000_000
 
+# A very long text is turned into pieces in several steps of so many.
+_PIECES_AT_A_TIME = 250_000
+
 _PASS_OPTIONS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Which copies a task settles depends on the order of its rows. Should a lost task come back
     # with another order, Spark notices and redoes all the buckets.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
@@ -187,7 +196,7 @@ def _crowded_keys(texts: DataFrame, scheme: Scheme, routing: Routing) -> np.ndar
         for portion in portions(batches):
             runs = scheme.cut(portion["text"])
             pieces = _pieces(scheme, runs, portion["doc_id"].to_numpy())
-            sent = ~_copies(scheme, pieces)
+            sent = ~_copies(scheme, pieces.origins, _number_texts(pieces))
             keys, lengths = runs.key[sent].view(np.int64), pieces.origins["length"][sent]
             yield pa.record_batch({"key": keys, "length": lengths})
 
@@ -215,25 +224,14 @@ def _scatter(
         runs = _split_crowded(scheme.cut(portion["text"]), scheme.width, crowded.value)
         bucket = (runs.key % bucket_count).view(np.int64)
         wanted = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
-        pieces = _pieces(scheme, _take_runs(runs, wanted), portion["doc_id"].to_numpy())
-
-        settled = _copies(scheme, pieces)
-        pieces.origins["length"][settled] = 0
-        pieces = pieces._replace(texts=pc.if_else(settled, b"", pieces.texts))
-        anywhere = mix(pieces.origins["doc_id"].astype(np.uint64)) % len(buckets)
-        bucket = np.where(settled, anywhere.view(np.int64) + buckets.start, bucket[wanted])
-
-        order = np.argsort(bucket, kind="stable")
-        bucket, (origins, texts) = bucket[order], pieces.take(order)
-        bounds = run_bounds(bucket)
-        data, offsets = flat_bytes(texts)
-        yield pa.record_batch(
-            {
-                "bucket": bucket[bounds[:-1]],
-                "origins": binary_array(origins.view(np.uint8), bounds * _ORIGIN.itemsize),
-                "texts": binary_array(data, offsets[bounds]),
-            }
-        )
+        for part in np.array_split(wanted, len(wanted) // _PIECES_AT_A_TIME + 1):
+            pieces = _pieces(scheme, _take_runs(runs, part), portion["doc_id"].to_numpy())
+            needed, settled = _combine(scheme, pieces)
+            anywhere = mix(pieces.origins["doc_id"].astype(np.uint64)) % len(buckets)
+            target = np.where(settled, anywhere.view(np.int64) + buckets.start, bucket[part])
+            order = needed[np.argsort(target[needed], kind="stable")]
+            emptied = pieces._replace(texts=pc.if_else(settled, b"", pieces.texts))
+            yield _pack(emptied.take(order), target[order])
 
 
 def _gather(
@@ -249,7 +247,7 @@ def _gather(
             size += pieces.texts.nbytes
             if size > limit:
                 pieces = _concatenate(held)
-                settled = _copies(scheme, pieces)
+                settled = _copies(scheme, pieces.origins, _number_texts(pieces))
                 yield _whole_pieces(pieces.origins[settled], scheme.width)
                 held = [pieces.take(np.flatnonzero(~settled))]
                 size = held[0].texts.nbytes
@@ -281,7 +279,7 @@ def _pieces(scheme: Scheme, runs: Runs, doc_ids: np.ndarray) -> Pieces:
     text = np.searchsorted(runs.bounds, runs.first, side="right") - 1
     starts = runs.offsets[runs.first]
     ends = runs.offsets[runs.first + runs.windows - 1 + scheme.width]
-    origins = np.empty(len(text), _ORIGIN)
+    origins = np.zeros(len(text), _ORIGIN)
     origins["doc_id"] = doc_ids[text]
     origins["start"] = runs.first - runs.bounds[text]
     origins["length"] = ends - starts
@@ -292,6 +290,18 @@ def _pieces(scheme: Scheme, runs: Runs, doc_ids: np.ndarray) -> Pieces:
     return Pieces(origins, pa.array(texts, pa.large_binary()))
 
 
+def _pack(pieces: Pieces, bucket: np.ndarray) -> pa.RecordBatch:
+    bounds = run_bounds(bucket)
+    data, offsets = flat_bytes(pieces.texts)
+    return pa.record_batch(
+        {
+            "bucket": bucket[bounds[:-1]],
+            "origins": binary_array(pieces.origins.view(np.uint8), bounds * _ORIGIN.itemsize),
+            "texts": binary_array(data, offsets[bounds]),
+        }
+    )
+
+
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Pieces]]:
     for batch in batches:
         buckets = batch["bucket"].to_numpy()
@@ -306,10 +316,36 @@ def _concatenate(parts: list[Pieces]) -> Pieces:
     return Pieces(np.concatenate(origins), pa.concat_arrays(texts))
 
 
-def _copies(scheme: Scheme, pieces: Pieces) -> np.ndarray:
-    """Which pieces have the same text as an earlier one."""
-    text = pieces.texts.dictionary_encode().indices.to_numpy()
-    return _comes_later(scheme, text, pieces.origins["doc_id"], pieces.origins["start"])
+def _number_texts(pieces: Pieces) -> np.ndarray:
+    return pieces.texts.dictionary_encode().indices.to_numpy()
+
+
+def _copies(scheme: Scheme, origins: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which pieces have the same ``text`` as an earlier one."""
+    return _comes_later(scheme, text, origins["doc_id"], origins["start"])
+
+
+def _combine(scheme: Scheme, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pieces that must travel, and which are settled. Updates their origins."""
+    origins, text = pieces.origins, _number_texts(pieces)
+    settled = _copies(scheme, origins, text)
+    origins["length"][settled] = 0
+
+    repeated = np.flatnonzero(np.bincount(text)[text] > 1)
+    order = repeated[np.argsort(text[repeated], kind="stable")]
+    alike = run_bounds(2 * text[order] + settled[order])
+    starts = origins["start"][order]
+    chains = np.union1d(alike, _overlaps(origins["doc_id"][order], starts, starts + scheme.width))
+    origins["reach"][order[chains[:-1]]] = starts[chains[1:] - 1] - starts[chains[:-1]]
+    return np.delete(np.arange(len(text)), np.delete(order, chains[:-1])), settled
+
+
+def _overlaps(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The bounds of the chains of spans in which each starts within the one before it."""
+    edges = np.ones(len(starts) + 1, dtype=bool)
+    apart = (starts[1:] < starts[:-1]) | (starts[1:] > ends[:-1])
+    edges[1:-1] = apart | (doc_ids[1:] != doc_ids[:-1])
+    return np.flatnonzero(edges)
 
 
 def _comes_later(
@@ -326,21 +362,19 @@ def _comes_later(
 
 
 def _whole_pieces(origins: np.ndarray, width: int) -> pa.RecordBatch:
-    return _spans(origins["doc_id"], origins["start"], origins["windows"], width)
+    last_window = origins["start"] + origins["reach"] + origins["windows"] - 1
+    return _spans(origins["doc_id"], origins["start"], last_window + width)
 
 
 def _repeated_windows(scheme: Scheme, pieces: Pieces) -> pa.RecordBatch:
     piece, place, rank = scheme.rank(pieces)
     doc_ids, starts = pieces.origins["doc_id"][piece], pieces.origins["start"][piece] + place
-    later = _comes_later(scheme, rank, doc_ids, starts)
-    doc_ids, starts = doc_ids[later], starts[later]
-    bounds = np.union1d(run_bounds(doc_ids), run_bounds(starts - np.arange(len(starts))))
-    return _spans(doc_ids[bounds[:-1]], starts[bounds[:-1]], np.diff(bounds), scheme.width)
-
-
-def _spans(
-    doc_ids: np.ndarray, starts: np.ndarray, windows: np.ndarray, width: int
-) -> pa.RecordBatch:
-    starts = starts.astype(np.int32)
-    ends = starts + windows.astype(np.int32) + (width - 1)
-    return pa.record_batch({"doc_id": doc_ids.astype(np.int64), "start": starts, "end": ends})
+    later = np.flatnonzero(_comes_later(scheme, rank, doc_ids, starts))
+    ends = starts[later] + pieces.origins["reach"][piece[later]] + scheme.width
+    return _spans(doc_ids[later], starts[later], ends)
+
+
+def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    firsts = _overlaps(doc_ids, starts, ends)[:-1]
+    starts, ends = np.int32(starts[firsts]), np.int32(np.maximum.reduceat(ends, firsts))
+    return pa.record_batch({"doc_id": doc_ids[firsts], "start": starts, "end": ends})

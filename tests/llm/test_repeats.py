@@ -17,7 +17,7 @@ from cohortflow.llm.substring_dedup import SuperKmers, remove_repeated_words
 from cohortflow.llm.suffix_dedup import PrefixFreeParse, remove_repeated_bytes
 from tests.llm.brute_force import left_after_dedup, sha256, words_of
 from tests.llm.corpora import corpus, prose, tally
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import arrow_table, assert_same_rows, rows_of, run_sql
 
 # Under the second, most keys count as crowded and most buckets overflow.
 ROUTINGS = [Routing(), Routing(passes=2, bucket_bytes=3000, sample=1.0)]
@@ -67,6 +67,30 @@ def test_short_windows_over_a_tiny_alphabet(spark):
     assert tally(kept, "doc_id", "kept", "n_bytes") == bytes_left(rows, 11)
 
 
+@settings(deadline=None, max_examples=300, database=None)
+@given(st.lists(st.lists(st.tuples(st.text("ab ", max_size=9), st.integers(1, 30)), max_size=4)))
+def test_periodic_text_through_one_bucket(patterns):
+    rows = [(n, "".join(unit * times for unit, times in own)) for n, own in enumerate(patterns)]
+    batches = arrow_table("doc_id bigint, text string", [*rows[::-1], *rows[:1]]).to_batches(3)
+    for scheme, split in ((PrefixFreeParse(8), list), (SuperKmers(4, 2), words_of)):
+        sent = repeats._scatter(scheme, SimpleNamespace(value=[]), 1, range(1), batches)
+        removed = {
+            (span["doc_id"], place)
+            for batch in repeats._gather(scheme, Routing(bucket_bytes=100), sent)
+            for span in batch.to_pylist()
+            for place in range(span["start"], span["end"])
+        }
+        docs = [(n, split(text)) for n, text in rows]
+        left = [[unit for k, unit in enumerate(own) if (n, k) not in removed] for n, own in docs]
+        assert left == left_after_dedup(docs, scheme.width, scheme.within_document)
+
+
+def test_a_long_run_of_one_character_travels_as_a_few_pieces():
+    batches = arrow_table("doc_id bigint, text string", [(1, "a" * 1_000_000)]).to_batches()
+    sent = repeats._scatter(PrefixFreeParse(50), SimpleNamespace(value=[]), 1, range(1), batches)
+    assert pa.Table.from_batches(sent).nbytes < 1000
+
+
 def test_a_match_must_be_long_enough_and_within_one_other_document(spark):
     text = "".join(f"{n:03}" for n in range(60))
     rows = [(1, text[:100]), (2, text[100:] * 2), (3, text[60:140]), (4, f"{text[:49]}.")]
