@@ -43,9 +43,10 @@ def replace_numbered_page(
 
     That number tells which part a row belongs to, so no sample is needed to divide them.
     """
-    part = F.expr(f"int((row_no - {FIRST_DATA_ROW}) DIV {part_rows})")
-    parts = rows.repartitionById(count // part_rows + 1, part).sortWithinPartitions("row_no")
-    csv_writer(parts.select(*headings).toDF(*headings.values())).csv(path)
+    parts = max(-(-count // part_rows), 2)
+    part = F.expr(f"int((row_no - {FIRST_DATA_ROW}) * {parts} DIV {max(count, 1)})")
+    in_order = rows.repartitionById(parts, part).sortWithinPartitions("row_no")
+    csv_writer(in_order.select(*headings).toDF(*headings.values())).csv(path)
 
 
 def append_to_page(page: StoredTable, rows: DataFrame, order: Order) -> None:
