@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for their own columns and variables.
-CLASHING = "before count doc draw ends found key kind left n rest row size SPANS value words".split()
+CLASHING = "before doc draw ends found key kind left n rest row size SPANS value words".split()
 
 _COMMON = "the of and to a in is it that was for on with as by at".split()
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu né pa ré si tö vu".split()

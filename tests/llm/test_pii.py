@@ -17,6 +17,7 @@ from tests.llm.brute_force import certain_spans, sha256
 from tests.llm.corpora import corpus, tally
 from tests.support import rows_of
 
+# Made up for the test: none of these belongs to a person or opens an account.
 REDACTED = {
     "😀 a@b.example, é 10.0.0.1.": "😀 [EMAIL], é [IP].",
     "pay 4111 1111-1111 1111 or call +1 (202) 555-0143": "pay [CARD] or call [PHONE]",
