@@ -73,7 +73,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     medians = (f"median(round(classes[{n}] / size, 3))" for n in range(_CLASS_COUNT))
     classes = materialize(
         texts.where(f"text <> '' AND text RLIKE {long_enough}")
-        .selectExpr("language", "length(text) AS size", f"{_class_counts()} AS classes")
+        .selectExpr("language", *_characters())
+        .selectExpr("language", "size", f"{_class_counts()} AS classes")
         .rollup("language")
         .agg(F.count("*").alias("documents"), F.expr(f"array({', '.join(medians)}) class_shares")),
         "class-references",
@@ -133,13 +134,12 @@ def apply_quality_rules(
     counted = (
         rows.join(F.broadcast(references), "language", "left")
         .withColumn("class_shares", F.coalesce("class_shares", of_any_language))
-        .selectExpr("*", f"{_words()} AS words", f"{lines} AS lines")
+        .selectExpr("*", f"{_words()} AS words", f"{lines} AS lines", *_characters())
         .selectExpr(
-            "* EXCEPT (text, words, lines)",
-            "length(text) AS size",
+            "* EXCEPT (text, words, lines, rest)",
             "bigint(size(words)) AS n_words",
             "bigint(length(concat_ws('', words))) AS word_chars",
-            f"bigint(regexp_count(text, {literal(_MARKUP)})) AS n_symbols",
+            f"bigint(regexp_count(rest, {literal(_MARKUP)})) AS n_symbols",
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
             f"{_repeated_words()} AS n_repeat_words",
             f"IF(size(words) > 0, {_class_counts()}, NULL) AS class_counts",
@@ -185,12 +185,16 @@ def _with_rest(counts: str, total: str) -> str:
     return let(f"array_append(known, {rest})", known=f"CAST({counts} AS array<bigint>)")
 
 
+def _characters() -> tuple[str, str]:
+    """SQL for the ``size`` of ``text``, and the short ``rest`` of it beyond the first class."""
+    return "length(text) AS size", f"regexp_replace(text, {literal(_PLAIN)}, '') AS rest"
+
+
 def _class_counts() -> str:
-    """SQL for the characters of ``text`` by class. Only the first class reads the whole text."""
-    counts = ["length(text) - length(rest)"]
+    """SQL for the number of :func:`_characters` in each class."""
+    counts = ["size - length(rest)"]
     counts += [f"length(rest) - length(regexp_replace(rest, {literal(c)}, ''))" for c in _CLASSES]
-    known = let(f"array({', '.join(counts)})", rest=f"regexp_replace(text, {literal(_PLAIN)}, '')")
-    return _with_rest(known, "length(text)")
+    return _with_rest(f"array({', '.join(counts)})", "size")
 
 
 def _word_counts() -> str:
@@ -211,20 +215,23 @@ def _repeated_words() -> str:
     """
     triple = "words[start], words[start + 1], words[start + 2]"
 
-    def with_equal_neighbour(items: str, part: str) -> str:
-        own, before, after = (part.format(f"get({items}, n + {step})") for step in (0, -1, 1))
-        return f"filter({items}, (item, n) -> {own} = {before} OR {own} = {after})"
+    def with_equal_neighbour(items: str, equal: str) -> str:
+        equals_next = equal.format(f"get({items}, n)", f"get({items}, n + 1)")
+        return let(
+            f"transform(array_union(firsts, transform(firsts, n -> n + 1)), n -> {items}[n])",
+            firsts=f"filter(sequence(0, size({items})), n -> {equals_next})",
+        )
 
     covered = "transform(starts, (start, n) -> least(3, get(starts, n + 1) - start))"
     return let(
         f"aggregate({covered}, 0L, (so_far, n) -> so_far + n)",
         hashed=f"""sort_array(transform(slice(words, 3, size(words)),
             (word, start) -> shiftleft(bigint(hash({triple})), 32) | start))""",
-        suspects=f"""transform({with_equal_neighbour("hashed", "shiftright({}, 32)")},
+        suspects=f"""transform({with_equal_neighbour("hashed", "shiftright({} ^ {}, 32) = 0")},
             item -> int(item & {2**32 - 1}))""",
         spelled=f"""sort_array(transform(suspects,
             start -> named_struct('text', concat_ws(' ', {triple}), 'start', start)))""",
-        starts=f"sort_array({with_equal_neighbour('spelled', '{}.text')}.start)",
+        starts=f"sort_array({with_equal_neighbour('spelled', '{}.text = {}.text')}.start)",
     )
 
 
