@@ -32,7 +32,9 @@ _IMPERSONAL_WORDS = """
 """
 
 # Words that stand directly before a person's name.
-_NAME_CUES = "Dear Dr Frau Hello Herr Hi Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
+_NAME_CUES = """
+    Dear Dr Frau Hello Herr Hi Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra
+"""
 
 # Capitalised words that often open a sentence just before a name.
 _OPENERS = "And Ask But By Call Contact Email For From Meet Please Thanks The To With"
