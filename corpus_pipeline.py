@@ -3,8 +3,9 @@
     spark-submit corpus_pipeline.py <folder of tables> <output folder>
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of
-tables. All but the last return the columns that they were given. What happens to null texts and
-repeated rows is up to each stage's operator; an empty input gives an empty output.
+tables. All but the last return the columns that they were given, extra ones included, whatever
+their names. A null id, language or source is a value like any other, texts of any length are read
+whole, and an empty input gives an empty output.
 """
 
 from __future__ import annotations
@@ -26,27 +27,39 @@ from cohortflow.storage import discard_scratch, materialize_pass
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, short, repetitive or unlike their language."""
+    """Drop the documents that are null, short, repetitive or unlike their language.
+
+    Repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keep the document with the least id."""
+    """Of every group of near duplicates, keep the document with the least id, null last.
+
+    Null and empty texts form one group, and of a repeated row one copy stays.
+    """
     return drop_near_duplicates(docs, shingle=4, radius=4)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the table ``benchmark``."""
+    """Drop the documents that contain an item of the table ``benchmark``.
+
+    Null and empty texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. Every document stays."""
+    """Replace personal data by its kind, and update ``n_chars``. All rows stay, nulls too."""
     return _recounted(redact_personal_data(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut the sources to their weights, adding ``epoch`` and ``n_words``."""
+    """Repeat and cut the sources to their weights, adding ``epoch`` and ``n_words``.
+
+    Null and empty texts are left out, and each of several repeated rows counts on its own.
+    """
     return _recounted(mix_sources(docs, weights_in_turn(SOURCE_WEIGHTS)))
 
 
