@@ -9,12 +9,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Bytes of text that a task works on at a time. A longer text is a portion of its own.
 _PORTION_BYTES = 2**21
 
+# Slices of up to so many bytes are copied faster as the rows of a matrix than one by one.
+_NARROW_SLICE = 128
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -75,6 +79,18 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def copy_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Slices of ``data``, which may overlap, as binary values."""
+    lengths = ends - starts
+    widest = int(lengths.max(initial=1))
+    if widest > _NARROW_SLICE:
+        raw = data.tobytes()
+        return pa.array([raw[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+    rows = sliding_window_view(np.pad(data, (0, widest)), widest)[starts]
+    slices_and_rests = offsets_of(np.column_stack([lengths, widest - lengths]).ravel())
+    return binary_array(rows.ravel(), slices_and_rests).take(2 * np.arange(len(starts)))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, one to one."""
     values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
@@ -122,10 +138,15 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 def sort_rows(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix in the order of their bytes, and each row's rank among them."""
-    rows = np.ascontiguousarray(rows)
-    as_strings = rows.view(f"V{rows.shape[1] * rows.itemsize}").ravel()
-    _, first, rank = np.unique(as_strings, return_index=True, return_inverse=True)
-    return rows[first], rank
+    as_bytes = np.ascontiguousarray(rows).view(np.uint8)
+    # Sorting by the first eight bytes, as numbers, leaves little for the slower sort of strings.
+    leading = np.zeros((len(rows), 8), np.uint8)
+    leading[:, : as_bytes.shape[1]] = as_bytes[:, :8]
+    order = np.argsort(leading.view(">u8").ravel().astype(np.uint64))
+    strings = as_bytes.take(order, axis=0).view(f"V{as_bytes.shape[1]}").ravel()
+    rank = np.empty_like(order)
+    _, first, rank[order] = np.unique(strings, return_index=True, return_inverse=True)
+    return rows.take(order[first], axis=0), rank
 
 
 class Words(NamedTuple):

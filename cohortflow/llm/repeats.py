@@ -32,7 +32,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.llm.arrays import (
+    HashSet,
     binary_array,
+    copy_slices,
     expand,
     flat_bytes,
     hash_slices,
@@ -209,7 +211,7 @@ def _crowded_keys(texts: DataFrame, scheme: Scheme, routing: Routing) -> np.ndar
         .orderBy(F.desc("size"))
         .limit(_MOST_CROWDED_KEYS)
     )
-    return crowded.toArrow()["key"].to_numpy().view(np.uint64)
+    return np.sort(crowded.toArrow()["key"].to_numpy().view(np.uint64))
 
 
 def _scatter(
@@ -220,8 +222,9 @@ def _scatter(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces, and pack those of a portion for each of ``buckets`` into one row."""
+    crowded_keys = HashSet(np.asarray(crowded.value, np.uint64))
     for portion in portions(batches):
-        runs = _split_crowded(scheme.cut(portion["text"]), scheme.width, crowded.value)
+        runs = _split_crowded(scheme.cut(portion["text"]), scheme.width, crowded_keys)
         bucket = (runs.key % bucket_count).view(np.int64)
         wanted = np.flatnonzero((bucket >= buckets.start) & (bucket < buckets.stop))
         for part in np.array_split(wanted, len(wanted) // _PIECES_AT_A_TIME + 1):
@@ -262,9 +265,10 @@ def _take_runs(runs: Runs, places: np.ndarray) -> Runs:
     return runs._replace(**{name: getattr(runs, name)[places] for name in per_run})
 
 
-def _split_crowded(runs: Runs, width: int, crowded: np.ndarray) -> Runs:
+def _split_crowded(runs: Runs, width: int, crowded: HashSet) -> Runs:
     """Make every window with a crowded key a run of its own, keyed by its whole text."""
-    split = np.isin(runs.key, crowded)
+    split = np.zeros(len(runs.key), dtype=bool)
+    split[crowded.find(runs.key)[0]] = True
     if not split.any():
         return runs
     run, place = expand(np.where(split, runs.windows, 1))
@@ -285,9 +289,7 @@ def _pieces(scheme: Scheme, runs: Runs, doc_ids: np.ndarray) -> Pieces:
     origins["length"] = ends - starts
     origins["windows"] = runs.windows
     origins["anchor"] = runs.anchor - runs.first
-    data = runs.data.tobytes()
-    texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    return Pieces(origins, pa.array(texts, pa.large_binary()))
+    return Pieces(origins, copy_slices(runs.data, starts, ends))
 
 
 def _pack(pieces: Pieces, bucket: np.ndarray) -> pa.RecordBatch:

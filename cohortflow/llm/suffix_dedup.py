@@ -29,7 +29,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from cohortflow.llm.arrays import (
     expand,
     flat_bytes,
-    leading_bytes,
     mix,
     offsets_of,
     portions,
@@ -42,6 +41,9 @@ from cohortflow.llm.repeats import Pieces, Routing, Runs, gaps, merged_spans, wi
 _ROLLED_BYTES = 4
 _ROLLING_MULTIPLIER = np.uint32(2654435761)
 
+# Triggers are looked for in stretches that fit the processor's cache.
+_STRETCH = 2**16
+
 _RESULT = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -89,13 +91,15 @@ class PrefixFreeParse:
 
     def triggers(self, data: np.ndarray) -> np.ndarray:
         """Where triggers begin. That depends on their own bytes only."""
-        if len(data) < self.trigger_length:
-            return np.zeros(0, np.int64)
-        rolled = np.ndarray(len(data) - _ROLLED_BYTES + 1, "<u4", data, strides=(1,))
-        hashes = rolled * _ROLLING_MULTIPLIER
-        last = self.trigger_length - _ROLLED_BYTES
-        lowest = sliding_min(hashes, last + 1)
-        return np.flatnonzero((hashes[: len(lowest)] == lowest) | (hashes[last:] == lowest))
+        last, found = self.trigger_length - _ROLLED_BYTES, [np.zeros(0, np.int64)]
+        for start in range(0, len(data) - self.trigger_length + 1, _STRETCH):
+            stretch = data[start : start + _STRETCH + self.trigger_length - 1]
+            rolled = np.ndarray(len(stretch) - _ROLLED_BYTES + 1, "<u4", stretch, strides=(1,))
+            hashes = rolled * _ROLLING_MULTIPLIER
+            lowest = sliding_min(hashes, last + 1)
+            at_an_end = (hashes[: len(lowest)] == lowest) | (hashes[last:] == lowest)
+            found.append(np.flatnonzero(at_an_end) + start)
+        return np.concatenate(found)
 
     def cut(self, texts: pa.Array) -> Runs:
         data, bounds = flat_bytes(texts)
@@ -126,9 +130,12 @@ class PrefixFreeParse:
         return shared[piece], place, corpus_rank
 
     def _keys(self, data: np.ndarray, triggers: np.ndarray) -> np.ndarray:
+        """A hash of each trigger, read as a few overlapping numbers."""
+        size = 8 if self.trigger_length >= 8 else _ROLLED_BYTES
+        numbers = np.ndarray(max(len(data) - size + 1, 0), f"<u{size}", data, strides=(1,))
         keys = np.zeros(len(triggers), np.uint64)
-        for offset in range(0, self.trigger_length, 8):
-            keys = mix(keys ^ leading_bytes(data, triggers + offset, self.trigger_length - offset))
+        for offset in range(0, self.trigger_length, size):
+            keys = mix(keys ^ numbers[min(offset, self.trigger_length - size) :][triggers])
         return keys
 
     def _sort_dictionary(
