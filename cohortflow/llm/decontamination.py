@@ -7,6 +7,10 @@ a document is searched in overlapping windows of twice the partition's size, so
 finding an item does not depend on how long the document is. Every candidate is then verified by
 its exact shingle containment in the whole document.
 
+Benchmarks often wrap their items in one template. Its shingles are left out of the signatures, so
+that a document which has only the template is not a candidate for every item. Further bands make
+up for them, and they still count in the verification.
+
 The index goes to the documents, so the corpus is never shuffled.
 """
 
@@ -43,6 +47,10 @@ _SMALLEST_PARTITION = 4
 # About how many bytes of index an item needs besides its text.
 _SIGNATURE_BYTES = 1000
 
+# A signature covers at least this share of the shingles that a leak must have. That bounds the
+# number of bands, which grows as the share falls.
+_LEAST_SIGNED = 0.25
+
 
 @dataclass(frozen=True)
 class Search:
@@ -53,21 +61,23 @@ class Search:
         containment: The share of an item's distinct shingles that a document must have.
         miss_rate: The chance of overlooking a passage that only just has that share.
         block_bytes: The largest index to broadcast. A larger benchmark is searched block by block.
+        template_items: A shingle that more items than this share belongs to a template.
     """
 
     shingle: int = 5
     containment: float = 0.8
     miss_rate: float = 1e-5
     block_bytes: int = 2**26
+    template_items: int = 32
 
     def __post_init__(self):
         if self.shingle < 1 or not 0 < self.containment <= 1 or not 0 < self.miss_rate < 1:
             raise ValueError(f"{self} is not a possible search")
 
-    def bands(self, smallest: int, window: int) -> int:
-        """How many single-hash bands find an item of ``smallest`` shingles in a window."""
-        shared = self.containment * smallest
-        jaccard = shared / (window + smallest - shared)
+    def bands(self, shingles: int, signed: int, window: int) -> int:
+        """How many single-hash bands find an item in a window by ``signed`` of its ``shingles``."""
+        shared = signed - (1 - self.containment) * shingles
+        jaccard = shared / (window + signed - shared)
         return math.ceil(math.log(self.miss_rate) / math.log1p(-jaccard))
 
 
@@ -120,11 +130,12 @@ def _build_index(texts: pa.Array, search: Search) -> tuple[list[bytes], list[tup
         if len(shingles):
             by_size[max(2 ** (len(shingles) - 1).bit_length(), _SMALLEST_PARTITION)].append(item)
 
+    signed = _without_templates(sets, search)
     partitions = []
     for size, items in by_size.items():
-        counts = np.array([len(sets[item]) for item in items])
-        hashes, starts = np.concatenate([sets[item] for item in items]), offsets_of(counts)[:-1]
-        bands = search.bands(counts.min(), 2 * size)
+        counts = np.array([len(signed[item]) for item in items])
+        hashes, starts = np.concatenate([signed[item] for item in items]), offsets_of(counts)[:-1]
+        bands = max(search.bands(len(sets[item]), len(signed[item]), 2 * size) for item in items)
         minima = np.concatenate(
             [np.minimum.reduceat(hashes * factor, starts) for factor in _permutations(bands)]
         )
@@ -133,6 +144,20 @@ def _build_index(texts: pa.Array, search: Search) -> tuple[list[bytes], list[tup
     return plain, partitions
 
 
+def _without_templates(sets: list[np.ndarray], search: Search) -> list[np.ndarray]:
+    """Each item's shingles, less as many of a template's as it can spare, the commonest first."""
+    if not sets:
+        return []
+    _, shingle, items = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    sharers = np.split(items[shingle], offsets_of([len(own) for own in sets])[1:-1])
+    signed = []
+    for own, counts in zip(sets, sharers):
+        spare = int((1 - _LEAST_SIGNED) * search.containment * len(own))
+        left_out = min(np.count_nonzero(counts > search.template_items), spare)
+        signed.append(own[np.argsort(-counts, kind="stable")[left_out:]])
+    return signed
+
+
 def _scan(
     search: Search, index: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

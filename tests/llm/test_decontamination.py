@@ -1,9 +1,12 @@
 """Benchmark leaks against all pairs. Documents and items are made up."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from cohortflow.llm import jobs
+from cohortflow.llm import decontamination, jobs
 from cohortflow.llm.decontamination import Search, drop_contaminated, find_leaks
 from tests.llm.brute_force import leaks
 from tests.llm.corpora import corpus, prose, tally
@@ -44,3 +47,26 @@ def test_only_the_rows_with_a_leak_go(spark):
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, item)]))
     assert tally(kept) == tally(corpus(spark, stays))
     assert tally(drop_contaminated(docs, frame(spark, ITEMS, []))) == tally(docs)
+
+
+def test_items_in_a_template_are_found_down_to_the_threshold(spark):
+    templates = [prose(1, 12), prose(2, 24), prose(3, 44), prose(4, 104)]
+    items = [(n, f"{templates[n % 4]} {prose(100 + n, 20)}") for n in range(160)]
+    rows = [(-1 - n, template) for n, template in enumerate(templates)]
+    for n, text in items:
+        words = text.split()
+        enough = 4 + -(-4 * (len(words) - 4) // 5)
+        for variant, kept in enumerate((words[:enough], words[: enough - 1])):
+            rows.append((2 * n + variant, f"{prose(500 + n, n)} {' '.join(kept)} {prose(9, 200)}"))
+    found = find_leaks(corpus(spark, rows), frame(spark, ITEMS, items))
+    assert tally(found) == dict.fromkeys(leaks(rows, items), 1)
+
+
+def test_a_document_with_only_the_template_is_not_compared_with_every_item(monkeypatch):
+    template = prose(1, 20)
+    items = pa.array([f"{template} item{n} {prose(100 + n, 20)}" for n in range(500)])
+    built = decontamination._build_index(items, Search())
+    index = SimpleNamespace(value=(pa.array(range(500)), *built))
+    docs = pa.record_batch({"key": [1], "text": [f"{template} {prose(2, 100)}"]})
+    monkeypatch.setattr(decontamination, "_shingles", lambda *_: pytest.fail("compared"))
+    assert list(decontamination._scan(Search(), index, [docs])) == []
