@@ -2,8 +2,9 @@
 
 Every document gets a random key from a hash of its id. Within a source the documents are sorted by
 that key, and a running sum of their sizes shows where the budget runs out. The keys are uniform,
-so equal ranges of them are equally full: a source of any size is sorted range by range, and only
-the totals of its ranges ever meet in one task.
+so equal ranges of them are equally full, and the sum is taken in two steps: over the totals of a
+source's ranges, and then over the documents of the one range in which the budget ends. Only those
+documents are shuffled, since the order within any other range changes nothing.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm.corpus import SPACE, WORD, literal
 from cohortflow.operators.ordering import number_rows
+from cohortflow.operators.skew import salted_join
 from cohortflow.session import shuffle_partitions
 from cohortflow.storage import materialize
 
@@ -64,43 +66,37 @@ def plan_mix(
         raise ValueError(f"cannot take a share of {share} in {most_epochs} epochs")
     range_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
     added = ("size", "source_size", "target", "taken")
+    # As part of the struct ``origin``, a null source equals itself in joins.
     keyed = docs.drop(*added).selectExpr(
         "struct(*) AS doc",
-        f"bigint(regexp_count(coalesce(text, ''), {literal(WORD)})) AS size",
+        "named_struct('source', source) AS origin",
         f"xxhash64(doc_id, IF(doc_id IS NULL, text, NULL), {seed}L) AS draw",
     )
-    # As part of a struct, a null source equals itself in joins.
-    keyed = keyed.selectExpr(
-        "*", f"struct(doc.source, shiftright(draw, {64 - range_bits}) AS number) AS key_range"
-    )
+    keyed = keyed.withColumn("key_range", F.shiftright("draw", 64 - range_bits))
+    size = F.expr(f"bigint(regexp_count(coalesce(doc.text, ''), {literal(WORD)}))")
 
-    ranges = materialize(keyed.groupBy("key_range").agg(F.sum("size").alias("words")), "ranges")
-    sizes = ranges.groupBy("key_range.source").agg(F.sum("words").alias("source_size"))
-    targets = _targets(materialize(weights(sizes), "sources"), share, most_epochs)
-    earlier_ranges = Window.partitionBy("key_range.source").orderBy("key_range.number")
-    budgets = (
-        ranges.withColumn("before", F.sum("words").over(earlier_ranges) - F.col("words"))
-        .join(targets, F.expr("key_range.source <=> source"))
-        .selectExpr(
-            "key_range",
-            "source_size",
-            "target",
-            "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
-            "bigint(round(target)) % greatest(source_size, 1) - before AS left",
-        )
+    ranges = materialize(
+        keyed.groupBy("origin", "key_range").agg(F.sum(size).alias("words")), "ranges"
     )
+    sizes = ranges.groupBy("origin.source").agg(F.sum("words").alias("source_size"))
+    targets = _targets(materialize(weights(sizes), "sources"), share, most_epochs)
+    placed = salted_join(keyed, materialize(_cuts(ranges, targets), "cuts"), ["origin"])
+    placed = placed.withColumn("size", size)
 
+    whole = placed.where("key_range <> cut").withColumn(
+        "taken", F.expr("(epochs + int(key_range < cut)) * size")
+    )
     so_far = F.sum("size").over(
-        Window.partitionBy("key_range")
+        Window.partitionBy("origin", "key_range")
         .orderBy("draw", "doc.doc_id", "size")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        keyed.join(materialize(budgets, "budgets"), "key_range")
+    divided = (
+        placed.where("key_range = cut")
         .withColumn("left", F.col("left") - so_far + F.col("size"))
         .withColumn("taken", F.expr("epochs * size + least(size, greatest(left, 0))"))
-        .select("doc.*", *added)
     )
+    return whole.select("doc.*", *added).union(divided.select("doc.*", *added))
 
 
 def mix_sources(
@@ -150,3 +146,26 @@ def _targets(sources: DataFrame, share: float, most_epochs: int) -> DataFrame:
         level, limited = (share * words - most_epochs * supplied) / open_weight, count
     target = f"least({limit}, weight * {level!r}D) AS target"
     return sources.selectExpr("source", "source_size", target)
+
+
+def _cuts(ranges: DataFrame, targets: DataFrame) -> DataFrame:
+    """One row per source, with its whole ``epochs`` and where the epoch after them ends.
+
+    It ends in the key range ``cut``, at whose start it has ``left`` words still to take.
+    """
+    budgets = targets.selectExpr(
+        "named_struct('source', source) AS origin",
+        "source_size",
+        "target",
+        "bigint(round(target)) DIV greatest(source_size, 1) AS epochs",
+        "bigint(round(target)) % greatest(source_size, 1) AS left",
+    )
+    in_order = Window.partitionBy("origin").orderBy("key_range")
+    return (
+        ranges.withColumn("before", F.sum("words").over(in_order) - F.col("words"))
+        .join(budgets, "origin")
+        .where("before + words > left OR source_size = 0")
+        .withColumn("cut", F.first("key_range").over(in_order))
+        .where("key_range = cut")
+        .selectExpr("origin", "source_size", "target", "epochs", "cut", "left - before AS left")
+    )
