@@ -77,3 +77,15 @@ def test_a_budget_beyond_all_limits_takes_every_source_to_its_limit(spark):
     docs = corpus(spark, [(1, "a b", None, "x"), (2, "c d e", None, "y")])
     planned = plan_mix(docs, weights_in_turn([9, 1]), share=10, most_epochs=2)
     assert rows_of(planned, "doc_id", "taken") == [(1, 4), (2, 6)]
+
+
+def test_the_cut_is_that_of_one_running_sum_over_the_whole_source(spark):
+    docs = corpus(spark, [(n, prose(n, n % 7), None, None) for n in range(700)])
+    planned = plan_mix(docs, weights_by_name({None: 1}), share=0.4)
+    rows = sorted(tally(planned, "xxhash64(doc_id, 0L)", "size", "taken").elements())
+    left, expected = 840, []
+    for _, size, _ in rows:
+        expected.append(min(size, left))
+        left -= expected[-1]
+    assert (len(rows), left) == (700, 0)
+    assert [taken for _, _, taken in rows] == expected
