@@ -1,8 +1,8 @@
 """Near-duplicate detection with SimHash and meet-in-the-middle ball hashing.
 
-Two fingerprints differ in at most ``r`` bits exactly if flipping at most ``r / 2`` bits of each
-gives a common *variant*. So every distinct fingerprint emits the variants within half the radius,
-the variants are shuffled, and those that collide link their fingerprints.
+If two fingerprints differ in at most ``r`` bits, flipping at most half as many bits of each,
+rounded up, gives a common *variant*. So every distinct fingerprint emits the variants within half
+the radius, the variants are shuffled, and fingerprints that collide are verified and linked.
 
 At radius 4 a fingerprint has 2,081 variants. They are shuffled on their leading bits, and all that
 share those bits travel as one row, to be spelled out where they arrive: 79 rows for 12 bits, and
@@ -33,6 +33,9 @@ from cohortflow.storage import materialize
 _SEED = 42
 _SHINGLES_AT_A_TIME = 50_000
 
+# Beyond this radius, a fingerprint would have 679,121 variants or more.
+_LARGEST_RADIUS = 6
+
 # At least so many leading bits of a variant name its bucket, and each split adds as many.
 _BUCKET_BITS = 8
 
@@ -90,13 +93,13 @@ def drop_near_duplicates(
 def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_variants: int) -> DataFrame:
     """Edges ``(a, b)`` that connect the same distinct ``fingerprint`` values as all close pairs do.
 
-    The radius must be even, since only then are all fingerprints around one variant close to each
-    other, so that a chain through them can stand for all their pairs. An edge may in turn stand
-    for a whole chain of verified pairs.
+    Each fingerprint around a variant is paired only with the one nearest to that variant. No link
+    is lost: at the variant midway between a close pair, both are close to the nearest. An edge may
+    in turn stand for a whole chain of verified pairs.
     """
-    if radius not in (0, 2, 4):
-        raise ValueError(f"the radius must be 0, 2 or 4 bits, not {radius}")
-    half = radius // 2
+    if not 0 <= radius <= _LARGEST_RADIUS:
+        raise ValueError(f"the radius must be 0 to {_LARGEST_RADIUS} bits, not {radius}")
+    half = (radius + 1) // 2
     variants = fingerprints.count() * _ball_size(64, half)
     first_bits = min(max((4 * variants // bucket_variants).bit_length(), _BUCKET_BITS), 64)
     pending = fingerprints.selectExpr("fingerprint", "0L AS flipped")
@@ -117,7 +120,7 @@ def link_fingerprints(fingerprints: DataFrame, radius: int, bucket_variants: int
         .select("bits", "bucket", "fingerprint")
         .repartition("bits", "bucket")
         .sortWithinPartitions("bucket", "bits")
-        .mapInArrow(partial(_link, radius), "a long, b long")
+        .mapInArrow(partial(_link, radius, half), "a long, b long")
         .distinct()
     )
 
@@ -188,17 +191,17 @@ def _flip_bits(rows: DataFrame, half: int, fixed: int, bits: int) -> DataFrame:
     )
 
 
-def _link(radius: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link(radius: int, half: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Verify the colliding pairs of one bucket after another, and emit as few as connect them."""
     masks: dict[int, np.ndarray] = {}
     pairs, held = [], 0
     for (bits, bucket), parts in groupby(_bucket_parts(batches), key=itemgetter(0)):
         if bits not in masks:
-            masks[bits] = np.array(_masks(range(64 - bits), radius // 2), np.uint64)
+            masks[bits] = np.array(_masks(range(64 - bits), half), np.uint64)
         members = np.concatenate([part for _, part in parts])
         if len(members) < 2:
             continue
-        found = _collisions(members, bits, bucket, masks[bits], radius // 2)
+        found = _collisions(members, bits, bucket, masks[bits], half)
         pairs.append(found[:, np.bitwise_count(found[0] ^ found[1]) <= radius])
         held += pairs[-1].shape[1]
         if held > _PAIRS_AT_A_TIME:
@@ -220,21 +223,23 @@ def _bucket_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple, np
 def _collisions(
     members: np.ndarray, bits: int, bucket: int, masks: np.ndarray, half: int
 ) -> np.ndarray:
-    """Spell out the variants of one bucket, and chain up the fingerprints of each that repeats."""
+    """Spell out the variants of one bucket, and pair the owners of each with the nearest one."""
     used = np.bitwise_count((members >> (64 - bits)) ^ np.uint64(bucket))
-    tails = members & np.uint64(2 ** (64 - bits) - 1)
+    moved = np.uint64(bucket << (64 - bits)) | members & np.uint64(2 ** (64 - bits) - 1)
     owners, variants = [], []
     for flips in range(half + 1):
         affordable = masks[np.bitwise_count(masks) <= half - flips]
         owners.append(np.repeat(members[used == flips], len(affordable)))
-        variants.append((tails[used == flips, None] ^ affordable).ravel())
+        variants.append((moved[used == flips, None] ^ affordable).ravel())
     owners, variants = np.concatenate(owners), np.concatenate(variants)
 
     ordered = np.sort(variants)
     places, variant = HashSet(np.unique(ordered[1:][ordered[1:] == ordered[:-1]])).find(variants)
-    order = np.argsort(variant)
-    owners, variant = owners[places[order]], variant[order]
-    return np.stack([owners[:-1], owners[1:]])[:, variant[:-1] == variant[1:]]
+    owners = owners[places]
+    order = np.argsort(variant * (half + 1) + np.bitwise_count(owners ^ variants[places]))
+    owners, bounds = owners[order], run_bounds(variant[order])
+    nearest = np.repeat(owners[bounds[:-1]], np.diff(bounds))
+    return np.stack([owners, nearest])[:, owners != nearest]
 
 
 def _edges_to_roots(pairs: np.ndarray) -> pa.RecordBatch:

@@ -32,7 +32,10 @@ def test_groups_of_awkward_documents(scattered, odd_texts):
     assert unsigned == Counter(groups_of(odd_texts))
 
 
-@pytest.mark.parametrize("radius, bucket_variants", [(4, 10**6), (4, 3000), (2, 1)])
+@pytest.mark.parametrize(
+    "radius, bucket_variants",
+    [(0, 10**6), (1, 10**6), (2, 1), (3, 3000), (4, 10**6), (4, 3000), (5, 10**6), (6, 10**6)],
+)
 def test_links_connect_what_all_close_pairs_do(spark, radius, bucket_variants):
     chance = random.Random(1)
     centres = [0, -1, *(chance.randrange(-(2**63), 2**63) for _ in range(60))]
@@ -64,6 +67,12 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     )
 
 
-def test_an_odd_radius_is_refused(spark):
+def test_fingerprints_that_collide_beyond_an_odd_radius_stay_apart(spark):
+    fingerprints = frame(spark, "fingerprint bigint", [(0b0011,), (0b1100,), (0b111_1100,)])
+    assert rows_of(link_fingerprints(fingerprints, 3, 10**6)) == [(0b111_1100, 0b1100)]
+
+
+@pytest.mark.parametrize("radius", [-1, 7])
+def test_a_radius_out_of_range_is_refused(spark, radius):
     with pytest.raises(ValueError, match="radius"):
-        link_fingerprints(frame(spark, "fingerprint bigint", []), 3, 1000)
+        link_fingerprints(frame(spark, "fingerprint bigint", []), radius, 1000)
