@@ -16,7 +16,7 @@ from cohortflow.llm.corpus import WORD, let, literal
 from cohortflow.storage import materialize
 
 # Letters that are not capitals, and white space: the bulk of any prose, and the first class.
-_PLAIN = r"[a-z ]++|[\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]"
+_PLAIN = r"[a-z ]+|[\s\p{Ll}\p{Lo}\p{Lm}\p{M}\p{Z}]"
 
 # The further classes: capitals, digits and the punctuation of sentences. The rest are symbols.
 _CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"""[.,;:?'"()\p{Pd}\p{Pi}\p{Pf}¿。，、]+""")
@@ -134,16 +134,13 @@ def apply_quality_rules(
     counted = (
         rows.join(F.broadcast(references), "language", "left")
         .withColumn("class_shares", F.coalesce("class_shares", of_any_language))
-        .selectExpr("*", f"{_words()} AS words", f"{lines} AS lines", *_characters())
+        .selectExpr("*", f"{_word_measures()} AS of_words", f"{lines} AS lines", *_characters())
         .selectExpr(
-            "* EXCEPT (text, words, lines, rest)",
-            "bigint(size(words)) AS n_words",
-            "bigint(length(concat_ws('', words))) AS word_chars",
+            "* EXCEPT (text, of_words, lines, rest)",
+            "of_words.*",
             f"bigint(regexp_count(rest, {literal(_MARKUP)})) AS n_symbols",
             "bigint(size(lines) - size(array_distinct(lines))) AS n_dup_lines",
-            f"{_repeated_words()} AS n_repeat_words",
-            f"IF(size(words) > 0, {_class_counts()}, NULL) AS class_counts",
-            f"{_word_counts()} AS word_counts",
+            f"IF(of_words.n_words > 0, {_class_counts()}, NULL) AS class_counts",
         )
     )
     measured = counted.selectExpr(
@@ -176,7 +173,20 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
 
 
 def _words() -> str:
-    return f"regexp_extract_all(text, {literal(WORD)}, 0)"
+    """SQL for the words of ``text``. Java's own class equals ``WORD``, and is matched faster."""
+    word = literal(r"\S+")
+    return f"regexp_extract_all(text, {word}, 0)"
+
+
+def _word_measures() -> str:
+    """SQL for a struct of all that is counted on the words of ``text``.
+
+    As a column of their own, the words would be packed into a row and unpacked for every look-up.
+    """
+    measures = f"""named_struct(
+        'n_words', bigint(size(words)), 'word_chars', bigint(length(concat_ws('', words))),
+        'n_repeat_words', {_repeated_words()}, 'word_counts', {_word_counts()})"""
+    return let(measures, words=_words())
 
 
 def _with_rest(counts: str, total: str) -> str:
