@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm.corpus import WORD, let, literal
+from cohortflow.operators.skew import salted_join
 from cohortflow.storage import materialize
 
 # Letters that are not capitals, and white space: the bulk of any prose, and the first class.
@@ -25,9 +26,6 @@ _CLASS_COUNT = len(_CLASSES) + 2
 # Characters that are typical of markup, menus and spam.
 _MARKUP = r"[#*$%&|<>]"
 
-# A language needs this share of the documents for a reference, which bounds their number.
-_LEAST_LANGUAGE_SHARE = 0.0001
-
 # Only short words of small letters can be common words, however often junk repeats others.
 _COMMON_WORD = r"\A[\p{Ll}\p{Lo}\p{M}]{1,20}\z"
 
@@ -64,8 +62,8 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Returns a hash of the ``language``, its ``class_shares``, its ``common_words`` and their
     ``word_shares``, which end in the share of all other words. A class's share is the median over
-    the documents, so a minority of junk does not move it. There are at most 10,000 short rows, and
-    one with a null ``language`` that has the classes of all documents.
+    the documents, so a minority of junk does not move it. There is a row for every language with
+    ``least_documents``, and one with a null ``language`` that has the classes of all documents.
     """
     texts = docs.selectExpr("xxhash64(lang) AS language", "coalesce(text, '') AS text")
     long_enough = literal(rf"\A(?:\s*+\S++){{{rules.least_words}}}")
@@ -79,8 +77,6 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
         .agg(F.count("*").alias("documents"), F.expr(f"array({', '.join(medians)}) class_shares")),
         "class-references",
     )
-    total = classes.agg(F.max("documents")).first()[0] or 0
-    least = max(rules.least_documents, total * _LEAST_LANGUAGE_SHARE)
 
     counts = materialize(
         texts.selectExpr("language", f"explode({_words()}) AS word")
@@ -99,7 +95,7 @@ def language_references(docs: DataFrame, rules: QualityRules = QualityRules()) -
     words = counts.groupBy("language").agg(F.sum("count").alias("words")).join(common, "language")
     shares = f"transform({_with_rest('top.count', 'words')}, n -> n / words) AS word_shares"
     return materialize(
-        classes.where(F.col("documents") >= least)
+        classes.where(F.col("documents") >= rules.least_documents)
         .join(words.selectExpr("language", "top.word AS common_words", shares), "language", "left")
         .drop("documents"),
         "language-references",
@@ -132,7 +128,7 @@ def apply_quality_rules(
     )
     lines = f"filter(split(text, '\\n'), line -> line RLIKE {literal(WORD)})"
     counted = (
-        rows.join(F.broadcast(references), "language", "left")
+        salted_join(rows, references, ["language"], "left")
         .withColumn("class_shares", F.coalesce("class_shares", of_any_language))
         .selectExpr("*", f"{_word_measures()} AS of_words", f"{lines} AS lines", *_characters())
         .selectExpr(

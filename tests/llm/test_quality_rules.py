@@ -69,3 +69,21 @@ def test_junk_goes_and_prose_stays(spark, lang):
     kept = drop_low_quality(docs)
     assert tally(kept) == tally(docs.where("doc_id < 100"))
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("find_in_set") == 1
+
+
+def test_a_rare_language_is_judged_alike_in_a_corpus_of_any_size(spark):
+    rare = corpus(spark, [(n, prose(n, 300), "rare") for n in range(10)]).select("lang", "text")
+    bulk = spark.range(101_000).selectExpr("'en' AS lang", "repeat('a ', 50) AS text")
+    keywords = " ".join(word for word in prose(99, 600).split() if len(word) > 4)
+    docs = corpus(spark, [(1, prose(98, 600), "rare"), (2, keywords, "rare")])
+    fields = ("doc_id", "quality.kept", "quality.class_distance", "quality.word_distance")
+    alone = rows_of(apply_quality_rules(docs, trusted=rare), *fields)
+    assert [row[:2] for row in alone] == [(1, True), (2, False)]
+    assert rows_of(apply_quality_rules(docs, trusted=rare.union(bulk)), *fields) == alone
+
+
+def test_references_beyond_the_broadcast_limit_reach_every_language(scattered):
+    docs = corpus(scattered, [(n, prose(n, 80), ["en", "de", None][n % 3]) for n in range(30)])
+    judged = apply_quality_rules(docs)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") == 0
+    assert tally(judged, "quality.word_distance IS NOT NULL") == {(True,): 30}
