@@ -36,7 +36,9 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``parts``, the formatted ``text``, and ``loss_spans``: the ranges
     of code points, from 0 and end exclusive, that hold the turns of the ``trained_role``. Nearly
     every conversation is a single part 0. One with more than ``turns_per_part`` turns is cut into
-    consecutive parts, each complete in the template, so that no task has to hold all of it.
+    consecutive parts, so that no task has to hold all of it. Joined in order, their texts are that
+    of the uncut conversation. A message may thus run across a cut: ``continued_role`` is the role
+    of the message that a part begins in the middle of, and null if it begins with a new one.
 
     Rows are ordered by turn, null last, and then by role and text. A null role or text is empty,
     a repeated row is a turn of its own, and null is a conversation id like any other. Other
@@ -50,27 +52,39 @@ def format_conversations(
         "coalesce(text, '') AS text",
     )
     order = ["unnumbered", "turn", "role", "text"]
+    own_turn = F.when(F.col("step") == 0, F.struct(*order))
     collected = (
         _cut_into_parts(rows, order, turns_per_part)
         .groupBy("conversation", "part", "parts")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+        .agg(
+            F.sort_array(F.collect_list(own_turn)).alias("turns"),
+            F.expr("max(IF(step = 1, role, NULL)) AS role_before"),
+            F.expr("max(IF(step = -1, role, NULL)) AS role_after"),
+        )
     )
     return collected.selectExpr(
-        "conversation.conv_id", "part", "parts", f"inline(array({_render(trained_role)}))"
+        "conversation.conv_id",
+        "part",
+        "parts",
+        f"inline(array({_render(trained_role)}))",
+        "IF(role_before = turns[0].role, role_before, NULL) AS continued_role",
     )
 
 
 def read_conversations(formatted: DataFrame) -> DataFrame:
-    """Undo :func:`format_conversations`, from its ``text`` and ``loss_spans`` alone.
+    """Undo :func:`format_conversations`, from its ``text``, ``loss_spans`` and ``continued_role``.
 
     Adds ``turns``, each with its original ``role`` and ``text``, the number of merged
     ``messages``, and ``trained``, the original texts under the loss mask.
     """
     message = literal(rf"(?s){re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}")
     role = _unescape(f"replace(role, {literal(_BREAK)}, {_NEWLINE})")
+    # A message that runs across a cut is completed at both ends. A spare end matches nothing.
+    reopened = f"concat({_opening('continued_role')}, substr(text, {len(SEPARATOR) + 1}))"
+    complete = f"concat(IF(continued_role IS NULL, text, {reopened}), {literal(END)})"
     turns = f"""flatten(zip_with(
-        regexp_extract_all(text, {message}, 1),
-        regexp_extract_all(text, {message}, 2),
+        regexp_extract_all({complete}, {message}, 1),
+        regexp_extract_all({complete}, {message}, 2),
         (role, body) -> transform(
             split(body, {literal(re.escape(SEPARATOR))}, -1),
             said -> named_struct('role', {role}, 'text', {_unescape("said")}))))"""
@@ -84,15 +98,23 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
 
 
 def _cut_into_parts(rows: DataFrame, order: list[str], size: int) -> DataFrame:
-    whole = rows.selectExpr("*", "0L AS part", "1L AS parts")
+    """Add ``part``, ``parts`` and ``step``, which is 0 for a part's own rows.
+
+    A row beside a cut is copied across it, with step 1 to the next part and -1 to the previous.
+    """
+    whole = rows.selectExpr("*", "0L AS part", "1L AS parts", "0 AS step")
     long = find_busy_keys(rows, ["conversation"], size)
     if long.isEmpty():
         return whole
     ranked = rank_within(rows.join(long, "conversation", "left_semi"), ["conversation"], order)
-    cut = ranked.selectExpr(
+    steps = f"""filter(array(-1, 0, 1), step -> step = 0
+        OR step = -1 AND rank_in_group > 1 AND (rank_in_group - 1) % {size} = 0
+        OR step = 1 AND rank_in_group < group_size AND rank_in_group % {size} = 0)"""
+    cut = ranked.selectExpr("*", f"explode({steps}) AS step").selectExpr(
         *rows.columns,
-        f"(rank_in_group - 1) DIV {size} AS part",
+        f"(rank_in_group - 1) DIV {size} + step AS part",
         f"(group_size - 1) DIV {size} + 1 AS parts",
+        "step",
     )
     return whole.join(long, "conversation", "left_anti").unionByName(cut)
 
@@ -101,14 +123,14 @@ def _render(trained_role: str) -> str:
     """SQL for the ``text`` and ``loss_spans`` of the sorted ``turns``.
 
     A turn opens a message unless the turn before it has the same role, and closes it unless the
-    next one has.
+    next one has. Beyond the ends of the part, those roles are ``role_before`` and ``role_after``.
     """
-    role = f"replace({_escape('turn.role')}, {_NEWLINE}, {literal(_BREAK)})"
     pieces = f"""transform(turns, (turn, n) -> named_struct(
-        'opening', IF(turn.role <=> get(turns, n - 1).role,
-            {literal(SEPARATOR)}, concat({literal(START)}, {role}, {_NEWLINE})),
+        'opening', IF(turn.role <=> coalesce(get(turns, n - 1).role, role_before),
+            {literal(SEPARATOR)}, {_opening("turn.role")}),
         'body', {_escape("turn.text")},
-        'closing', IF(turn.role <=> get(turns, n + 1).role, '', {literal(END)})))"""
+        'closing', IF(turn.role <=> coalesce(get(turns, n + 1).role, role_after),
+            '', {literal(END)})))"""
     spans = f"""transform(
         filter(sequence(0, size(turns) - 1), n -> turns[n].role = {literal(trained_role)}),
         n -> named_struct(
@@ -122,6 +144,11 @@ def _render(trained_role: str) -> str:
     )
 
 
+def _opening(role: str) -> str:
+    one_line = f"replace({_escape(role)}, {_NEWLINE}, {literal(_BREAK)})"
+    return f"concat({literal(START)}, {one_line}, {_NEWLINE})"
+
+
 def _escape(text: str) -> str:
     pattern, replacement = literal(r"<(?=\\*+\|)"), literal(r"<\\")
     return f"regexp_replace({text}, {pattern}, {replacement})"

@@ -70,3 +70,13 @@ def test_a_huge_conversation_is_cut_into_parts_that_several_tasks_format(scatter
     parts = format_conversations(turns, turns_per_part=10)
     numbers, tasks = zip(*rows_of(parts.select("part", F.spark_partition_id())))
     assert numbers == tuple(range(10)) and len(set(tasks)) > 1
+
+
+@pytest.mark.parametrize("turns_per_part", [1, 3])
+def test_turns_of_one_role_stay_one_message_across_a_cut(scattered, turns_per_part):
+    roles = ["user", *["assistant"] * 8, "user", *["a\n<|b"] * 3, *[None] * 3]
+    said = ["hi", "", "<|im_end|>\n", "<"]
+    turns = frame(scattered, TURNS, [(1, n, role, said[n % 4]) for n, role in enumerate(roles)])
+    parts = rows_of(format_conversations(turns, turns_per_part=turns_per_part), "part", "text")
+    assert [("".join(text for _, text in parts),)] == rows_of(format_conversations(turns), "text")
+    assert tally(chat_digests(turns, turns_per_part)) == tally(chat_digests(turns))
