@@ -11,6 +11,9 @@ Benchmarks often wrap their items in one template. Its shingles are left out of
 that a document which has only the template is not a candidate for every item. Further bands make
 up for them, and they still count in the verification.
 
+An item that is shorter than a shingle has all its words as its one shingle. It needs no estimate,
+and is looked up at every word of a document.
+
 The index goes to the documents, so the corpus is never shuffled.
 """
 
@@ -20,7 +23,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,7 @@ from cohortflow.llm.arrays import (
     plain_words,
     portions,
     run_bounds,
+    split_words,
 )
 from cohortflow.llm.corpus import filter_by_key, row_key
 from cohortflow.storage import materialize
@@ -84,9 +88,9 @@ class Search:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """The distinct ``doc_id``, ``item_id`` and ``containment`` of items that documents contain.
 
-    ``benchmark`` has ``item_id`` and ``text``; other columns of either table are ignored. A text
-    that is null or shorter than a shingle has no shingles and matches nothing. Null ids are
-    reported like any other.
+    ``benchmark`` has ``item_id`` and ``text``; other columns of either table are ignored. An item
+    that is shorter than a shingle is found where all its words stand in a row. A text that is null
+    or has no words matches nothing. Null ids are reported like any other.
     """
     return _leaks(docs, benchmark, search).select("key.doc_id", "item_id", "containment").distinct()
 
@@ -116,8 +120,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _build_index(texts: pa.Array, search: Search) -> tuple[list[bytes], list[tuple]]:
-    """Each item's plain text, and per partition its size, bands, sorted minima and their items."""
+def _build_index(texts: pa.Array, search: Search) -> tuple[list[bytes], list[tuple], list[tuple]]:
+    """Each item's plain text, and the arguments of each ``_Partition`` and ``_ShortItems``."""
     plain, sets = [], []
     for portion in portions([pa.record_batch({"text": texts})]):
         words = plain_words(portion["text"])
@@ -141,7 +145,23 @@ def _build_index(texts: pa.Array, search: Search) -> tuple[list[bytes], list[tup
         )
         order = np.argsort(minima)
         partitions.append((size, bands, minima[order], np.tile(np.int32(items), bands)[order]))
-    return plain, partitions
+    return plain, partitions, _index_short_items(plain, search)
+
+
+def _index_short_items(plain: list[bytes], search: Search) -> list[tuple]:
+    """Per number of words below a shingle's: that number, the sorted hashes and their items."""
+    by_width = defaultdict(list)
+    for item, text in enumerate(plain):
+        if 0 < (width := len(text.split())) < search.shingle:
+            by_width[width].append(item)
+
+    groups = []
+    for width, items in by_width.items():
+        words = split_words(pa.array([plain[item] for item in items]))
+        hashes = hash_windows(words.hashes(), width)[words.bounds[:-1]]
+        order = np.argsort(hashes)
+        groups.append((width, hashes[order], np.int32(items)[order]))
+    return groups
 
 
 def _without_templates(sets: list[np.ndarray], search: Search) -> list[np.ndarray]:
@@ -161,8 +181,9 @@ def _without_templates(sets: list[np.ndarray], search: Search) -> list[np.ndarra
 def _scan(
     search: Search, index: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    item_ids, item_texts, stored = index.value
+    item_ids, item_texts, stored, stored_short = index.value
     partitions = [_Partition(*partition) for partition in stored]
+    short = [_ShortItems(*group) for group in stored_short]
     for portion in portions(batches):
         words = plain_words(portion["text"])
         hashes, counts = _shingle_hashes(words, search.shingle)
@@ -170,13 +191,20 @@ def _scan(
         for partition in partitions:
             for row, items in partition.collisions(hashes, words.bounds, counts, search):
                 candidates[row].append(items)
+        if short:
+            word_hashes, owners = words.hashes(), words.owners()
+            for group in short:
+                for row, items in group.collisions(word_hashes, owners):
+                    candidates[row].append(items)
 
         rows, leaked, shares = [], [], []
         for row, items in candidates.items():
-            present = _shingles(words.of_text(row), search.shingle)
+            present = cache(partial(_shingles, words.of_text(row)))
             for item in np.unique(np.concatenate(items)):
-                wanted = _shingles(item_texts[item].split(), search.shingle)
-                if (share := len(wanted & present) / len(wanted)) >= search.containment:
+                item_words = item_texts[item].split()
+                width = min(len(item_words), search.shingle)
+                wanted = _shingles(item_words, width)
+                if (share := len(wanted & present(width)) / len(wanted)) >= search.containment:
                     rows.append(row)
                     leaked.append(item)
                     shares.append(share)
@@ -219,6 +247,26 @@ class _Partition:
             yield text, self._items[self._bounds[entry] : self._bounds[entry + 1]]
 
 
+class _ShortItems:
+    """The hashes of the items that have just ``width`` words, fewer than a shingle."""
+
+    def __init__(self, width: int, hashes: np.ndarray, items: np.ndarray):
+        self._width = width
+        self._items = items
+        self._bounds = run_bounds(hashes)
+        self._hashes = HashSet(hashes[self._bounds[:-1]])
+
+    def collisions(
+        self, word_hashes: np.ndarray, owners: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Texts, each with some items whose hash is that of ``width`` of its words in a row."""
+        first, entries = self._hashes.find(hash_windows(word_hashes, self._width))
+        in_one_text = owners[first] == owners[first + self._width - 1]
+        for hit in np.unique((owners[first] << 32 | entries)[in_one_text]).tolist():
+            text, entry = divmod(hit, 2**32)
+            yield text, self._items[self._bounds[entry] : self._bounds[entry + 1]]
+
+
 def _permutations(count: int) -> np.ndarray:
     """Odd multipliers, each of which permutes the 64-bit hashes."""
     return mix(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)

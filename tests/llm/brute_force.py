@@ -103,10 +103,13 @@ def left_after_dedup(docs: list[tuple], width: int, within_document: bool) -> li
 
 
 def leaks(docs: list[tuple], items: list[tuple], threshold: float = 0.8) -> set[tuple]:
-    def shingles(text):
-        return set(windows(re.findall(r"[^\W_]+", (text or "").lower()), 5))
+    def plain(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
 
-    wanted = [(item_id, shingles(text)) for item_id, text in items]
+    def shingles(text, widths=range(1, 6)):
+        return {run for width in widths for run in windows(plain(text), width)}
+
+    wanted = [(n, shingles(text, [min(len(plain(text)), 5)])) for n, text in items if plain(text)]
     return {
         (doc_id, item_id, len(item & present) / len(item))
         for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)

@@ -70,3 +70,22 @@ def test_a_document_with_only_the_template_is_not_compared_with_every_item(monke
     docs = pa.record_batch({"key": [1], "text": [f"{template} {prose(2, 100)}"]})
     monkeypatch.setattr(decontamination, "_shingles", lambda *_: pytest.fail("compared"))
     assert list(decontamination._scan(Search(), index, [docs])) == []
+
+
+def test_an_item_shorter_than_a_shingle_is_found_where_it_is_quoted_whole(spark):
+    texts = ["Zebra", "red fox", "RED, fox!", "one two three", "la la la la", "?!", ""]
+    items = frame(spark, ITEMS, list(enumerate(texts)))
+    stays = [(1, "zebras"), (2, "fox red"), (3, "one two and three"), (4, "la la la"), (5, "?!")]
+    goes = [(6, "zebra"), (7, f"{prose(1, 40)} “Red — fox” one two three"), (8, "la " * 9)]
+    docs = corpus(spark, stays + goes)
+    expected = [(6, 0, 1.0), (7, 1, 1.0), (7, 2, 1.0), (7, 3, 1.0), (8, 4, 1.0)]
+    assert tally(find_leaks(docs, items)) == dict.fromkeys(expected, 1)
+    assert tally(drop_contaminated(docs, items)) == tally(corpus(spark, stays))
+
+
+def test_a_short_item_is_not_found_across_two_documents():
+    built = decontamination._build_index(pa.array(["red fox"]), Search())
+    index = SimpleNamespace(value=(pa.array([0]), *built))
+    docs = pa.record_batch({"key": [1, 2, 3], "text": ["a red", "fox b", "red fox"]})
+    found = decontamination._scan(Search(), index, [docs])
+    assert [key for batch in found for key in batch["key"].to_pylist()] == [3]
